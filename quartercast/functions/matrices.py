@@ -1,4 +1,4 @@
-"""Move equal-length array columns between Arrow batches and NumPy, inside tasks."""
+"""NumPy helpers for code that runs on Arrow batches."""
 
 import numpy as np
 import pyarrow as pa
@@ -14,3 +14,18 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     """One array per matrix row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities from margins, one row per class."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def confusion_kappa(counts: np.ndarray) -> np.ndarray:
+    """Cohen's kappa of the confusion matrices in the last two axes; NaN where it is undefined."""
+    counts = counts.astype(float)
+    n = counts.sum(axis=(-2, -1))
+    by_chance = (counts.sum(axis=-1) * counts.sum(axis=-2)).sum(axis=-1)
+    with np.errstate(invalid="ignore"):
+        return (n * np.trace(counts, axis1=-2, axis2=-1) - by_chance) / (n * n - by_chance)

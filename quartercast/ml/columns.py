@@ -1,5 +1,8 @@
 """Columns that the estimators read and write."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 FEATURE_ARRAY = "features"
 """``array<double>`` of model inputs. Elements may be null."""
 
@@ -9,8 +12,33 @@ TARGET = "target"
 FOLD = "fold"
 """Number of a training row's fold. Null marks a validation row, which only decides when to stop."""
 
+ROW_HASH = "row_hash"
+"""A ``bigint`` hash of the row's key. It places and samples rows, so that a fit does not depend on their order."""
+
 PROBABILITY = "probability"
 """``array<double>`` with one probability per class."""
 
 PREDICTION = "prediction"
 """The most probable class, the lowest on ties."""
+
+DEFAULT_CLASSES = 3
+
+
+def most_probable_target(probabilities: str) -> Column:
+    """Position, from 0, of the first largest element of an array column."""
+    return F.expr(f"int(array_position(`{probabilities}`, array_max(`{probabilities}`))) - 1")
+
+
+def with_prediction(rows: DataFrame, probabilities: Column) -> DataFrame:
+    """Add a model's two output columns."""
+    return rows.withColumn(PROBABILITY, probabilities).withColumn(PREDICTION, most_probable_target(PROBABILITY))
+
+
+def with_fold(examples: DataFrame) -> DataFrame:
+    """Examples that come without a fold column are all training rows."""
+    return examples if FOLD in examples.columns else examples.withColumn(FOLD, F.lit(0))
+
+
+def training_rows(examples: DataFrame) -> DataFrame:
+    """The examples without the validation rows."""
+    return with_fold(examples).where(F.col(FOLD).isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions import metrics
+from quartercast.functions.matrices import confusion_kappa
 
 TRUTH, PRED = "label", "pred"
 
@@ -86,12 +87,9 @@ def rank_candidates(fold_scores: DataFrame, candidate: str) -> DataFrame:
 def _resampled_interval(counts: Sequence[int], confidence: float, resamples: int, seed: int) -> list[float]:
     n, size = sum(counts), round(len(counts) ** 0.5)
     draws = np.random.default_rng(seed).multinomial(n, np.divide(counts, n), resamples)
-    shares = draws.reshape(resamples, size, size) / n
-    observed = np.trace(shares, axis1=1, axis2=2)
-    chance = (shares.sum(axis=1) * shares.sum(axis=2)).sum(axis=1)
-    defined = chance < 1
-    kappas = (observed - chance)[defined] / (1 - chance[defined])
-    return np.quantile(kappas, [(1 - confidence) / 2, (1 + confidence) / 2]).tolist() if defined.any() else []
+    kappas = confusion_kappa(draws.reshape(resamples, size, size))
+    defined = kappas[~np.isnan(kappas)]
+    return np.quantile(defined, [(1 - confidence) / 2, (1 + confidence) / 2]).tolist() if defined.size else []
 
 
 def bootstrap_kappa(

@@ -6,12 +6,12 @@ task's generated code, and the final merge is spread over the columns instead of
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.rowwise import quoted
 from quartercast.operators.order_statistics import quantile_cuts
+from quartercast.operators.records import small_frame
 
 POSITION, VALUE = "position", "value"
 
@@ -86,15 +86,12 @@ def population_stability(expected: DataFrame, actual: DataFrame, columns: Sequen
 
     before, after = rounded_values(expected), rounded_values(actual)
     cuts = quantile_cuts(before, POSITION, VALUE, DRIFT_BINS)
-    cut_table = pa.table(
-        {POSITION: list(cuts), "cuts": list(cuts.values())},
-        pa.schema({POSITION: pa.int32(), "cuts": pa.list_(pa.float64())}),
-    )
+    cut_table = small_frame(expected.sparkSession, cuts.items(), f"{POSITION} int, cuts array<double>")
     cuts_below = sum(F.when(F.get("cuts", k) < F.col(VALUE), 1).otherwise(0) for k in range(DRIFT_BINS - 1))
     counts = (
         before.withColumn("is_expected", F.lit(True))
         .union(after.withColumn("is_expected", F.lit(False)))
-        .join(F.broadcast(expected.sparkSession.createDataFrame(cut_table)), POSITION, "left")
+        .join(F.broadcast(cut_table), POSITION, "left")
         .groupBy(POSITION, F.when(F.col(VALUE).isNotNull(), cuts_below).otherwise(-1).alias("bin"))
         .agg(F.count_if("is_expected").alias("expected"), F.count_if(~F.col("is_expected")).alias("actual"))
     )

@@ -3,8 +3,11 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quartercast.errors import SchemaError
 from quartercast.functions.rowwise import quoted
@@ -17,6 +20,13 @@ def require_columns(present: Collection[str], required: Iterable[str], what: str
         raise SchemaError(f"{what} lacks the columns {', '.join(missing)}")
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A frame of a few rows, such as a model's metrics. It goes through Arrow, so it needs no Python task."""
+    layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    named = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, layout))
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that it cannot spread through statistics."""
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]

@@ -1,5 +1,6 @@
 """The wide feature table: one row per customer and quarter, and the model's view of it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,14 +83,14 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     return table.fillna(NEVER_REACHED).select(KEY, *FEATURES, *([LABEL] if window.labelled else []))
 
 
-def prepare_model_inputs(table: DataFrame) -> DataFrame:
-    """``cust_no`` and the 99 model features as doubles. Nulls stay null.
+def prepare_model_inputs(table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """``cust_no`` and the model's features, normally 99, as doubles. Nulls stay null.
 
     Labels become zero-based class numbers: the prior label, and ``label`` as ``target``. A table with labels
     keeps only its labelled rows. A scoring table has no ``label`` column and keeps all rows.
     """
-    require_columns(table.columns, (KEY, *MODEL_FEATURES), "the feature table")
-    columns = [KEY, *(f"CAST({name} AS DOUBLE) AS {name}" for name in MODEL_FEATURES)]
+    require_columns(table.columns, (KEY, *features), "the feature table")
+    columns = [KEY, *(f"CAST({name} AS DOUBLE) AS {name}" for name in features)]
     table = table.withColumn(PRIOR_LABEL, label_to_target(F.col(PRIOR_LABEL)))
     if LABEL not in table.columns:
         return table.selectExpr(*columns)

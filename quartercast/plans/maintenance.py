@@ -27,7 +27,7 @@ class StoredPanel:
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         self.current = StoredTable(spark, f"{folder}/current", partition_by=MONTH)
         self.set_aside = StoredTable(spark, f"{folder}/null_keys", partition_by=MONTH)
-        self._values = [name for name in feed.columns if name != KEY]
+        self._values = [ROW_ID, *feed.measures]
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in a delivery. A line replaces the stored row, whole, only if its ``row_id`` is greater.

@@ -47,7 +47,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str, month: int | None = None
 def last_row_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's own last activity line, nulls included, and how many months it lags the panel."""
     lines = with_month(ParquetExtracts(spark, data_dir).keyed(BEHAVIOUR))
-    measures = [name for name in BEHAVIOUR.columns if name not in (KEY, ROW_ID)]
+    measures = BEHAVIOUR.measures
     last = lines.groupBy(KEY).agg(F.max(F.struct(MONTH, ROW_ID, *measures)).alias("last")).select(KEY, "last.*")
     months_behind = lines.agg(F.max(MONTH)).scalar() - F.col(MONTH)
     return last.select(KEY, MONTH, months_behind.alias("months_behind"), ROW_ID, *measures)

@@ -2,13 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartercast.concurrency import run_concurrently
 from quartercast.operators.records import nan_to_null, require_columns
 from quartercast.quarters import QuarterWindow
-from quartercast.sources.csv_files import read_period_files
+from quartercast.sources.csv_files import read_period_files, write_period_files
 from quartercast.sources.feeds import CUSTOMER_FEEDS, FILE_MONTH, KEY, MONTHLY_FEEDS, QUARTER_LABELS, Feed
 from quartercast.sources.files import FileSystem
 
@@ -89,3 +91,15 @@ class CsvExtracts(Extracts):
             possible = range(1, 13) if feed.period == FILE_MONTH else range(1, 5)
             numbers = [number for number in possible if feed.file_name(number) in present] or possible
         return read_period_files(self.spark, folder, feed, numbers, self._line_breaks)
+
+
+def export_csv(extracts: Extracts, folder: str, windows: Sequence[QuarterWindow]) -> CsvExtracts:
+    """Write every file that the windows need as headed CSV, to hand the raw data of those quarters on."""
+
+    def export(feed: Feed) -> None:
+        numbers = sorted({number for window in windows for number in window_files(window).get(feed, ())})
+        lines = extracts.raw(feed, numbers).select(*feed.columns, feed.period)
+        write_period_files(lines, folder, feed, even_if_empty=numbers)
+
+    run_concurrently(extracts.spark, [partial(export, feed) for feed in CUSTOMER_FEEDS])
+    return CsvExtracts(extracts.spark, folder)

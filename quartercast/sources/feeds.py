@@ -25,6 +25,11 @@ class Feed:
     file_prefix: str = ""
     file_suffix: str = ".csv"
 
+    @property
+    def measures(self) -> list[str]:
+        """The columns of a file other than its line number and customer."""
+        return [name for name in self.columns if name not in (ROW_ID, KEY)]
+
     @property
     def landed_schema(self) -> str:
         """Schema of the rows once they have landed, stamped with their file's number and their arrival."""

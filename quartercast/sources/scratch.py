@@ -40,6 +40,14 @@ def materialize(frame: DataFrame, folder: TemporaryFolder | None = None) -> Data
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def cut_lineage(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame to shared storage, for iterative jobs that read all of its columns."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' memory and disks for the length of a block. Its lineage stays."""

@@ -1,5 +1,6 @@
 """Parquet tables that jobs store, reuse and update."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartercast.errors import MissingInputError
+from quartercast.operators.records import small_frame
 from quartercast.sources.versions import VERSION, VersionedFolder
 
 
@@ -29,6 +31,11 @@ class StoredTable:
         version = self._versions.latest()
         return version.notes if version else {}
 
+    def version(self) -> str | None:
+        """The folder of the last complete write, by which later jobs can tell whether the table has changed."""
+        version = self._versions.latest()
+        return version.path if version else None
+
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
         return bool(self.notes())
@@ -37,6 +44,11 @@ class StoredTable:
         """The folders, relative to the table's path, that hold its current rows."""
         return self.notes().get("folders", [])
 
+    def pieces(self) -> Counter:
+        """How many writes make up each partition, under its value as text; under None without partitions."""
+        values = (_partition_of(folder).partition("=")[2] if self.partition_by else None for folder in self.folders())
+        return Counter(values)
+
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the number of the write that stored each."""
         notes = self.notes()
@@ -47,7 +59,7 @@ class StoredTable:
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
-            rows = self.spark.createDataFrame([], schema)
+            rows = small_frame(self.spark, [], schema)
         if rows.columns != schema.names:
             rows = rows.select(schema.names)
         return rows if with_version else rows.drop(VERSION)
@@ -69,9 +81,18 @@ class StoredTable:
 
         self._write(rows, notes, keep=untouched)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``. Others are not read."""
-        touched = distinct_values(rows, self.partition_by)
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: list | None = None,
+        **notes: Any,
+    ) -> None:
+        """Rewrite the partitions that ``rows`` touch as ``combine(stored rows, rows)``. Others are not read.
+
+        Naming the ``touched`` partitions saves a pass over ``rows``.
+        """
+        touched = touched or distinct_values(rows, self.partition_by)
         stored = self.read().where(F.col(self.partition_by).isin(touched)) if self.exists() else rows.limit(0)
         self.replace_partitions(combine(stored, rows), **notes)
 

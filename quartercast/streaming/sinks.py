@@ -1,0 +1,110 @@
+"""Stored results that a micro-batch updates at the cost of what it changes, and that survive its replay."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from quartercast.operators.records import stack, standing_rows
+from quartercast.sources.feeds import ROW_ID
+from quartercast.sources.scratch import cached
+from quartercast.sources.tables import StoredTable, distinct_values
+from quartercast.sources.versions import VERSION
+
+MOST_PIECES = 16
+
+
+class KeyedTable:
+    """One row per key. A batch appends the rows that it changes, and reading keeps the newest of each key.
+
+    Newest means last written, or greatest in the ``order`` column. A partition that has grown to more than
+    ``most_pieces`` pieces is rewritten as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: str = VERSION,
+        partition_by: str | None = None,
+        most_pieces: int = MOST_PIECES,
+    ):
+        self.stored = StoredTable(spark, path, partition_by)
+        self.keys, self._order, self._most_pieces = list(keys), order, most_pieces
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != VERSION]
+        if max(self.stored.pieces().values(), default=0) > 1:
+            rows = standing_rows(rows, self.keys, [name for name in columns if name not in self.keys], self._order)
+        return rows.select(columns)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self.stored.read(with_version=True))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are some of the keys."""
+        rows, partition = self.stored.read(with_version=True), self.stored.partition_by
+        if partition in wanted.columns:
+            rows = rows.where(F.col(partition).isin(distinct_values(wanted, partition)))
+        return self._newest(rows.join(wanted, wanted.columns, "left_semi"))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows with unique keys. Doing so twice is harmless."""
+        self.stored.append(changes)
+        crowded = [value for value, pieces in self.stored.pieces().items() if pieces > self._most_pieces]
+        if crowded and self.stored.partition_by:
+            is_crowded = F.col(self.stored.partition_by).cast("string").isin(crowded)
+            self.stored.replace_partitions(self.read().where(is_crowded))
+        elif crowded:
+            self.stored.replace(self.read())
+
+    def sink(self, aggregate: DataFrame) -> DataStreamWriter:
+        """Keep the table equal to a streaming aggregate that is grouped by its keys."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(lambda changes, _: self.upsert(changes))
+
+
+class RevisableTotals:
+    """Totals over standing records, in which a correction takes back what the replaced record had added.
+
+    Spark cannot feed one updating aggregate into another, so the records are kept in a table. A batch looks up
+    those that share a ``unit`` with its lines, and moves the totals by the difference between what they
+    contribute now and before. ``contributions`` turns whole units of records into rows of ``groups`` and
+    amounts, which must be integers or decimals so that taking them back leaves no trace.
+    """
+
+    def __init__(
+        self,
+        records: KeyedTable,
+        totals: StoredTable,
+        unit: Sequence[str],
+        groups: Sequence[str],
+        contributions: Callable[[DataFrame], DataFrame],
+    ):
+        self.records, self.totals = records, totals
+        self._unit, self._groups, self._contributions = unit, groups, contributions
+
+    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch. The totals are stored first, with its number, so a replay never counts twice."""
+        with cached(self._standing(lines)) as incoming:
+            if self.totals.notes().get("batch") != batch_id:
+                self.totals.replace(self._revised_totals(incoming), batch=batch_id)
+            self.records.upsert(incoming)
+
+    def _standing(self, lines: DataFrame) -> DataFrame:
+        keys = self.records.keys
+        return standing_rows(lines, keys, [name for name in lines.columns if name not in keys], ROW_ID)
+
+    def _revised_totals(self, incoming: DataFrame) -> DataFrame:
+        if not self.records.stored.exists():
+            return self._add_up(self._contributions(incoming))
+        before = self.records.lookup(incoming.select(*self._unit))
+        given, taken = map(self._contributions, (self._standing(before.unionByName(incoming)), before))
+        taken = taken.withColumns({name: -F.col(name) for name in taken.columns if name not in self._groups})
+        return self._add_up(stack([self.totals.read(), given, taken]))
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        amounts = [F.sum(name).alias(name) for name in rows.columns if name not in self._groups]
+        return rows.groupBy(*self._groups).agg(*amounts)

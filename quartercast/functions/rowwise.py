@@ -1,59 +1,59 @@
-"""Statistics across a few columns of one row.
+"""Statistics across a few values of one row, each given as an SQL expression.
 
 Nulls are skipped. Without values the sum is 0 and everything else is null. Each statistic is handed to Spark
-as one SQL expression, because a wide table needs a hundred of them and every ``Column`` operation is a call
+as one piece of SQL, because a wide table needs a hundred of them and every ``Column`` operation is a call
 into the JVM.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Welford's update: equal values give exactly 0, and large balances lose no precision.
+_SAMPLE_STD = """
+    aggregate(
+        array_compact(array({values})),
+        named_struct('n', 0D, 'mean', 0D, 'squares', 0D),
+        (seen, x) -> named_struct(
+            'n', seen.n + 1,
+            'mean', seen.mean + (x - seen.mean) / (seen.n + 1),
+            'squares', seen.squares + pow(x - seen.mean, 2) * seen.n / (seen.n + 1)),
+        seen -> IF(seen.n > 1, sqrt(seen.squares / (seen.n - 1)), NULL))"""
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sum_sql(columns: Sequence[str]) -> str:
-    return "(" + " + ".join(f"coalesce({quoted(name)}, 0)" for name in columns) + ")"
-
+def _sum_sql(values: Sequence[str]) -> str:
+    return " + ".join(f"coalesce({value}, 0)" for value in values)
 
-def _count_sql(columns: Sequence[str]) -> str:
-    return "(" + " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns) + ")"
 
-
-def total(columns: Sequence[str]) -> Column:
+def total(values: Sequence[str]) -> Column:
     """Sum of the values."""
-    return F.expr(_sum_sql(columns))
+    return F.expr(_sum_sql(values))
 
 
-def mean(columns: Sequence[str]) -> Column:
+def mean(values: Sequence[str]) -> Column:
     """Mean of the values."""
-    return F.expr(f"try_divide({_sum_sql(columns)}, {_count_sql(columns)})")
+    return F.expr(f"try_divide({_sum_sql(values)}, size(array_compact(array({', '.join(values)}))))")
 
 
-def maximum(columns: Sequence[str]) -> Column:
+def maximum(values: Sequence[str]) -> Column:
     """Largest value."""
-    return F.expr(f"greatest({', '.join(map(quoted, columns))}, NULL)")
+    return F.expr(f"greatest({', '.join(values)}, NULL)")
 
 
-def minimum(columns: Sequence[str]) -> Column:
+def minimum(values: Sequence[str]) -> Column:
     """Smallest value."""
-    return F.expr(f"least({', '.join(map(quoted, columns))}, NULL)")
-
+    return F.expr(f"least({', '.join(values)}, NULL)")
 
-def sample_std(columns: Sequence[str]) -> Column:
-    """Sample standard deviation; null below two values.
 
-    The variance is taken from the gaps between the values, so equal values give exactly 0 and large balances
-    lose no precision.
-    """
-    gaps = [f"coalesce(pow({quoted(a)} - {quoted(b)}, 2), 0)" for a, b in combinations(columns, 2)]
-    count = _count_sql(columns)
-    return F.expr(f"sqrt(try_divide({' + '.join(gaps) or '0'}, {count} * ({count} - 1)))")
+def sample_std(values: Sequence[str]) -> Column:
+    """Sample standard deviation; null below two values."""
+    return F.expr(_SAMPLE_STD.format(values=", ".join(values)))
 
 
 STATISTICS: dict[str, Callable[[Sequence[str]], Column]] = {

@@ -14,7 +14,6 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -22,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.errors import MissingInputError
-from quartercast.functions.matrices import confusion_kappa, from_matrix, softmax, to_matrix
+from quartercast.functions.matrices import confusion_kappa, softmax
 from quartercast.ml.binning import bin_edges
 from quartercast.ml.columns import DEFAULT_CLASSES, FEATURE_ARRAY, FOLD, with_fold, with_prediction
 from quartercast.ml.gradients import DEFAULT_LAYOUT, BoostingRows, Layout, Outcome, Step
-from quartercast.ml.params import param
+from quartercast.ml.params import SavedAsParams, param
+from quartercast.ml.predictors import Predictor, mean_prediction
 from quartercast.ml.trees import SEEDLING, GrowthRules, Tree, add_scores
 from quartercast.operators.splits import TRAIN, VALIDATION
 from quartercast.operators.stopping import PATIENCE
@@ -100,7 +100,7 @@ class BoostedTreesClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrit
                     fit.take(outcomes[number])
 
 
-class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+class BoostedTreesModel(Model, SavedAsParams):
     """Adds ``probability`` and ``prediction`` to rows that have ``features``. Works on streams too."""
 
     treeLists = param("treeLists", "features, thresholds and leaf scores of each kept tree")
@@ -121,15 +121,13 @@ class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The learning curve, measured on all training and all validation rows."""
         return [CurvePoint(*point) for point in self.getOrDefault(self.curvePoints)]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def predictor(self) -> Predictor:
+        """The model as a function that tasks can apply."""
         trees = self.trees
+        return lambda by_feature: softmax(add_scores(np.zeros(by_feature.shape[1]), trees, by_feature))
 
-        @F.arrow_udf("array<double>")
-        def class_probabilities(features: pa.Array) -> pa.Array:
-            by_feature = np.ascontiguousarray(to_matrix(features).T)
-            return from_matrix(softmax(add_scores(np.zeros(len(features)), trees, by_feature)).T)
-
-        return with_prediction(dataset, class_probabilities(FEATURE_ARRAY))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return with_prediction(dataset, mean_prediction([self.predictor()]))
 
 
 class _Fit:

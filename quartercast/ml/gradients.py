@@ -26,11 +26,11 @@ from quartercast.functions.metrics import SMALLEST_PROBABILITY
 from quartercast.ml.binning import VALIDATION_FOLD, Block, pack_blocks
 from quartercast.ml.columns import ROW_HASH
 from quartercast.ml.trees import BINS, GrowthRules, Tree, add_scores, deepen
+from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row, total_of
 from quartercast.sources.scratch import materialize, scratch_folder
 
 GRADIENT_GRID = 2.0**16
 
-_SUMS_SCHEMA = "fit bigint, shard bigint, sums binary"
 _OUTCOME_SCHEMA = (
     "fit bigint, confusion array<array<array<double>>>, loss array<double>, "
     "trees array<struct<features: array<bigint>, thresholds: array<bigint>, scores: array<array<double>>>>"
@@ -40,11 +40,19 @@ _OUTCOME_SCHEMA = (
 class Layout(NamedTuple):
     """How the work is cut up. None of it changes the fitted models."""
 
-    fewest_rows_per_shard: int = 16_000
+    fewest_rows_per_shard: int = 20_000
     most_rows_per_shard: int = 1_000_000
-    fan_in: int = 32
+    fan_in: int = FAN_IN
     passes_per_checkpoint: int = 40
 
+    def divide(self, rows: int, fits: int, cores: int) -> tuple[int, int]:
+        """Into how many shards to cut the rows, and into how many teams the fits, to keep the cores busy."""
+        worthwhile = max(1, rows // self.fewest_rows_per_shard)
+        filling = max(count for count in range(1, min(worthwhile, cores) + 1) if cores % count == 0)
+        shards = max(filling, math.ceil(rows / self.most_rows_per_shard))
+        team_size = math.ceil(fits / max(1, cores // shards))
+        return shards, math.ceil(fits / team_size)
+
 
 DEFAULT_LAYOUT = Layout()
 
@@ -119,20 +127,14 @@ def _sum_shard(batches: Iterator[pa.RecordBatch], orders: Broadcast, classes: in
             probabilities = softmax(_margins(row, block, fit, steps[fit].recent, classes))
             _add_block(sums[fit, row["shard"]][1], block, probabilities, steps[fit])
     for (fit, shard), (flat, _) in sums.items():
-        yield pa.record_batch({"fit": [fit], "shard": [shard], "sums": [flat.tobytes()]})
-
-
-def _add_up(parts: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(vector.as_buffer()) for vector in parts["sums"])
-    return parts.slice(0, 1).drop_columns("sums").append_column("sums", [[total.tobytes()]])
+        yield sums_row(fit, shard, flat)
 
 
 def _choose_splits(parts: pa.Table, orders: Broadcast, classes: int, schema: pa.Schema) -> pa.Table:
     steps = cloudpickle.loads(orders.value)
     fit = parts["fit"][0].as_py()
     flat, (confusion, loss, *histograms) = _zero_sums(steps[fit], classes)
-    for vector in parts["sums"]:
-        flat += np.frombuffer(vector.as_buffer())
+    flat += total_of(parts)
     grown = map(partial(deepen, rules=steps[fit].rules), steps[fit].growing, steps[fit].candidates, histograms)
     return pa.table([[fit], [confusion.tolist()], [loss.tolist()], [list(map(Tree.as_lists, grown))]], schema=schema)
 
@@ -156,9 +158,7 @@ class BoostingRows:
 
     def __init__(self, examples: DataFrame, row_count: int, edges: np.ndarray, fits: int, classes: int, layout: Layout):
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(math.ceil(cores / fits), row_count // layout.fewest_rows_per_shard)
-        self._shards = max(1, worthwhile, math.ceil(row_count / layout.most_rows_per_shard))
-        teams = math.ceil(fits / math.ceil(fits / max(1, cores // self._shards)))
+        self._shards, teams = layout.divide(row_count, fits, cores)
         self._tasks, self._classes, self._fan_in = self._shards * teams, classes, layout.fan_in
         self._outcome_schema = to_arrow_schema(StructType.fromDDL(_OUTCOME_SCHEMA))
 
@@ -185,10 +185,7 @@ class BoostingRows:
                 lambda batches: (choose(sums).to_batches()[0] for sums in sum_shard(batches)), _OUTCOME_SCHEMA
             )
         else:
-            sums, count = self._blocks.mapInArrow(sum_shard, _SUMS_SCHEMA), self._shards
-            while count > self._fan_in:
-                neighbours = sums.withColumn("shard", F.floor(F.col("shard") / self._fan_in)).groupBy("fit", "shard")
-                sums, count = neighbours.applyInArrow(_add_up, _SUMS_SCHEMA), math.ceil(count / self._fan_in)
+            sums = narrow_down(self._blocks.mapInArrow(sum_shard, SUMS_SCHEMA), self._shards, self._fan_in)
             outcomes = sums.groupBy("fit").applyInArrow(lambda parts: choose(parts), _OUTCOME_SCHEMA)
         try:
             return {

@@ -1,10 +1,15 @@
-"""Declare and set ``pyspark.ml`` params by name."""
+"""Declare, set and save ``pyspark.ml`` params."""
 
+import json
+import time
 from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, MLWritable, MLWriter
+
+from quartercast.sources.files import FileSystem
 
 Settings = Mapping[str, Any]
 
@@ -17,3 +22,27 @@ def param(name: str, doc: str, converter: Callable = TypeConverters.identity) ->
 def configured(learner: Estimator, settings: Settings) -> Estimator:
     """A copy of the learner with some params changed. The learner itself is left as it is."""
     return learner.copy({learner.getParam(name): value for name, value in settings.items()})
+
+
+class SavedAsParams(DefaultParamsReadable, MLWritable):
+    """For models whose whole state is in their params. They are saved in Spark's format, but without a job."""
+
+    def write(self) -> MLWriter:
+        return _ParamsWriter(self)
+
+
+class _ParamsWriter(MLWriter):
+    def __init__(self, model: Params):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        metadata = {
+            "class": f"{type(self.model).__module__}.{type(self.model).__name__}",
+            "timestamp": time.time_ns() // 1_000_000,
+            "sparkVersion": self.sparkSession.version,
+            "uid": self.model.uid,
+            "paramMap": {key.name: value for key, value in self.model.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        FileSystem(self.sparkSession).write_line(f"{path}/metadata/part-00000", json.dumps(metadata))

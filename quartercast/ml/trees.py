@@ -36,8 +36,11 @@ class Tree(NamedTuple):
 
     def leaf_of(self, by_feature: np.ndarray) -> np.ndarray:
         """The leaf that each example reaches, given a matrix with one row per feature."""
-        count = by_feature.shape[1]
-        flat, starts, examples = by_feature.ravel(), self.features * count, np.arange(count)
+        width, count = by_feature.shape
+        if by_feature.flags.f_contiguous:
+            flat, starts, examples = by_feature.ravel("F"), self.features, np.arange(count) * width
+        else:
+            flat, starts, examples = by_feature.ravel(), self.features * count, np.arange(count)
         node = np.zeros(count, np.intp)
         for _ in range(self.depth):
             node = 2 * node + 1 + (flat.take(starts.take(node) + examples) > self.thresholds.take(node))

@@ -1,13 +1,13 @@
 """Features of a panel as seen from its latest period.
 
-A panel has lines per key and period. :func:`recent_history` folds them into one row per key, with a column for
-each measure and period, and settles repeats and corrections in the same aggregate. That is the only shuffle:
+A panel has lines per key and period. :func:`recent_history` folds them into one row per key, with a struct of
+measures for each period, and settles repeats and corrections in the same aggregate. That is the only shuffle:
 it combines on the map side, so a key with a third of all lines costs no more than any other, and every
 feature is then an expression within the row. The result is partitioned by the key, ready for joins.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,13 @@ from quartercast.functions.rowwise import STATISTICS, quoted
 CHANGE_OFFSETS = {"last_two_diff": 1, "start_end_diff": 2, "quarter_diff": 3}
 CHANGE_DEPTH = max(CHANGE_OFFSETS.values()) + 1
 
-_PRESENT = "_present"
 
+def _slot(back: int) -> str:
+    return f"_back{back}"
 
-def _slot(measure: str, back: int) -> str:
-    return f"{measure}_{back}_back"
+
+def _value(measure: str, back: int) -> str:
+    return f"{_slot(back)}.{quoted(measure)}"
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,15 @@ class History:
 
     def at(self, measure: str, back: int = 0) -> Column:
         """The value exactly ``back`` periods before the latest; null if that period is absent."""
-        return F.expr(quoted(_slot(measure, back)))
+        return F.expr(_value(measure, back))
 
     def change(self, measure: str, back: int) -> Column:
         """The latest value minus the one exactly ``back`` periods earlier. No other period stands in."""
-        return self.at(measure) - self.at(measure, back)
+        return F.expr(f"{_value(measure, 0)} - {_value(measure, back)}")
 
     def statistic(self, measure: str, statistic: str, span: int) -> Column:
         """A statistic of the last ``span`` periods. An absent period is not a zero."""
-        return STATISTICS[statistic]([_slot(measure, back) for back in reversed(range(span))])
+        return STATISTICS[statistic]([_value(measure, back) for back in reversed(range(span))])
 
     def latest(self, measures: Sequence[str]) -> dict[str, Column]:
         """The latest value of each measure."""
@@ -66,31 +68,30 @@ class History:
             for statistic in statistics
         }
 
-    def with_steps(self, steps: Mapping[str, str], span: int, gate: str | None = None) -> "History":
-        """Add measures that hold the change from the previous *present* period within the last ``span``.
+    def step_statistics(
+        self, measures: Sequence[str], statistics: Sequence[str], span: int, infix: str, gate: str | None = None
+    ) -> dict[str, Column]:
+        """Statistics of the changes from one *present* period to the next, within the last ``span``.
 
-        ``steps`` maps each new name to its measure; there are ``span - 1`` values of each. An absent period is
-        bridged, but a null value is not. With a ``gate``, a step counts only where that measure's step does.
+        An absent period is bridged, but a null value is not. With a ``gate``, a step counts only where that
+        measure's step is known.
         """
 
         def step(measure: str, back: int) -> str:
-            earlier = " ".join(
-                f"WHEN {quoted(_slot(_PRESENT, before))} THEN {quoted(_slot(measure, before))}"
-                for before in range(back + 1, span)
-            )
-            return f"{quoted(_slot(measure, back))} - CASE {earlier} END"
+            earlier = (f"WHEN {_slot(b)} IS NOT NULL THEN {_value(measure, b)}" for b in range(back + 1, span))
+            return f"({_value(measure, back)} - CASE {' '.join(earlier)} END)"
 
-        def gated(measure: str, back: int) -> str:
+        def counted_step(measure: str, back: int) -> str:
             if gate in (None, measure):
                 return step(measure, back)
-            return f"CASE WHEN {step(gate, back)} IS NOT NULL THEN {step(measure, back)} END"
+            return f"IF({step(gate, back)} IS NULL, NULL, {step(measure, back)})"
 
-        columns = {
-            _slot(name, back): F.expr(gated(measure, back))
-            for name, measure in steps.items()
-            for back in range(span - 1)
+        steps = {measure: [counted_step(measure, back) for back in reversed(range(span - 1))] for measure in measures}
+        return {
+            f"{measure}{infix}_{statistic}": STATISTICS[statistic](steps[measure])
+            for measure in measures
+            for statistic in statistics
         }
-        return replace(self, frame=self.frame.withColumns(columns))
 
     def select(self, features: Mapping[str, Column], order: Sequence[str] | None = None) -> DataFrame:
         """The key and the given features, optionally in another order."""
@@ -102,33 +103,32 @@ def recent_history(
     key: str,
     period: str,
     periods: Sequence[int],
-    depths: Mapping[str, int],
+    measures: Sequence[str],
+    depth: int,
     order: str | None = "row_id",
 ) -> History:
-    """Fold a panel into one row per key.
+    """Fold the last ``depth`` periods of a panel into one row per key.
 
-    ``periods`` are consecutive values of the period column, newest first; lines of other periods are ignored.
-    ``depths`` says for each measure how many periods to keep. Of several lines for a key and period, the one
-    with the greatest ``order`` stands. With no order they are added up instead, giving 0 if all are null.
+    ``periods`` are consecutive values of the period column, newest first. Lines of other periods are ignored,
+    and if there are fewer than ``depth``, the earlier ones count as absent. Of several lines for a key and
+    period, the one with the greatest ``order`` stands. With no order they are added up, to 0 if all are null.
     """
-    deepest = max(depths.values())
-    kept = list(periods[:deepest])
-    matches = [f"{quoted(period)} = {number:d}" for number in kept] + ["false"] * (deepest - len(kept))
-
-    def value(measure: str, match: str) -> str:
-        if order is None:
-            return f"sum(IF({match}, coalesce({quoted(measure)}, 0), NULL))"
-        return f"max_by({quoted(measure)}, IF({match}, {quoted(order)}, NULL))"
-
-    slots = {_slot(_PRESENT, back): f"bool_or({match})" for back, match in enumerate(matches)}
-    for measure, depth in depths.items():
-        slots |= {_slot(measure, back): value(measure, matches[back]) for back in range(depth)}
+    kept = list(periods[:depth])
+    matches = [f"{quoted(period)} = {number:d}" for number in kept] + ["false"] * (depth - len(kept))
+
+    def fold(match: str) -> str:
+        if order is not None:
+            return f"max_by(_line, IF({match}, {quoted(order)}, NULL))"
+        totals = (f"coalesce(sum({name}) FILTER (WHERE {match}), 0) AS {name}" for name in map(quoted, measures))
+        return f"IF(bool_or({match}), struct({', '.join(totals)}), NULL)"
+
     folded = (
         lines.where(F.col(period).isin(kept))
+        .withColumn("_line", F.struct(*map(quoted, measures)))
         .groupBy(key)
-        .agg(*(F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in slots.items()))
+        .agg(*(F.expr(f"{fold(match)} AS {_slot(back)}") for back, match in enumerate(matches)))
     )
-    return History(folded.where(quoted(_slot(_PRESENT, 0))), key)
+    return History(folded.where(f"{_slot(0)} IS NOT NULL"), key)
 
 
 def periods_from_latest(
@@ -161,7 +161,7 @@ def transaction_features(
     latest = latest_period(transactions, period) or 0
     depth = max(span, CHANGE_DEPTH)
     periods = range(latest, latest - depth, -1)
-    history = recent_history(transactions, key, period, periods, dict.fromkeys(measures, depth), order=None)
+    history = recent_history(transactions, key, period, periods, measures, depth, order=None)
     return history.select(
         {period: F.lit(latest)}
         | history.latest(measures)

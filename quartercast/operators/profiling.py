@@ -15,6 +15,9 @@ from quartercast.operators.records import small_frame
 
 POSITION, VALUE = "position", "value"
 
+# A quantile sketch of this size is off by less than 0.15% in rank, 99 times in 100.
+SKETCH_SIZE = 2048
+
 DRIFT_BINS = 10
 DRIFT_DECIMALS = 6
 SMALLEST_BIN_SHARE = 0.0001
@@ -55,18 +58,17 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.select(name_at(columns).alias("feature"), *described.columns[1:])
 
 
-def approximate_percentiles(
-    rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int], accuracy: int = 1000
-) -> DataFrame:
-    """Percentiles of each column in one pass. An estimate is a real value, off by ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx(VALUE, [percentile / 100 for percentile in percentiles], accuracy)
+def approximate_percentiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
+    """Percentiles of each column from one KLL sketch each. An estimate is always a value that occurs."""
     sketched = (
         melt(rows, as_doubles(columns))
         .groupBy(POSITION)
-        .agg(F.count(VALUE).alias("n_values"), estimates.alias("estimates"))
+        .agg(F.count(VALUE).alias("n_values"), F.kll_sketch_agg_double(VALUE, SKETCH_SIZE).alias("sketch"))
     )
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
     listed = sketched.select("*", F.posexplode(F.lit(list(percentiles))).alias("slot", "percentile"))
-    estimate = F.get("estimates", F.col("slot"))
+    estimate = F.get(estimates, F.col("slot"))
     return listed.select(name_at(columns).alias("feature"), "percentile", "n_values", estimate.alias("estimate"))
 
 

@@ -52,6 +52,14 @@ def standing_rows(
     return lines.groupBy(*keys).agg(*latest)
 
 
+def join_aggregates(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two frames that were each grouped by ``key``.
+
+    They are partitioned alike already, so a merge join moves no rows, where a broadcast would only add a stage.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def side_by_side(sources: Mapping[str, DataFrame], keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """The standing rows of several tables, matched by key, with ``has_<name>`` for each table.
 

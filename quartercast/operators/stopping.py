@@ -37,7 +37,7 @@ def stopping_points(
         )
     )
     so_far = Window.partitionBy(run, "block").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    tracked = scores.join(carried, [run, "block"]).select(
+    tracked = scores.join(carried.hint("shuffle_hash"), [run, "block"]).select(
         run,
         "step",
         (F.col("steps_before") + F.row_number().over(so_far)).alias("position"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.functions import banking
 from quartercast.functions.dates import midnight, null_outside, parse_date_text, whole_days_before
 from quartercast.operators.history import CHANGE_DEPTH, CHANGE_OFFSETS, periods_from_latest, recent_history
-from quartercast.operators.records import require_columns, standing_rows
+from quartercast.operators.records import join_aggregates, require_columns, standing_rows
 from quartercast.quarters import MONTHS_PER_HALF_YEAR, MONTHS_PER_QUARTER, TRAINING, QuarterWindow
 from quartercast.sources.extracts import Extracts, ParquetExtracts
 from quartercast.sources.feeds import (
@@ -74,30 +74,27 @@ def asset_family(lines: DataFrame, months: Sequence[int]) -> DataFrame:
     Month-to-month steps count only where the step in liquid assets is known, so that all three balances are
     described over the same months.
     """
-    steps = {f"{measure}_consist_diff": measure for measure in BALANCES}
     balances = lines.withColumns(banking.balance_measures())
-    history = recent_history(balances, KEY, FILE_MONTH, months, dict.fromkeys(BALANCES, CHANGE_DEPTH))
-    history = history.with_steps(steps, MONTHS_PER_QUARTER, gate="liquid")
+    history = recent_history(balances, KEY, FILE_MONTH, months, BALANCES, CHANGE_DEPTH)
     return history.select(
         history.latest(BALANCES)
         | {"debt_ratio": banking.debt_ratio(history.at("x7"), history.at("assets"))}
         | history.changes(BALANCES)
         | history.statistics(BALANCES, LEVEL_STATISTICS, MONTHS_PER_QUARTER)
-        | history.statistics(list(steps), STEP_STATISTICS, MONTHS_PER_QUARTER - 1),
+        | history.step_statistics(BALANCES, STEP_STATISTICS, MONTHS_PER_QUARTER, "_consist_diff", gate="liquid"),
         order=ASSET_FEATURES,
     )
 
 
 def deposit_family(lines: DataFrame, months: Sequence[int]) -> DataFrame:
     """8 deposit features of the customers present in the first of ``months``, which run newest first."""
-    history = recent_history(lines, KEY, FILE_MONTH, months, dict.fromkeys(DEPOSIT_MEASURES, CHANGE_DEPTH))
+    history = recent_history(lines, KEY, FILE_MONTH, months, DEPOSIT_MEASURES, CHANGE_DEPTH)
     return history.select(history.latest(DEPOSIT_MEASURES) | history.changes(DEPOSIT_MEASURES))
 
 
 def deposit_statistics_family(lines: DataFrame, months: Sequence[int]) -> DataFrame:
     """Quarter and half-year statistics of deposits. They are not part of the feature table."""
-    depths = dict.fromkeys(DEPOSIT_MEASURES, MONTHS_PER_HALF_YEAR)
-    history = recent_history(lines, KEY, FILE_MONTH, months, depths)
+    history = recent_history(lines, KEY, FILE_MONTH, months, DEPOSIT_MEASURES, MONTHS_PER_HALF_YEAR)
     return history.select(
         history.statistics(DEPOSIT_MEASURES, LEVEL_STATISTICS, MONTHS_PER_QUARTER)
         | history.statistics(DEPOSIT_MEASURES, LEVEL_STATISTICS, MONTHS_PER_HALF_YEAR, "_6m")
@@ -107,8 +104,7 @@ def deposit_statistics_family(lines: DataFrame, months: Sequence[int]) -> DataFr
 def behaviour_family(lines: DataFrame, months: Sequence[int], as_of: date) -> DataFrame:
     """46 activity features of the customers present in the first of ``months``, which run newest first."""
     activity = lines.withColumns(banking.flow_measures() | {"b6": parse_date_text(F.col("b6"))})
-    depths = dict.fromkeys(ACTIVITY, MONTHS_PER_HALF_YEAR) | {"b3": 1, "b5": 1, "b6": 1, "b7": CHANGE_DEPTH}
-    history = recent_history(activity, KEY, FILE_MONTH, months, depths)
+    history = recent_history(activity, KEY, FILE_MONTH, months, ("b6", *ACTIVITY_SNAPSHOT), MONTHS_PER_HALF_YEAR)
     logins = history.statistic("b1", "sum", MONTHS_PER_QUARTER)
     return history.select(
         history.latest(ACTIVITY_SNAPSHOT)
@@ -166,7 +162,7 @@ def at_latest_month(
 def _for_cohort(extracts: Extracts, feed: Feed, family: MonthlyFamily, window: QuarterWindow) -> DataFrame:
     members = cohort_members(extracts, window)
     # Joining after the aggregate keeps pooled customer numbers, with their many lines, out of the join.
-    return at_latest_month(extracts, feed, family, window, members).join(members, KEY, "left_semi")
+    return join_aggregates(at_latest_month(extracts, feed, family, window, members), members, KEY)
 
 
 def asset_features(spark: SparkSession, data_dir: str, window: QuarterWindow = TRAINING) -> DataFrame:
@@ -201,11 +197,11 @@ def milestone_features(
     lines, members = extracts.keyed(MILESTONES, [window.file_quarter]), cohort_members(extracts, window)
     if strict:
         return milestone_family(lines.join(members, KEY, "left_semi"), window.as_of, strict=True)
-    return milestone_family(lines, window.as_of).join(members, KEY, "left_semi")
+    return join_aggregates(milestone_family(lines, window.as_of), members, KEY)
 
 
 def profile_features(spark: SparkSession, data_dir: str, window: QuarterWindow = TRAINING) -> DataFrame:
     """Each cohort member's coded gender, age band and tier, and four flags."""
     extracts = ParquetExtracts(spark, data_dir)
     features = profile_family(extracts.keyed(PROFILES, [window.file_quarter]))
-    return features.join(cohort_members(extracts, window), KEY, "left_semi")
+    return join_aggregates(features, cohort_members(extracts, window), KEY)

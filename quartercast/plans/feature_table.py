@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quartercast.concurrency import run_concurrently
 from quartercast.functions.banking import label_to_target
 from quartercast.ml.columns import TARGET
-from quartercast.operators.records import require_columns
+from quartercast.operators.records import join_aggregates, require_columns
 from quartercast.plans import families
 from quartercast.plans.labels import LABEL, PRIOR_LABEL, quarter_labels, with_prior_label
 from quartercast.quarters import TRAINING, QuarterWindow
@@ -67,11 +67,11 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
         profiles = families.profile_family(extracts.keyed(PROFILES, quarter))
         if not window.labelled:
             return profiles
-        return profiles.join(quarter_labels(extracts, window.file_quarter), KEY, "left")
+        return join_aggregates(profiles, quarter_labels(extracts, window.file_quarter), KEY, "left")
 
     def spine() -> DataFrame:
         milestones = families.milestone_family(extracts.keyed(MILESTONES, quarter), window.as_of)
-        return with_prior_label(milestones.join(members, KEY, "left_semi"), extracts, window)
+        return with_prior_label(join_aggregates(milestones, members, KEY), extracts, window)
 
     table, *blocks = run_concurrently(
         extracts.spark,
@@ -79,7 +79,7 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
         + [partial(families.at_latest_month, extracts, *pair, window, members) for pair in monthly.items()],
     )
     for block in blocks:
-        table = table.join(block, KEY, "left")
+        table = join_aggregates(table, block, KEY, "left")
     return table.fillna(NEVER_REACHED).select(KEY, *FEATURES, *([LABEL] if window.labelled else []))
 
 

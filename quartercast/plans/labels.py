@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.banking import UNKNOWN_LABEL, known_label
-from quartercast.operators.records import standing_rows
+from quartercast.operators.records import join_aggregates, standing_rows
 from quartercast.quarters import TRAINING, QuarterWindow
 from quartercast.sources.extracts import Extracts, ParquetExtracts
 from quartercast.sources.feeds import FILE_QUARTER, KEY, QUARTER_LABELS
@@ -34,7 +34,7 @@ def with_prior_label(customers: DataFrame, extracts: Extracts, window: QuarterWi
     if window.prior_quarter is None:
         return customers.withColumn(PRIOR_LABEL, F.lit(UNKNOWN_LABEL))
     prior = quarter_labels(extracts, window.prior_quarter).withColumnRenamed(LABEL, PRIOR_LABEL)
-    return customers.join(prior, KEY, "left").fillna({PRIOR_LABEL: UNKNOWN_LABEL})
+    return join_aggregates(customers, prior, KEY, "left").fillna({PRIOR_LABEL: UNKNOWN_LABEL})
 
 
 def label_transitions(spark: SparkSession, data_dir: str, window: QuarterWindow = TRAINING) -> DataFrame:

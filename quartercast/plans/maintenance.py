@@ -94,7 +94,8 @@ class StoredDepositFeatures:
 
 def _merge_changed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     def boxed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(KEY, F.struct(*fresh.columns).alias(name), F.struct(*DEPOSIT_FEATURES).alias(f"{name}_values"))
+        whole, values = F.struct(*fresh.columns), F.struct(*DEPOSIT_FEATURES)
+        return rows.select(KEY, whole.alias(name), values.alias(f"{name}_values"))
 
     old, new = F.col("old"), F.col("new")
     row = (

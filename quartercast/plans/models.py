@@ -19,7 +19,7 @@ from quartercast.operators.splits import DEFAULT_SPLIT, SPLIT, TEST, SplitRule,
 from quartercast.plans.feature_table import MODEL_FEATURES, prepare_model_inputs
 from quartercast.plans.labels import LABEL
 from quartercast.sources.feeds import KEY
-from quartercast.sources.scratch import materialize
+from quartercast.sources.scratch import cut_lineage, materialize
 
 SEED = DEFAULT_SPLIT.seed
 META_GRID = parameter_grid(c=[1.0, 2.0, 4.0, 0.5])
@@ -81,8 +81,8 @@ def table_examples(table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
 
 
 def split_examples(table: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
-    """A training table as two sets of stored examples: those that fits may see, and the test rows."""
-    examples = with_stratified_split(materialize(table_examples(table)), KEY, TARGET, rule, FOLD)
+    """A training table as two sets of checkpointed examples: those that fits may see, and the test rows."""
+    examples = with_stratified_split(cut_lineage(table_examples(table)), KEY, TARGET, rule, FOLD)
     is_test = F.col(SPLIT) == TEST
     return examples.where(~is_test).drop(SPLIT), examples.where(is_test).drop(SPLIT, FOLD)
 

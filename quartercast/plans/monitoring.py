@@ -1,6 +1,7 @@
 """Reports on the feature tables and the activity feed, to read before trusting a model."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def feature_profile(
         described = describe_columns(customer_feature_table(spark, data_dir, window), FEATURES)
         return described.select(F.lit(dataset).alias("dataset"), "*")
 
-    return stack(run_concurrently(spark, [lambda: describe("training", training), lambda: describe("scoring", scoring)]))
+    datasets = {"training": training, "scoring": scoring}
+    return stack(run_concurrently(spark, [partial(describe, *dataset) for dataset in datasets.items()]))
 
 
 def feature_drift(
@@ -84,9 +86,8 @@ def segment_outcomes(spark: SparkSession, data_dir: str, window: QuarterWindow =
         )
     )
     share = F.col("customers") / F.sum("customers").over(Window.partitionBy(*segment))
-    return outcomes.select(
-        *segment, LABEL, "customers", share.alias("share"), "total_assets", "mean_debt_ratio", "mean_assets_quarter_diff"
-    )
+    measures = ["total_assets", "mean_debt_ratio", "mean_assets_quarter_diff"]
+    return outcomes.select(*segment, LABEL, "customers", share.alias("share"), *measures)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartercast.functions.banking import LABELS
 from quartercast.ml.columns import FOLD
 from quartercast.operators.evaluation import PRED, agreement
+from quartercast.operators.records import join_aggregates
 from quartercast.operators.splits import (
     DEFAULT_SPLIT,
     SPLIT,
@@ -25,7 +26,7 @@ def labelled_customers(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     customers = quarter_labels(extracts, window.file_quarter)
     for feed in (COHORTS, MILESTONES, PROFILES):
         present = extracts.keyed(feed, [window.file_quarter]).select(KEY).distinct()
-        customers = customers.join(present, KEY, "left_semi")
+        customers = join_aggregates(customers, present, KEY)
     return customers
 
 

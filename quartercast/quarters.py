@@ -45,9 +45,33 @@ class QuarterWindow:
             return None
         return self.file_months[MONTHS_PER_QUARTER] // MONTHS_PER_QUARTER
 
+    def previous(self) -> "QuarterWindow":
+        """The same window one quarter earlier, by which time the labels are known."""
+        return QuarterWindow(_first_of_month(_month_count(self.as_of) - MONTHS_PER_QUARTER), self.months)
 
-# The extracts begin in July 2019, so the first quarter has no history before it.
-OPENING = QuarterWindow(date(2019, 10, 1), months=MONTHS_PER_QUARTER)
-TRAINING = QuarterWindow(date(2020, 1, 1))
-SCORING = QuarterWindow(date(2020, 4, 1), labelled=False)
-ALL_QUARTERS = (OPENING, TRAINING, SCORING)
+
+def _month_count(day: date) -> int:
+    return day.year * 12 + day.month - 1
+
+
+def _first_of_month(month_count: int) -> date:
+    return date(month_count // 12, month_count % 12 + 1, 1)
+
+
+def quarters_between(first_day: date, as_of: date) -> tuple[QuarterWindow, ...]:
+    """A window for each quarter of extracts that begin on ``first_day``. The last quarter has no labels yet.
+
+    Files are numbered by calendar month, so one folder of extracts spans a year at most.
+    """
+    start, end = _month_count(first_day), _month_count(as_of)
+    if end - start > 12:
+        raise ValueError("the extracts cannot span more than twelve months")
+    return tuple(
+        QuarterWindow(_first_of_month(month), min(month - start, MONTHS_PER_HALF_YEAR), labelled=month < end)
+        for month in reversed(range(end, start, -MONTHS_PER_QUARTER))
+    )
+
+
+# The current year of extracts. Its opening quarter has no history before it.
+ALL_QUARTERS = quarters_between(date(2019, 7, 1), date(2020, 4, 1))
+OPENING, TRAINING, SCORING = ALL_QUARTERS

@@ -8,8 +8,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
-    # The feature table has 112 columns; the default limit of 100 would switch code generation off for it.
-    "spark.sql.codegen.maxFields": "256",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a method above this size, so a wider stage is quicker without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,8 @@ class CsvExtracts(Extracts):
     """A folder of headed CSV files, one per feed and month or quarter.
 
     ``subfolders`` names, by feed name, the folders of feeds that do not lie at the top. For ``line_breaks``
-    see :func:`quartercast.sources.csv_files.read_period_files`.
+    see :func:`quartercast.sources.csv_files.read_period_files`. ``key_type`` is ``string`` where customer
+    numbers are text.
     """
 
     def __init__(
@@ -78,10 +80,11 @@ class CsvExtracts(Extracts):
         folder: str,
         subfolders: Mapping[str, str] | None = None,
         line_breaks: bool = True,
+        key_type: str = "bigint",
     ):
         super().__init__(spark, folder)
         self._subfolders = dict(subfolders or {})
-        self._line_breaks = line_breaks
+        self._line_breaks, self._key_type = line_breaks, key_type
 
     def raw(self, feed: Feed, numbers: Sequence[int] | None = None) -> DataFrame:
         subfolder = self._subfolders.get(feed.name)
@@ -90,7 +93,8 @@ class CsvExtracts(Extracts):
             present = FileSystem(self.spark).names(folder, feed.file_prefix)
             possible = range(1, 13) if feed.period == FILE_MONTH else range(1, 5)
             numbers = [number for number in possible if feed.file_name(number) in present] or possible
-        return read_period_files(self.spark, folder, feed, numbers, self._line_breaks)
+        typed = replace(feed, columns={**feed.columns, KEY: self._key_type})
+        return read_period_files(self.spark, folder, typed, numbers, self._line_breaks)
 
 
 def export_csv(extracts: Extracts, folder: str, windows: Sequence[QuarterWindow]) -> CsvExtracts:

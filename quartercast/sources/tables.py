@@ -44,6 +44,14 @@ class StoredTable:
         """The folders, relative to the table's path, that hold its current rows."""
         return self.notes().get("folders", [])
 
+    def superseded(self) -> list[str]:
+        """The older version folders that hold none of the current rows, for a retention job to clear away."""
+        latest = self._versions.latest()
+        if latest is None:
+            return []
+        in_use = {f"{self.path}/{folder.partition('/')[0]}" for folder in latest.notes["folders"]}
+        return [folder for folder in self._versions.before(latest.path) if folder not in in_use]
+
     def pieces(self) -> Counter:
         """How many writes make up each partition, under its value as text; under None without partitions."""
         values = (_partition_of(folder).partition("=")[2] if self.partition_by else None for folder in self.folders())

@@ -34,6 +34,11 @@ class VersionedFolder:
         names = self.files.names(self.path, f"{VERSION}=")
         return sorted(int(name.partition("=")[2]) for name in names)
 
+    def before(self, folder: str) -> list[str]:
+        """The folders of all versions older than the given one, complete or not."""
+        folders = [f"{self.path}/{VERSION}={number}" for number in self._numbers()]
+        return folders[: folders.index(folder)]
+
     def latest(self) -> Version | None:
         """The newest complete version, if any."""
         for number in reversed(self._numbers()):

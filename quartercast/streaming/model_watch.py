@@ -49,8 +49,12 @@ class RunningKappa(StreamJob):
     def _add_batch(self, lines: DataFrame, batch_id: int) -> None:
         self._confusion.add_batch(lines, batch_id)
         cell = F.col(LABEL), F.col(PRED), LABELS, F.col("n")
-        measures = F.sum("n").alias("n"), metrics.accuracy(*cell).alias("accuracy"), metrics.cohen_kappa(*cell).alias("kappa")
-        self._result.replace(self._confusion.totals.read().groupBy(STAGE, FAMILY).agg(*measures))
+        measures = [
+            F.sum("n").alias("n"),
+            metrics.accuracy(*cell).alias("accuracy"),
+            metrics.cohen_kappa(*cell).alias("kappa"),
+        ]
+        self._result.replace(self._confusion.totals.read().groupBy(STAGE, FAMILY).agg(*measures).where("n > 0"))
 
     def sinks(self, scores: DataFrame, labels: DataFrame) -> Mapping[str, DataStreamWriter]:
         predicted = with_pred(unpack_probabilities(scores)).select(KEY, *FOLD_MODEL, ROW_ID, PRED)

@@ -63,7 +63,8 @@ class BehaviourTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         records = KeyedTable(spark, f"{folder}/records", PANEL_KEY, ROW_ID, partition_by=MONTH)
-        self._totals = RevisableTotals(records, StoredTable(spark, f"{folder}/result"), PANEL_KEY, [MONTH], self._amounts)
+        totals = StoredTable(spark, f"{folder}/result")
+        self._totals = RevisableTotals(records, totals, unit=PANEL_KEY, groups=[MONTH], contributions=self._amounts)
 
     @staticmethod
     def _amounts(records: DataFrame) -> DataFrame:

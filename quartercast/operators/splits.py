@@ -54,7 +54,7 @@ def with_stratified_split(
 
     Each stratum is put in random order and cut into consecutive runs: the folds, then validation, then test.
     Only the few keys at the cuts are searched for. Rows are assigned by comparison with them and are never
-    shuffled. ``rows`` needs unique keys and is read three times, so it should be stored or cached.
+    shuffled. ``rows`` needs unique keys and a stratum on every row. It is read three times, so store it first.
     """
     train_end, validation_end = rule.ends
 
@@ -68,12 +68,13 @@ def with_stratified_split(
     cuts = values_at_ranks(drawn.select(stratum, _DRAW), stratum, _DRAW, prefixes, last_ranks)
 
     def is_past(run: int) -> Column:
-        last_draw = lookup(F.col(stratum), {name: ends.get(run, "") for name, ends in cuts.items()})
-        return F.col(_DRAW) > last_draw
+        # In a stratum too small to have a row up to this cut, every row is past it.
+        last_draw = lookup(F.col(stratum), {name: ends[run] for name, ends in cuts.items() if run in ends})
+        return F.coalesce(F.col(_DRAW) > last_draw, F.lit(True))
 
     numbered = drawn.withColumn(fold, sum(is_past(run).cast("int") for run in range(rule.folds + 1)))
     run = F.col(fold)
-    split = F.when(run < rule.folds, TRAIN).when(run == rule.folds, VALIDATION).when(run > rule.folds, TEST)
+    split = F.when(run < rule.folds, TRAIN).when(run == rule.folds, VALIDATION).otherwise(TEST)
     return numbered.withColumns({SPLIT: split, fold: F.when(run < rule.folds, run)}).drop(_DRAW)
 
 

@@ -191,13 +191,11 @@ def milestone_features(
 ) -> DataFrame:
     """Each cohort member's largest transfers and days since their milestones.
 
-    ``strict`` fails on a member's unreadable date. Other customers' dates are not looked at.
+    ``strict`` fails on unreadable date text instead of treating it as null.
     """
     extracts = ParquetExtracts(spark, data_dir)
-    lines, members = extracts.keyed(MILESTONES, [window.file_quarter]), cohort_members(extracts, window)
-    if strict:
-        return milestone_family(lines.join(members, KEY, "left_semi"), window.as_of, strict=True)
-    return join_aggregates(milestone_family(lines, window.as_of), members, KEY)
+    features = milestone_family(extracts.keyed(MILESTONES, [window.file_quarter]), window.as_of, strict)
+    return join_aggregates(features, cohort_members(extracts, window), KEY)
 
 
 def profile_features(spark: SparkSession, data_dir: str, window: QuarterWindow = TRAINING) -> DataFrame:

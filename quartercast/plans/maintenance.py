@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quartercast.concurrency import run_concurrently
 from quartercast.operators.records import standing_rows
-from quartercast.plans.families import DEPOSIT_FEATURES, deposit_family
+from quartercast.plans.families import DEPOSIT_FEATURES, DEPOSIT_MEASURES, deposit_family
 from quartercast.plans.panels import MONTH, PANEL_KEY, with_month
 from quartercast.quarters import QuarterWindow
 from quartercast.sources.extracts import keyed_lines
@@ -80,8 +80,11 @@ class StoredDepositFeatures:
             return
         notes = self.table.notes()
         buckets, revision = notes["buckets"], notes["revision"] + 1
-        affected = new_lines.where(F.col(FILE_MONTH).isin(*self._months)).select(KEY).distinct()
-        with cached(self._features(lines.join(affected, KEY, "left_semi"), buckets, revision)) as fresh:
+        in_window = F.col(FILE_MONTH).isin(*self._months)
+        affected = new_lines.where(in_window).select(KEY).distinct()
+        # Settling corrections first keeps a customer with very many lines from skewing the join.
+        panel = standing_rows(lines.where(in_window), [KEY, FILE_MONTH], [ROW_ID, *DEPOSIT_MEASURES])
+        with cached(self._features(panel.join(affected, KEY, "left_semi"), buckets, revision)) as fresh:
             self.table.merge(fresh, _merge_changed, buckets=buckets, revision=revision)
 
     def read(self) -> DataFrame:

@@ -59,9 +59,11 @@ class FileSystem:
         return None
 
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, without its line ending."""
+        """The first line of a UTF-8 file, which may be compressed, without its line ending."""
         system, resolved = self._resolve(path)
-        characters = self._java("java.io.InputStreamReader")(system.open(resolved), "UTF-8")
+        codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(resolved)
+        stream = codec.createInputStream(system.open(resolved)) if codec else system.open(resolved)
+        characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
         reader = self._java("java.io.BufferedReader")(characters)
         try:
             return reader.readLine() or ""

@@ -82,6 +82,11 @@ def input_report(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     return audited.select(*_FILE, "row_count", "null_keys", repeated_keys, "unreadable_dates")
 
 
+def feature_input_report(spark: SparkSession, data_dir: str, window: QuarterWindow = TRAINING) -> DataFrame:
+    """The faults that a feature build would meet in the landed tables, to look at before starting one."""
+    return input_report(ParquetExtracts(spark, data_dir), window)
+
+
 def date_audit(
     spark: SparkSession, data_dir: str, quarters: Sequence[QuarterWindow] = ALL_QUARTERS
 ) -> DataFrame:

@@ -45,6 +45,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         panels.monthly_customer_view,
         panels.order_panel_features,
         audits.key_audit,
+        audits.feature_input_report,
         audits.date_audit,
         audits.category_audit,
         audits.cohort_coverage,
@@ -56,11 +57,13 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         sampling.prior_label_baseline,
         labels.label_transitions,
         fold_scores.average_fold_probabilities,
+        fold_scores.fold_score_audit,
         fold_scores.level2_table,
         fold_scores.confusion_matrix,
         fold_scores.cohen_kappa,
         fold_scores.multiclass_log_loss,
         fold_scores.best_candidate_by_scorer,
+        fold_scores.probability_calibration,
         fold_scores.kappa_by_segment,
         fold_scores.kappa_interval,
         meta_model.meta_learner,

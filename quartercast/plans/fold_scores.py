@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.functions import metrics
-from quartercast.functions.banking import LABELS, UNKNOWN_SEGMENT, label_to_target
+from quartercast.functions.banking import LABELS, UNKNOWN_SEGMENT, label_to_target, target_to_label
 from quartercast.ml.columns import FOLD, TARGET
 from quartercast.operators import evaluation
 from quartercast.operators.evaluation import PRED
@@ -100,6 +100,20 @@ def level2_scoring_rows(extracts: Extracts, families: Sequence[str] = STACKED_FA
     return scores.groupBy(KEY).agg(*means).toDF(KEY, *level2_columns(families)).dropna()
 
 
+def fold_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each fold model's standing scores are usable, and why the evaluation drops the others."""
+    verdict = (
+        F.when(F.col(PROBABILITIES[0]).isNotNull(), "usable")
+        .when(F.col("probs").isNull(), "no_list")
+        .when(F.size("probs") != len(LABELS), "wrong_length")
+        .when(F.exists("probs", lambda p: p.isNull() | F.isnan(p)), "missing_value")
+        .otherwise("out_of_range")
+    )
+    lines = unpack_probabilities(ParquetExtracts(spark, data_dir).keyed(FOLD_SCORES)).withColumn("verdict", verdict)
+    standing = standing_rows(lines, [KEY, *FOLD_MODEL], ["verdict"])
+    return standing.groupBy(*FOLD_MODEL, "verdict").agg(F.count("*").alias("scores"))
+
+
 def average_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's averaged probabilities and most probable class for every held-out customer."""
     return held_out_averages(ParquetExtracts(spark, data_dir))
@@ -132,6 +146,24 @@ def multiclass_log_loss(spark: SparkSession, data_dir: str, quarter: int = SCORE
     )
 
 
+def probability_calibration(
+    spark: SparkSession, data_dir: str, quarter: int = SCORED_QUARTER, bands: int = 10
+) -> DataFrame:
+    """Whether probabilities mean what they say: per family, class and band, the mean given and the share seen.
+
+    The meta-model learns from out-of-fold scores and is applied to held-out ones, so both stages should agree.
+    """
+    given = _labelled_scores(spark, data_dir, quarter).select(
+        STAGE, FAMILY, F.col(LABEL).alias("truth"), F.posexplode(F.array(*PROBABILITIES)).alias(TARGET, "p")
+    )
+    label, band = target_to_label(F.col(TARGET)), F.least(F.floor(F.col("p") * bands), F.lit(bands - 1))
+    return given.groupBy(STAGE, FAMILY, label.alias(LABEL), band.cast("int").alias("band")).agg(
+        F.count("*").alias("n"),
+        F.avg("p").alias("mean_probability"),
+        F.avg((F.col("truth") == label).cast("int")).alias("observed_share"),
+    )
+
+
 def best_candidate_by_scorer(
     spark: SparkSession,
     data_dir: str,

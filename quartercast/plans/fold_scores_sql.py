@@ -4,16 +4,26 @@ from quartercast.operators.evaluation_sql import agreement
 from quartercast.plans.families_sql import CODED_PROFILES
 from quartercast.sources.feeds_sql import labels_of, standing
 
+_STANDING = standing("fold_scores", "cust_no", "stage", "family", "fold")
 _PRED = "CASE WHEN p0 >= p1 AND p0 >= p2 THEN -1 WHEN p1 >= p2 THEN 0 ELSE 1 END AS pred"
 
 USABLE_SCORES = f"""
     SELECT cust_no, stage, family, fold, probs[1] AS p0, probs[2] AS p1, probs[3] AS p2
-    FROM {standing("fold_scores", "cust_no", "stage", "family", "fold")}
+    FROM {_STANDING}
     WHERE len(probs) = 3 AND NOT isnan(p0 + p1 + p2)
       AND p0 BETWEEN 0 AND 1 AND p1 BETWEEN 0 AND 1 AND p2 BETWEEN 0 AND 1"""
 
 LABELLED_SCORES = f"SELECT *, {_PRED} FROM ({USABLE_SCORES}) JOIN {labels_of(3)} USING (cust_no)"
 
+FOLD_SCORE_AUDIT = f"""
+    SELECT stage, family, fold,
+           CASE WHEN probs IS NULL THEN 'no_list'
+                WHEN len(probs) <> 3 THEN 'wrong_length'
+                WHEN len(list_filter(probs, lambda p: NOT isnan(p))) < 3 THEN 'missing_value'
+                WHEN list_min(probs) < 0 OR list_max(probs) > 1 THEN 'out_of_range' ELSE 'usable' END AS verdict,
+           count(*) AS scores
+    FROM {_STANDING} GROUP BY ALL"""
+
 AVERAGE_FOLD_PROBABILITIES = f"""
     SELECT *, {_PRED}
     FROM (SELECT cust_no, family, count(*)::INTEGER AS folds, avg(p0) AS p0, avg(p1) AS p1, avg(p2) AS p2
@@ -43,6 +53,13 @@ MULTICLASS_LOG_LOSS = f"""
            avg(-ln(greatest(p, 1e-15))) AS log_loss
     FROM (SELECT *, [p0, p1, p2][label + 2] AS p FROM ({LABELLED_SCORES})) GROUP BY stage, family, fold"""
 
+PROBABILITY_CALIBRATION = f"""
+    SELECT stage, family, class AS label, least(floor(p * 10), 9)::INTEGER AS band, count(*) AS n,
+           avg(p) AS mean_probability, count(*) FILTER (truth = class) / count(*) AS observed_share
+    FROM (SELECT stage, family, label AS truth, unnest([-1, 0, 1]) AS class, unnest([p0, p1, p2]) AS p
+          FROM ({LABELLED_SCORES}))
+    GROUP BY stage, family, class, band"""
+
 BEST_CANDIDATE_BY_SCORER = f"""
     WITH agreements AS ({COHEN_KAPPA}),
     recalls AS (

@@ -46,6 +46,7 @@ SQL_BY_QUERY = {
     panels.monthly_customer_view: panels_sql.MONTHLY_CUSTOMER_VIEW,
     panels.order_panel_features: panels_sql.ORDER_PANEL_FEATURES,
     audits.key_audit: audits_sql.KEY_AUDIT,
+    audits.feature_input_report: audits_sql.FEATURE_INPUT_REPORT,
     audits.date_audit: audits_sql.DATE_AUDIT,
     audits.category_audit: audits_sql.CATEGORY_AUDIT,
     audits.cohort_coverage: audits_sql.COHORT_COVERAGE,
@@ -56,11 +57,13 @@ SQL_BY_QUERY = {
     sampling.balanced_class_weights: sampling_sql.BALANCED_CLASS_WEIGHTS,
     sampling.prior_label_baseline: sampling_sql.PRIOR_LABEL_BASELINE,
     fold_scores.average_fold_probabilities: fold_scores_sql.AVERAGE_FOLD_PROBABILITIES,
+    fold_scores.fold_score_audit: fold_scores_sql.FOLD_SCORE_AUDIT,
     fold_scores.level2_table: fold_scores_sql.LEVEL2_TABLE,
     fold_scores.confusion_matrix: fold_scores_sql.CONFUSION_MATRIX,
     fold_scores.cohen_kappa: fold_scores_sql.COHEN_KAPPA,
     fold_scores.multiclass_log_loss: fold_scores_sql.MULTICLASS_LOG_LOSS,
     fold_scores.best_candidate_by_scorer: fold_scores_sql.BEST_CANDIDATE_BY_SCORER,
+    fold_scores.probability_calibration: fold_scores_sql.PROBABILITY_CALIBRATION,
     fold_scores.kappa_by_segment: fold_scores_sql.KAPPA_BY_SEGMENT,
     run_logs.early_stopping_round: run_logs_sql.EARLY_STOPPING_ROUND,
     run_logs.mean_learning_curve: run_logs_sql.MEAN_LEARNING_CURVE,

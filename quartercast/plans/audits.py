@@ -9,7 +9,7 @@ from quartercast.functions import banking
 from quartercast.functions.dates import is_blank, is_unreadable_date, midnight, parse_date_text
 from quartercast.functions.encodings import lookup
 from quartercast.operators.records import stack, standing_rows
-from quartercast.quarters import ALL_QUARTERS, QuarterWindow
+from quartercast.quarters import ALL_QUARTERS, TRAINING, QuarterWindow
 from quartercast.sources.extracts import Extracts, ParquetExtracts, window_files
 from quartercast.sources.feeds import (
     BEHAVIOUR,

@@ -21,7 +21,7 @@ from quartercast.plans.workspace import Workspace
 from quartercast.quarters import MONTHS_PER_HALF_YEAR, SCORING, QuarterWindow, quarters_between
 from quartercast.session import build_session
 from quartercast.sources import feeds
-from quartercast.sources.csv_files import CSV_OPTIONS
+from quartercast.sources.csv_files import CSV_OPTIONS, CsvDialect
 from quartercast.sources.extracts import CsvExtracts, Extracts, ParquetExtracts
 from quartercast.sources.tables import StoredTable
 from quartercast.streaming import model_watch, monthly_feeds
@@ -44,7 +44,8 @@ FEED_JOBS = {
 def _extracts(spark: SparkSession, args: Arguments) -> Extracts:
     if args.parquet:
         return ParquetExtracts(spark, args.parquet)
-    return CsvExtracts(spark, args.csv, dict(args.subfolder), not args.single_line, args.key_type)
+    dialect = CsvDialect(line_breaks=not args.single_line, loose_numbers=args.loose_numbers)
+    return CsvExtracts(spark, args.csv, dict(args.subfolder), dialect, args.key_type)
 
 
 def _features(spark: SparkSession, args: Arguments) -> dict:
@@ -134,6 +135,7 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
         "--subfolder", nargs=2, action="append", default=[], metavar=("FEED", "NAME"), help="where a feed's files lie"
     )
     parser.add_argument("--single-line", action="store_true", help="no CSV value has a line break; split large files")
+    parser.add_argument("--loose-numbers", action="store_true", help="accept 3.0 for 3, and nan, NA or NULL for none")
     parser.add_argument("--key-type", choices=("bigint", "string"), default="bigint", help="type of cust_no in CSV")
 
 

@@ -16,8 +16,8 @@ from quartercast.operators.order_statistics import quantile_cuts
 from quartercast.operators.profiling import POSITION, VALUE, melt
 
 VALIDATION_FOLD = np.iinfo(np.int32).min
-BLOCK_SCHEMA = "codes binary, targets binary, folds binary, hashes binary"
 
+_BLOCK_TYPES = {"codes": np.uint8, "targets": np.int32, "folds": np.int32, "hashes": np.uint64}
 _LARGEST = np.finfo(float).max
 
 
@@ -36,9 +36,6 @@ class Block(NamedTuple):
         return cls(codes.reshape(-1, len(others[0])), *others)
 
 
-_BLOCK_TYPES = {"codes": np.uint8, "targets": np.int32, "folds": np.int32, "hashes": np.uint64}
-
-
 def bin_edges(examples: DataFrame, width: int) -> np.ndarray:
     """Each bin's upper edge, a row per feature, at the exact quantiles of the training rows."""
     edges = np.full((width, BINS), _LARGEST)
@@ -61,4 +58,4 @@ def _pack(batches: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[pa.R
 def pack_blocks(examples: DataFrame, edges: np.ndarray) -> DataFrame:
     """Bin the examples and pack them into blocks, which later passes hand to NumPy without touching a row."""
     columns = examples.select(FEATURE_ARRAY, TARGET, F.coalesce(FOLD, F.lit(VALIDATION_FOLD)), ROW_HASH)
-    return columns.mapInArrow(partial(_pack, edges=edges), BLOCK_SCHEMA)
+    return columns.mapInArrow(partial(_pack, edges=edges), ", ".join(f"{name} binary" for name in _BLOCK_TYPES))

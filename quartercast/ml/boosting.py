@@ -2,7 +2,7 @@
 
 MLlib's boosting knows only two classes, rejects missing values and cannot stop on a metric with patience. It
 also runs a job for every model, class and tree level: 165 per round for the ensemble's ten models. Here one
-tree serves all classes, and a round of all models is one job, see :mod:`quartercast.ml.gradients`. Every pass
+tree serves all classes, and a round of all models is one job, see :mod:`quartercast.ml.passes`. Every pass
 over the rows deepens several trees by a level each and so finishes the oldest. Leaf scores always come from
 up-to-date gradients; only the choice of the upper splits is a few small steps old.
 """
@@ -24,8 +24,9 @@ from quartercast.errors import MissingInputError
 from quartercast.functions.matrices import confusion_kappa, softmax
 from quartercast.ml.binning import bin_edges
 from quartercast.ml.columns import DEFAULT_CLASSES, FEATURE_ARRAY, FOLD, with_fold, with_prediction
-from quartercast.ml.gradients import DEFAULT_LAYOUT, BoostingRows, Layout, Outcome, Step
+from quartercast.ml.gradients import Step
 from quartercast.ml.params import SavedAsParams, param
+from quartercast.ml.passes import DEFAULT_LAYOUT, BoostingRows, Layout, Outcome
 from quartercast.ml.predictors import Predictor, mean_prediction
 from quartercast.ml.trees import SEEDLING, GrowthRules, Tree, add_scores
 from quartercast.operators.splits import TRAIN, VALIDATION
@@ -145,6 +146,7 @@ class _Fit:
         self.is_running = True
 
     def next_step(self) -> Step:
+        """Start another tree, unless the round limit is reached, and draw this pass's features and rows."""
         if len(self._finished) + len(self._growing) < self._setting("maxIter"):
             self._growing.append(SEEDLING)
         width = len(self._edges)
@@ -160,6 +162,7 @@ class _Fit:
         )
 
     def take(self, outcome: Outcome) -> None:
+        """Extend the curve, decide whether to go on, and finish the oldest tree if it is deep enough."""
         if self._finished:
             last_round = len(self._finished) - 1
             for split, confusion, loss in zip((TRAIN, VALIDATION), outcome.confusion, outcome.loss, strict=True):
@@ -172,6 +175,7 @@ class _Fit:
             self._finished.append(self._growing.pop(0))
 
     def hand_over_recent(self) -> list[Tree]:
+        """The trees that the stored margins lack, which count as stored from now on."""
         recent, self._stored = self._finished[self._stored :], len(self._finished)
         return recent
 

@@ -1,66 +1,26 @@
-"""The Spark job behind a round of boosting, for many fits at once.
-
-Map tasks sum the gradients of their rows per fit, tree leaf, feature and bin. The sums have a fixed size, about
-two megabytes per fit, and are added up in shuffles of bounded fan-in. The task that holds a fit's total picks
-the splits, and only the deepened trees come back.
+"""What a task sums up for one boosting fit in one pass.
 
 Gradients are rounded to a fixed grid, which makes their sums exact. A model therefore does not depend on how
 the rows are partitioned or ordered, or on which tasks had to be run again.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from quartercast.functions.matrices import softmax
+
 from quartercast.functions.metrics import SMALLEST_PROBABILITY
-from quartercast.ml.binning import VALIDATION_FOLD, Block, pack_blocks
-from quartercast.ml.columns import ROW_HASH
-from quartercast.ml.trees import BINS, GrowthRules, Tree, add_scores, deepen
-from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row, total_of
-from quartercast.sources.scratch import materialize, scratch_folder
+from quartercast.ml.binning import VALIDATION_FOLD, Block
+from quartercast.ml.trees import BINS, GrowthRules, Tree, deepen
 
 GRADIENT_GRID = 2.0**16
 
-_OUTCOME_SCHEMA = (
-    "fit bigint, confusion array<array<array<double>>>, loss array<double>, "
-    "trees array<struct<features: array<bigint>, thresholds: array<bigint>, scores: array<array<double>>>>"
-)
-
-
-class Layout(NamedTuple):
-    """How the work is cut up. None of it changes the fitted models."""
-
-    fewest_rows_per_shard: int = 20_000
-    most_rows_per_shard: int = 1_000_000
-    fan_in: int = FAN_IN
-    passes_per_checkpoint: int = 40
-
-    def divide(self, rows: int, fits: int, cores: int) -> tuple[int, int]:
-        """Into how many shards to cut the rows, and into how many teams the fits, to keep the cores busy."""
-        worthwhile = max(1, rows // self.fewest_rows_per_shard)
-        filling = max(count for count in range(1, min(worthwhile, cores) + 1) if cores % count == 0)
-        shards = max(filling, math.ceil(rows / self.most_rows_per_shard))
-        team_size = math.ceil(fits / max(1, cores // shards))
-        return shards, math.ceil(fits / team_size)
-
-
-DEFAULT_LAYOUT = Layout()
-
 
 class Step(NamedTuple):
     """What one fit wants from a pass: each of ``growing`` deepened, on one of its ``candidates`` features.
 
-    ``recent`` are its finished trees that the stored margins do not include yet.
+    ``recent`` are the fit's finished trees that the stored margins do not include yet.
     """
 
     held_out: int | None
@@ -72,142 +32,51 @@ class Step(NamedTuple):
     rules: GrowthRules
 
 
-class Outcome(NamedTuple):
-    """The deepened trees, and how the finished ones do on the training rows and then on the validation rows."""
-
-    confusion: np.ndarray
-    loss: Sequence[float]
-    grown: list[Tree]
-
-
-def _zero_sums(step: Step, classes: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A flat vector, and as views of it the confusion matrices, the losses and a histogram per growing tree."""
-    pairs = zip(step.growing, step.candidates, strict=True)
-    shapes = [(2, classes, classes), (2,), *((classes, len(ids), 2**tree.depth, BINS) for tree, ids in pairs)]
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-    flat = np.zeros(ends[-1])
-    return flat, list(map(np.reshape, np.split(flat, ends[:-1]), shapes))
-
-
-def _margins(row: dict, block: Block, fit: int, recent: Sequence[Tree], classes: int) -> np.ndarray:
-    stored = dict(row["margins"]).get(fit)
-    start = np.frombuffer(stored).reshape(classes, -1) if stored else np.zeros((classes, len(block.targets)))
-    return add_scores(start, recent, block.codes)
-
-
-def _add_block(sums: Sequence[np.ndarray], block: Block, probabilities: np.ndarray, step: Step) -> None:
-    confusion, loss, *histograms = sums
-    is_true = np.arange(len(probabilities))[:, None] == block.targets
-    is_validation, takes_part = block.folds == VALIDATION_FOLD, block.folds != step.held_out
-    cell = np.ravel_multi_index((is_validation, block.targets, probabilities.argmax(axis=0)), confusion.shape)
-    confusion += np.bincount(cell, takes_part, confusion.size).reshape(confusion.shape)
-    surprise = -np.log(np.maximum((probabilities * is_true).sum(axis=0), SMALLEST_PROBABILITY))
-    loss += np.bincount(is_validation, surprise * takes_part, 2)
-
-    draw = block.hashes * np.uint64(step.row_salt | 1) / 2.0**64
-    sampled = np.flatnonzero(takes_part & ~is_validation & (draw <= step.row_fraction))
-    curvature = (probabilities * (1 - probabilities)).sum(axis=0) / (len(probabilities) - 1)
-    gradients = np.vstack([curvature, (is_true - probabilities)[:-1]]).take(sampled, axis=1)
-    gradients, codes = np.rint(gradients * GRADIENT_GRID) / GRADIENT_GRID, block.codes.take(sampled, axis=1)
-    for tree, candidates, histogram in zip(step.growing, step.candidates, histograms, strict=True):
-        first_cell, totals = tree.leaf_of(codes) * BINS, histogram.reshape(len(gradients), len(candidates), -1)
-        for position, feature in enumerate(candidates):
-            cell = first_cell + codes[feature]
-            for statistic, weights in enumerate(gradients):
-                totals[statistic, position] += np.bincount(cell, weights, totals.shape[-1])
-
-
-def _sum_shard(batches: Iterator[pa.RecordBatch], orders: Broadcast, classes: int) -> Iterator[pa.RecordBatch]:
-    steps, sums = cloudpickle.loads(orders.value), {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        block = Block.from_row(row)
-        for fit in steps.keys() & dict(row["margins"]):
-            if (fit, row["shard"]) not in sums:
-                sums[fit, row["shard"]] = _zero_sums(steps[fit], classes)
-            probabilities = softmax(_margins(row, block, fit, steps[fit].recent, classes))
-            _add_block(sums[fit, row["shard"]][1], block, probabilities, steps[fit])
-    for (fit, shard), (flat, _) in sums.items():
-        yield sums_row(fit, shard, flat)
-
-
-def _choose_splits(parts: pa.Table, orders: Broadcast, classes: int, schema: pa.Schema) -> pa.Table:
-    steps = cloudpickle.loads(orders.value)
-    fit = parts["fit"][0].as_py()
-    flat, (confusion, loss, *histograms) = _zero_sums(steps[fit], classes)
-    flat += total_of(parts)
-    grown = map(partial(deepen, rules=steps[fit].rules), steps[fit].growing, steps[fit].candidates, histograms)
-    return pa.table([[fit], [confusion.tolist()], [loss.tolist()], [list(map(Tree.as_lists, grown))]], schema=schema)
-
-
-def _advance(
-    batches: Iterator[pa.RecordBatch], recent: Mapping[int, Sequence[Tree]], classes: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            block, running = Block.from_row(row), recent.keys() & dict(row["margins"])
-            margins = [(fit, _margins(row, block, fit, recent[fit], classes).tobytes()) for fit in running]
-            yield pa.RecordBatch.from_pylist([row | {"margins": margins}], batch.schema)
-
-
-class BoostingRows:
-    """Binned examples, cached in even shards, with the margins that each fit has given them so far.
-
-    Normally one task handles a shard for all fits. If there are fewer shards than cores, the fits are dealt
-    into teams that each get a copy of the shards.
+class StepSums:
+    """Named views of one flat ``vector``, so that the sums of different tasks can simply be added.
+
+    ``confusion`` and ``loss`` describe the finished trees, first on the training and then on the validation
+    rows. ``histograms`` has one entry per growing tree, laid out as :func:`quartercast.ml.trees.deepen` expects.
     """
 
-    def __init__(self, examples: DataFrame, row_count: int, edges: np.ndarray, fits: int, classes: int, layout: Layout):
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        self._shards, teams = layout.divide(row_count, fits, cores)
-        self._tasks, self._classes, self._fan_in = self._shards * teams, classes, layout.fan_in
-        self._outcome_schema = to_arrow_schema(StructType.fromDDL(_OUTCOME_SCHEMA))
-
-        team_fits = F.sequence(F.col("team"), F.lit(fits - 1), F.lit(teams))
-        no_margins = F.map_from_arrays(team_fits, F.array_repeat(F.lit(None).cast("binary"), F.size(team_fits)))
-        blocks = (
-            pack_blocks(examples.repartition(self._shards, ROW_HASH), edges)
-            .withColumn("shard", F.spark_partition_id())
-            .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
-            .withColumns({"task": F.col("shard") * teams + F.col("team"), "margins": no_margins})
-        )
-        self._blocks = (blocks.repartitionById(self._tasks, "task") if teams > 1 else blocks).persist()
-        self._checkpoint = None
-
-    def run_pass(self, steps: Mapping[int, Step]) -> dict[int, Outcome]:
-        """Take one step for each of the fits, in one pass over all rows."""
-        # A few dozen trees per fit, whatever the number of rows. Pickled by value, like the tasks' own code.
-        orders = self._blocks.sparkSession.sparkContext.broadcast(cloudpickle.dumps(steps))
-        sum_shard = partial(_sum_shard, orders=orders, classes=self._classes)
-        choose = partial(_choose_splits, orders=orders, classes=self._classes, schema=self._outcome_schema)
-        if self._shards == 1:
-            # A lone shard's sums are the totals already, so there is nothing to shuffle.
-            outcomes = self._blocks.mapInArrow(
-                lambda batches: (choose(sums).to_batches()[0] for sums in sum_shard(batches)), _OUTCOME_SCHEMA
-            )
-        else:
-            sums = narrow_down(self._blocks.mapInArrow(sum_shard, SUMS_SCHEMA), self._shards, self._fan_in)
-            outcomes = sums.groupBy("fit").applyInArrow(lambda parts: choose(parts), _OUTCOME_SCHEMA)
-        try:
-            return {
-                fit: Outcome(np.array(confusion), loss, list(map(Tree.from_lists, trees)))
-                for fit, confusion, loss, trees in outcomes.collect()
-            }
-        finally:
-            orders.destroy()
-
-    def store_margins(self, recent: Mapping[int, Sequence[Tree]]) -> None:
-        """Add the running fits' recent trees to their margins, and write those to shared storage.
-
-        That bounds both the trees that a pass has to apply and what is redone when an executor is lost.
-        """
-        advanced = self._blocks.mapInArrow(partial(_advance, recent=recent, classes=self._classes), self._blocks.schema)
-        folder = scratch_folder(advanced.sparkSession, "margins")
-        stored = materialize(advanced, folder)
-        self.close()
-        self._blocks, self._checkpoint = stored.repartitionById(self._tasks, "task").persist(), folder
-
-    def close(self) -> None:
-        """Release the cached rows and the stored margins."""
-        self._blocks.unpersist()
-        if self._checkpoint:
-            self._checkpoint.remove()
+    def __init__(self, step: Step, classes: int, vector: np.ndarray | None = None):
+        self._step = step
+        shapes = [(2, classes, classes), (2,)]
+        for tree, candidates in zip(step.growing, step.candidates, strict=True):
+            shapes.append((classes, len(candidates), 2**tree.depth, BINS))
+        ends = np.cumsum([math.prod(shape) for shape in shapes])
+        self.vector = np.zeros(ends[-1]) if vector is None else vector
+        self.confusion, self.loss, *self.histograms = map(np.reshape, np.split(self.vector, ends[:-1]), shapes)
+
+    def add(self, block: Block, probabilities: np.ndarray) -> None:
+        """Count in a block of rows, given their current probabilities with one row per class."""
+        is_true = np.arange(len(probabilities))[:, None] == block.targets
+        is_validation, takes_part = block.folds == VALIDATION_FOLD, block.folds != self._step.held_out
+
+        cell = np.ravel_multi_index((is_validation, block.targets, probabilities.argmax(axis=0)), self.confusion.shape)
+        self.confusion += np.bincount(cell, takes_part, self.confusion.size).reshape(self.confusion.shape)
+        row_loss = -np.log(np.maximum((probabilities * is_true).sum(axis=0), SMALLEST_PROBABILITY))
+        self.loss += np.bincount(is_validation, row_loss * takes_part, 2)
+
+        # Multiplying by an odd salt, with overflow, gives every pass its own draw from the same row hashes.
+        draw = block.hashes * np.uint64(self._step.row_salt | 1) / 2.0**64
+        sampled = np.flatnonzero(takes_part & ~is_validation & (draw <= self._step.row_fraction))
+        curvature = (probabilities * (1 - probabilities)).sum(axis=0) / (len(probabilities) - 1)
+        gradients = np.vstack([curvature, (is_true - probabilities)[:-1]]).take(sampled, axis=1)
+        self._add_gradients(block.codes.take(sampled, axis=1), np.rint(gradients * GRADIENT_GRID) / GRADIENT_GRID)
+
+    def _add_gradients(self, codes: np.ndarray, gradients: np.ndarray) -> None:
+        for tree, candidates, histogram in self._by_tree():
+            first_cell = tree.leaf_of(codes) * BINS
+            totals = histogram.reshape(len(gradients), len(candidates), -1)
+            for position, feature in enumerate(candidates):
+                cell = first_cell + codes[feature]
+                for statistic, weights in enumerate(gradients):
+                    totals[statistic, position] += np.bincount(cell, weights, totals.shape[-1])
+
+    def grown_trees(self) -> list[Tree]:
+        """The growing trees, one level deeper. For the sums of all rows only."""
+        return [deepen(*entry, self._step.rules) for entry in self._by_tree()]
+
+    def _by_tree(self) -> zip:
+        return zip(self._step.growing, self._step.candidates, self.histograms, strict=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quartercast.concurrency import run_concurrently
 from quartercast.operators.records import nan_to_null, require_columns
 from quartercast.quarters import QuarterWindow
-from quartercast.sources.csv_files import read_period_files, write_period_files
+from quartercast.sources.csv_files import STANDARD_CSV, CsvDialect, read_period_files, write_period_files
 from quartercast.sources.feeds import CUSTOMER_FEEDS, FILE_MONTH, KEY, MONTHLY_FEEDS, QUARTER_LABELS, Feed
 from quartercast.sources.files import FileSystem
 
@@ -69,9 +69,8 @@ class ParquetExtracts(Extracts):
 class CsvExtracts(Extracts):
     """A folder of headed CSV files, one per feed and month or quarter.
 
-    ``subfolders`` names, by feed name, the folders of feeds that do not lie at the top. For ``line_breaks``
-    see :func:`quartercast.sources.csv_files.read_period_files`. ``key_type`` is ``string`` where customer
-    numbers are text.
+    ``subfolders`` names, by feed name, the folders of feeds that do not lie at the top. ``key_type`` is
+    ``string`` where customer numbers are text.
     """
 
     def __init__(
@@ -79,12 +78,12 @@ class CsvExtracts(Extracts):
         spark: SparkSession,
         folder: str,
         subfolders: Mapping[str, str] | None = None,
-        line_breaks: bool = True,
+        dialect: CsvDialect = STANDARD_CSV,
         key_type: str = "bigint",
     ):
         super().__init__(spark, folder)
         self._subfolders = dict(subfolders or {})
-        self._line_breaks, self._key_type = line_breaks, key_type
+        self._dialect, self._key_type = dialect, key_type
 
     def raw(self, feed: Feed, numbers: Sequence[int] | None = None) -> DataFrame:
         subfolder = self._subfolders.get(feed.name)
@@ -94,7 +93,7 @@ class CsvExtracts(Extracts):
             possible = range(1, 13) if feed.period == FILE_MONTH else range(1, 5)
             numbers = [number for number in possible if feed.file_name(number) in present] or possible
         typed = replace(feed, columns={**feed.columns, KEY: self._key_type})
-        return read_period_files(self.spark, folder, typed, numbers, self._line_breaks)
+        return read_period_files(self.spark, folder, typed, numbers, self._dialect)
 
 
 def export_csv(extracts: Extracts, folder: str, windows: Sequence[QuarterWindow]) -> CsvExtracts:

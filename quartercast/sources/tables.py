@@ -28,13 +28,11 @@ class StoredTable:
 
     def notes(self) -> dict[str, Any]:
         """What the last complete write noted; empty if there was none."""
-        version = self._versions.latest()
-        return version.notes if version else {}
+        return self._versions.notes()
 
-    def version(self) -> str | None:
-        """The folder of the last complete write, by which later jobs can tell whether the table has changed."""
-        version = self._versions.latest()
-        return version.path if version else None
+    def stamp(self) -> str | None:
+        """Identifies the last complete write, so that later jobs can tell whether the table has changed."""
+        return self.notes().get("stamp")
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""

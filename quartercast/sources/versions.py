@@ -7,6 +7,7 @@ Nothing is ever deleted. One job at a time may write to a folder.
 
 import json
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +48,17 @@ class VersionedFolder:
                 return Version(folder, json.loads(self.files.first_line(f"{folder}/{NOTES_FILE}")))
         return None
 
+    def notes(self) -> dict[str, Any]:
+        """The notes of the newest complete version; empty if there is none."""
+        version = self.latest()
+        return version.notes if version else {}
+
     def next_folder(self) -> str:
         """Where to write the next version: after all others, complete or not."""
         return f"{self.path}/{VERSION}={max(self._numbers(), default=0) + 1}"
 
-    def complete(self, folder: str, notes: dict[str, Any]) -> None:
-        """Make a written version visible."""
-        self.files.write_line(f"{folder}/{NOTES_FILE}", json.dumps(notes))
+    def complete(self, folder: str, notes: dict[str, Any]) -> Version:
+        """Make a written version visible. It gets a ``stamp`` that identifies it even if the folder moves."""
+        version = Version(folder, notes | {"stamp": uuid4().hex})
+        self.files.write_line(f"{folder}/{NOTES_FILE}", json.dumps(version.notes))
+        return version

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quartercast.errors import MissingInputError
 from quartercast.ml.boosting import BoostedTreesClassifier, BoostedTreesModel
-from quartercast.ml.gradients import BoostingRows, Layout
+from quartercast.ml.passes import BoostingRows, Layout
 from tests.helpers import kappa_of
 from tests.planted import Planted, column_matrix, planted
 
@@ -121,4 +121,4 @@ def test_one_class_and_no_rows(spark):
 def test_work_is_divided_to_fill_the_cluster_without_oversized_tasks():
     assert Layout().divide(rows=1_000, fits=10, cores=8) == (1, 5)
     assert Layout().divide(rows=150_000, fits=10, cores=8) == (4, 2)
-    assert Layout().divide(rows=10**10, fits=10, cores=4000) == (10_000, 1)
+    assert Layout().divide(rows=10**10, fits=10, cores=4000) == (40_000, 1)

@@ -64,11 +64,12 @@ def test_the_build_reports_faults_in_its_input(spark, run, awkward_tables):
     assert report.count() == 23
 
 
-def test_a_finished_run_needs_no_raw_files_and_writes_nothing(run, tmp_path, capsys):
-    files = set(run.folder.rglob("*"))
-    assert main(["quarter-end", "--csv", str(tmp_path), "--workspace", f"{run.folder}/work"]) == 0
+def test_a_finished_run_needs_no_raw_files_and_writes_nothing_even_in_a_copy(run, tmp_path, capsys):
+    shutil.copytree(run.folder / "work", tmp_path / "work")
+    files = set(tmp_path.rglob("*"))
+    assert main(["quarter-end", "--csv", f"{tmp_path}/absent", "--workspace", f"{tmp_path}/work"]) == 0
     assert json.loads(capsys.readouterr().out) == dict.fromkeys(STAGES, "reused")
-    assert set(run.folder.rglob("*")) == files
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_table_of_another_window_is_not_reused(spark, run, tmp_path):
@@ -119,7 +120,7 @@ def test_missing_inputs_are_clear_errors_and_nothing_is_written(spark, run, tmp_
 
 def test_a_save_without_its_last_file_counts_as_no_ensemble(spark, run, tmp_path):
     shutil.copytree(run.workspace.ensemble, tmp_path / "copy", ignore=shutil.ignore_patterns("_complete.json"))
-    assert EnsembleStore(spark, tmp_path / "copy").version() is None
+    assert EnsembleStore(spark, tmp_path / "copy").stamp() is None
 
 
 def test_scoring_checks_for_the_features_of_the_ensemble(spark, run, tmp_path):

@@ -13,7 +13,7 @@ from quartercast.operators.records import small_frame
 from quartercast.plans.families import deposit_family
 from quartercast.plans.loading import load_activity_panel, load_profile_snapshots
 from quartercast.sources import feeds
-from quartercast.sources.csv_files import write_period_files
+from quartercast.sources.csv_files import CsvDialect, write_period_files
 from quartercast.sources.extracts import CsvExtracts
 from quartercast.sources.scratch import scratch_folder, shared_folder
 from quartercast.sources.tables import StoredTable
@@ -23,7 +23,7 @@ from tests.helpers import assert_same_rows, by_key, feed_lines
 
 def test_files_are_matched_by_column_name_and_missing_ones_skipped(spark, tmp_path, caplog):
     (tmp_path / "act11.csv").write_text("b3,b1,cust_no,row_id\nNaN,2,1,10\n")
-    (tmp_path / "act3.csv").write_bytes("﻿row_id,CUST_NO,B1,extra,B6\r\n11,,4,x,2020/3/5\r\n".encode())
+    (tmp_path / "act3.csv").write_bytes("\ufeffrow_id,CUST_NO,B1,extra,B6\r\n11,,4,x,2020/3/5\r\n".encode())
     panel = load_activity_panel(spark, tmp_path, [11, 12, 3], prefix="act")
     assert_same_rows(
         panel.select("row_id", "cust_no", "month", "b1", "b3", "b6").collect(),
@@ -51,6 +51,16 @@ def test_plain_files_may_have_text_keys_and_no_row_ids(spark, tmp_path):
     assert deposit_family(extracts.keyed(feeds.DEPOSITS), (12, 11)).first()[:5] == ("0xab", 7.0, 2.0, 5.0, None)
 
 
+def test_loose_numbers_accept_other_tools_spellings_but_not_garbage(spark, tmp_path):
+    (tmp_path / "behavior_m7.csv").write_text("cust_no,b1,b3\n1,3.0,nan\n2,NA,1e3\n3,,NULL\n")
+    (tmp_path / "behavior_m8.csv").write_text("cust_no,b1\n1,3.5\n")
+    extracts = CsvExtracts(spark, tmp_path, dialect=CsvDialect(loose_numbers=True))
+    july = extracts.raw(feeds.BEHAVIOUR, [7]).select("cust_no", "b1", "b3")
+    assert july.collect() == [(1, 3, None), (2, None, 1000.0), (3, None, None)]
+    with pytest.raises(Exception, match="b1 is not of type bigint: 3.5"):
+        extracts.raw(feeds.BEHAVIOUR, [8]).collect()
+
+
 def test_free_text_survives_a_round_trip(spark, tmp_path):
     # Made up for the test, to be as hard on CSV as possible.
     texts = [*FREE_TEXTS, '"', '""', '\\"', "\r", "\n", "\\N", "\x00", '长,"\n' * 30_000]

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.functions.rowwise import quoted
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Sketches are merged in this many groups first, so that no task receives one from every input partition.
+# Sketches are merged in this many groups, so that no task receives one from every input partition.
 MERGE_GROUPS = 256
 
 
@@ -36,18 +36,18 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
     An estimate is off by less than a fifth of that share. Every item that reaches the share is reported, and
     none that stays below half of it.
     """
-    # The sketch's error is at most 3.5 / tracked of all rows.
-    tracked, reported = round(20 / share), round(2 / share)
-    partial = (
+    # A group's list can miss 1 / listed of its rows for an item, and its sketch can be off by 3.5 / tracked.
+    listed, tracked = round(10 / share), round(40 / share)
+    groups = (
         rows.where(F.col(item).isNotNull())
         .withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("_group")
-        .agg(F.expr(f"approx_top_k_accumulate({quoted(item)}, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(f"approx_top_k({quoted(item)}, {listed}, {tracked}) AS top"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows")
-    )
-    listed = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_rows")
-    return listed.where(F.col("count") >= 0.75 * share * F.col("total_rows")).select(
-        F.col("item").alias(item), F.col("count").alias("estimated_rows"), "total_rows"
+    return (
+        groups.withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
+        .select(F.inline("top"), "total_rows")
+        .groupBy(F.col("item").alias(item))
+        .agg(F.sum("count").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )

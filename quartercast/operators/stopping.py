@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PATIENCE = 100
-BLOCK_STEPS = 50_000
+BLOCK_STEPS = 2048
 
 
 def stopping_points(

@@ -15,6 +15,7 @@ from quartercast.operators.evaluation import rank_candidates, score_groups
 from quartercast.operators.order_statistics import SORT_LIMIT, quantile_cuts
 from quartercast.operators.profiling import approximate_percentiles, describe_columns, population_stability
 from quartercast.operators.records import nan_to_null, small_frame
+from quartercast.operators.sketches import frequent_items, trailing_distinct_counts
 from quartercast.operators.splits import SplitRule, with_balanced_weights, with_stratified_split
 from quartercast.operators.stopping import stopping_points
 from tests.helpers import assert_same_rows
@@ -112,6 +113,20 @@ def test_profiles_of_empty_and_all_null_columns(spark):
     assert_same_rows(population_stability(rows.limit(0), rows, ["x"]).collect(), [("x", 1, None)])
 
 
+def test_frequent_items_among_more_than_a_sketch_can_track(spark):
+    item = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") < 1800, -2).otherwise(F.col("id"))
+    rows = spark.range(0, 240_000, 1, 6).where("id < 120000").select(item.alias("key"))
+    found = sorted(frequent_items(rows, "key", 0.01).collect())
+    assert found == [(-2, pytest.approx(1200, abs=240), 120_000), (-1, pytest.approx(40_000, abs=240), 120_000)]
+    assert frequent_items(rows.where("key < -5"), "key", 0.01).isEmpty()
+
+
+def test_trailing_counts_respect_gaps_and_periods_without_items(spark):
+    rows = small_frame(spark, [(1, 10), (1, 10), (1, 11), (2, None), (3, 10), (9, None)], "period int, item bigint")
+    counts = trailing_distinct_counts(rows, "item", "period", {"one": 1, "three": 3})
+    assert sorted(counts.collect()) == [(1, 2, 2), (2, 0, 2), (3, 1, 2), (9, 0, 0)]
+
+
 def test_any_aggregate_can_be_a_scorer_and_the_first_candidate_wins_ties(spark):
     rows = [("b", 0, 1, 0), ("a", 0, 0, 1), ("c", 0, -1, 1)]
     frame = small_frame(spark, rows, "model string, fold int, label int, pred int")

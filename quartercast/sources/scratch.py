@@ -41,8 +41,7 @@ def materialize(frame: DataFrame, folder: TemporaryFolder | None = None) -> Data
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Checkpoint a frame to shared storage. For rows that are read whole, such as feature arrays, that is
-    several times quicker than Parquet."""
+    """Checkpoint a frame to shared storage. For feature arrays that is several times quicker than Parquet."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))

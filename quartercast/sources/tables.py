@@ -1,13 +1,16 @@
 """Parquet tables that jobs store, reuse and update."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartercast.concurrency import run_concurrently
 from quartercast.errors import MissingInputError
 from quartercast.operators.records import small_frame
 from quartercast.sources.versions import VERSION, VersionedFolder
@@ -72,20 +75,28 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, notes, keep=lambda written: [])
+        folder = self._write(rows)
+        self._complete(folder, rows.schema, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, notes, keep=lambda written: self.folders())
+        folder = self._write(rows)
+        self._complete(folder, rows.schema, self.folders(), notes)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable = (), **notes: Any) -> None:
-        """Replace the partitions that occur in ``rows``, and those named in ``emptied`` even if they do not."""
+    def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace the partitions that occur in ``rows``."""
+        folder = self._write(rows)
+        self._complete(folder, rows.schema, self._untouched_by(folder), notes)
 
-        def untouched(written: Sequence[str]) -> list[str]:
-            replaced = {*map(_partition_of, written), *(f"{self.partition_by}={value}" for value in emptied)}
-            return [folder for folder in self.folders() if _partition_of(folder) not in replaced]
-
-        self._write(rows, notes, keep=untouched)
+    def put_partitions(self, partitions: Mapping[int | date, DataFrame], **notes: Any) -> None:
+        """Replace the named partitions, even by nothing, with a separate job for each."""
+        folder = self._versions.next_folder()
+        writes = [
+            partial(rows.drop(self.partition_by).write.parquet, f"{folder}/{self.partition_by}={value}")
+            for value, rows in partitions.items()
+        ]
+        run_concurrently(self.spark, writes)
+        self._complete(folder, next(iter(partitions.values())).schema, self._untouched_by(folder), notes)
 
     def merge(
         self,
@@ -102,16 +113,23 @@ class StoredTable:
         stored = self.read().where(F.col(self.partition_by).isin(touched)) if self.exists() else rows.limit(0)
         self.replace_partitions(combine(stored, rows), **notes)
 
-    def _write(self, rows: DataFrame, notes: dict, keep: Callable[[Sequence[str]], list[str]]) -> None:
+    def _write(self, rows: DataFrame) -> str:
         folder = self._versions.next_folder()
         rows.write.parquet(folder, partitionBy=self.partition_by)
-        version = folder.rpartition("/")[2]
-        if self.partition_by:
-            partitions = self._versions.files.names(folder, f"{self.partition_by}=")
-            written = [f"{version}/{partition}" for partition in partitions]
-        else:
-            written = [version]
-        layout = {"schema": rows.schema.jsonValue(), "folders": keep(written) + written}
+        return folder
+
+    def _written_in(self, folder: str) -> list[str]:
+        version = folder.removeprefix(f"{self.path}/")
+        if self.partition_by is None:
+            return [version]
+        return [f"{version}/{name}" for name in self._versions.files.names(folder, f"{self.partition_by}=")]
+
+    def _untouched_by(self, folder: str) -> list[str]:
+        replaced = set(map(_partition_of, self._written_in(folder)))
+        return [kept for kept in self.folders() if _partition_of(kept) not in replaced]
+
+    def _complete(self, folder: str, schema: StructType, kept: Sequence[str], notes: dict) -> None:
+        layout = {"schema": schema.jsonValue(), "folders": [*kept, *self._written_in(folder)]}
         self._versions.complete(folder, notes | layout)
 
 

@@ -97,12 +97,13 @@ def test_partitions_are_replaced_one_by_one_and_nothing_is_deleted(spark, tmp_pa
     table = StoredTable(spark, tmp_path, partition_by="month")
     table.replace(months(spark, (7, "old"), (8, "old"), (9, "old")))
     files = set(tmp_path.rglob("*"))
-    table.replace_partitions(months(spark, (8, "new")), emptied=[9])
+    table.replace_partitions(months(spark, (8, "new")))
+    table.put_partitions({9: months(spark)})
     assert_same_rows(table.read().collect(), [(7, "old"), (8, "new")])
     assert table.superseded() == []
     table.replace(months(spark))
     assert table.read().dtypes == [("month", "int"), ("value", "string")] and table.read().isEmpty()
-    assert table.superseded() == [f"{tmp_path}/version=1", f"{tmp_path}/version=2"]
+    assert table.superseded() == [f"{tmp_path}/version={number}" for number in (1, 2, 3)]
     assert files <= set(tmp_path.rglob("*"))
 
 

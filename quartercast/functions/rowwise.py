@@ -6,21 +6,11 @@ into the JVM.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Welford's update: equal values give exactly 0, and large balances lose no precision.
-_SAMPLE_STD = """
-    aggregate(
-        array_compact(array({values})),
-        named_struct('n', 0D, 'mean', 0D, 'squares', 0D),
-        (seen, x) -> named_struct(
-            'n', seen.n + 1,
-            'mean', seen.mean + (x - seen.mean) / (seen.n + 1),
-            'squares', seen.squares + pow(x - seen.mean, 2) * seen.n / (seen.n + 1)),
-        seen -> IF(seen.n > 1, sqrt(seen.squares / (seen.n - 1)), NULL))"""
-
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier."""
@@ -31,6 +21,10 @@ def _sum_sql(values: Sequence[str]) -> str:
     return " + ".join(f"coalesce({value}, 0)" for value in values)
 
 
+def _count_sql(values: Sequence[str]) -> str:
+    return "(" + " + ".join(f"int({value} IS NOT NULL)" for value in values) + ")"
+
+
 def total(values: Sequence[str]) -> Column:
     """Sum of the values."""
     return F.expr(_sum_sql(values))
@@ -38,7 +32,7 @@ def total(values: Sequence[str]) -> Column:
 
 def mean(values: Sequence[str]) -> Column:
     """Mean of the values."""
-    return F.expr(f"try_divide({_sum_sql(values)}, size(array_compact(array({', '.join(values)}))))")
+    return F.expr(f"try_divide({_sum_sql(values)}, {_count_sql(values)})")
 
 
 def maximum(values: Sequence[str]) -> Column:
@@ -52,8 +46,14 @@ def minimum(values: Sequence[str]) -> Column:
 
 
 def sample_std(values: Sequence[str]) -> Column:
-    """Sample standard deviation; null below two values."""
-    return F.expr(_SAMPLE_STD.format(values=", ".join(values)))
+    """Sample standard deviation; null below two values.
+
+    The variance is taken from the gaps between the values, so equal values give exactly 0 and large balances
+    lose no precision.
+    """
+    gaps = [f"coalesce(pow({a} - {b}, 2), 0D)" for a, b in combinations(values, 2)]
+    count = _count_sql(values)
+    return F.expr(f"sqrt(try_divide({' + '.join(gaps) or '0D'}, {count} * ({count} - 1)))")
 
 
 STATISTICS: dict[str, Callable[[Sequence[str]], Column]] = {

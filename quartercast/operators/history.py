@@ -95,7 +95,11 @@ class History:
 
     def select(self, features: Mapping[str, Column], order: Sequence[str] | None = None) -> DataFrame:
         """The key and the given features, optionally in another order."""
-        return self.frame.withColumns(dict(features)).select(self.key, *(order or features))
+        # Fused into one generated method, this many expressions are more than the JVM will compile. A single
+        # higher-order function, here one that changes nothing, makes Spark generate many small methods instead.
+        name, first = next(iter(features.items()))
+        unfused = {**features, name: F.transform(F.array(first), lambda value: value)[0]}
+        return self.frame.withColumns(unfused).select(self.key, *(order or features))
 
 
 def recent_history(

@@ -53,14 +53,14 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     The rows are the cohort members who have milestones; a family that lacks one of them gives nulls. The label
     travels with the profile, so a customer without a profile has none.
 
-    Each feed is shuffled once, by customer, and the joins reuse that partitioning.
+    Each feed is shuffled once, by customer, and the joins reuse that partitioning. The widest families come last.
     """
     members = families.cohort_members(extracts, window)
     quarter = [window.file_quarter]
     monthly = {
-        BEHAVIOUR: partial(families.behaviour_family, as_of=window.as_of),
         DEPOSITS: families.deposit_family,
         ASSETS: families.asset_family,
+        BEHAVIOUR: partial(families.behaviour_family, as_of=window.as_of),
     }
 
     def profiles_and_labels() -> DataFrame:
@@ -71,7 +71,7 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
 
     def spine() -> DataFrame:
         milestones = families.milestone_family(extracts.keyed(MILESTONES, quarter), window.as_of)
-        return with_prior_label(join_aggregates(milestones, members, KEY), extracts, window)
+        return with_prior_label(join_aggregates(milestones.fillna(NEVER_REACHED), members, KEY), extracts, window)
 
     table, *blocks = run_concurrently(
         extracts.spark,
@@ -80,7 +80,7 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     )
     for block in blocks:
         table = join_aggregates(table, block, KEY, "left")
-    return table.fillna(NEVER_REACHED).select(KEY, *FEATURES, *([LABEL] if window.labelled else []))
+    return table.select(KEY, *FEATURES, *([LABEL] if window.labelled else []))
 
 
 def prepare_model_inputs(table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

@@ -44,6 +44,7 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
         .groupBy("_group")
         .agg(F.expr(f"approx_top_k({quoted(item)}, {listed}, {tracked}) AS top"), F.count("*").alias("rows"))
     )
+    # The window spans one row per group.
     return (
         groups.withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
         .select(F.inline("top"), "total_rows")

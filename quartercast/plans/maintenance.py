@@ -10,7 +10,7 @@ from quartercast.plans.panels import MONTH, PANEL_KEY, with_month
 from quartercast.quarters import QuarterWindow
 from quartercast.sources.extracts import keyed_lines
 from quartercast.sources.feeds import FILE_MONTH, KEY, ROW_ID, Feed
-from quartercast.sources.scratch import cached
+from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import StoredTable
 
 BUCKET = "bucket"
@@ -71,7 +71,7 @@ class StoredDepositFeatures:
 
     def build(self, lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
         """Store the features of all members from the given deposit lines."""
-        self.table.replace(self._features(lines, buckets, revision=0), buckets=buckets, revision=0)
+        self.table.replace(_by_bucket(self._features(lines, buckets, revision=0)), buckets=buckets, revision=0)
 
     def refresh(self, lines: DataFrame, new_lines: DataFrame) -> None:
         """Recompute, from all ``lines``, the customers who have ``new_lines`` in the window, and merge them in."""
@@ -84,8 +84,8 @@ class StoredDepositFeatures:
         affected = new_lines.where(in_window).select(KEY).distinct()
         # Settling corrections first keeps a customer with very many lines from skewing the join.
         panel = standing_rows(lines.where(in_window), [KEY, FILE_MONTH], [ROW_ID, *DEPOSIT_MEASURES])
-        with cached(self._features(panel.join(affected, KEY, "left_semi"), buckets, revision)) as fresh:
-            self.table.merge(fresh, _merge_changed, buckets=buckets, revision=revision)
+        fresh = materialize(self._features(panel.join(affected, KEY, "left_semi"), buckets, revision))
+        self.table.merge(fresh, _merge_changed, buckets=buckets, revision=revision)
 
     def read(self) -> DataFrame:
         """The features, with ``status``: whether the last write inserted, updated or left each row unchanged."""
@@ -95,6 +95,11 @@ class StoredDepositFeatures:
         return rows.select(KEY, *DEPOSIT_FEATURES, status.alias(STATUS))
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Keep every task from writing a file into every bucket. Spark still splits a bucket that is large."""
+    return rows.hint("rebalance", BUCKET)
+
+
 def _merge_changed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     def boxed(rows: DataFrame, name: str) -> DataFrame:
         whole, values = F.struct(*fresh.columns), F.struct(*DEPOSIT_FEATURES)
@@ -106,4 +111,5 @@ def _merge_changed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .when(new.isNull() | F.col("old_values").eqNullSafe(F.col("new_values")), old)
         .otherwise(new.withField(STATUS, F.lit("updated")))
     )
-    return boxed(stored, "old").join(boxed(fresh, "new"), KEY, "full").select(row.alias("row")).select("row.*")
+    merged = boxed(stored, "old").join(boxed(fresh, "new"), KEY, "full").select(row.alias("row"))
+    return _by_bucket(merged.select("row.*"))

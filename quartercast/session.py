@@ -8,6 +8,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a method above this size, so a wider stage is quicker without fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",

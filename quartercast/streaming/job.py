@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets a small cached batch shrink to a few partitions, and so be written as a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -32,12 +34,16 @@ def read_landing(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Queries copy the session's settings as they start. The session's own choices win, and it is left as it was."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STREAM_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and 200 of them would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name in unset:
@@ -65,7 +71,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start following the streams. Keywords are those of ``DataStreamWriter.trigger``."""
         queries = []
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             for name, sink in self.sinks(*streams).items():
                 sink = sink.trigger(**trigger) if trigger else sink
                 queries.append(sink.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start())

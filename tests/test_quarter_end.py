@@ -146,6 +146,18 @@ def test_predictions_can_be_exported_as_csv(run, tmp_path):
     assert_same_rows([(int(row["cust_no"]), int(row["pred"])) for row in rows], run.predictions)
 
 
+def test_features_are_reused_or_rebuilt_from_the_command_line(spark, run, awkward_tables, tmp_path, capsys):
+    table = str(shutil.copytree(run.workspace.scoring, tmp_path / "scoring"))
+    command = ["features", "--csv", f"{run.folder}/raw", "--unlabelled", "--out", table]
+    assert [main(command), main([*command, "--rebuild"]), main(["superseded", table])] == [0, 0, 0]
+    assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
+        {"table": table, "status": "reused"},
+        {"table": table, "status": "built"},
+        {"superseded": [f"{table}/version=1"]},
+    ]
+    assert_matches_sql(StoredTable(spark, table).read(), feature_table_sql.SCORING_TABLE, awkward_tables)
+
+
 def test_reports_run_from_the_command_line(spark, awkward_tables, tmp_path):
     assert main(["report", "stratified_kfold", "--parquet", awkward_tables, "--out", str(tmp_path)]) == 0
     assert_matches_sql(StoredTable(spark, tmp_path).read(), sampling_sql.STRATIFIED_KFOLD, awkward_tables)

@@ -29,7 +29,7 @@ def test_files_are_matched_by_column_name_and_missing_ones_skipped(spark, tmp_pa
         panel.select("row_id", "cust_no", "month", "b1", "b3", "b6").collect(),
         [(10, 1, 11, 2, None, None), (11, None, 15, 4, None, datetime(2020, 3, 5))],
     )
-    assert "act12.csv" in caplog.text
+    assert "act12.csv" in caplog.text and "has the columns b2, b4, b5, b7;" in caplog.text
 
 
 def test_other_read_errors_are_not_skipped(spark, tmp_path):

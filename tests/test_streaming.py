@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from quartercast.cli import main
 from quartercast.operators.records import small_frame
+from quartercast.plans import families_sql
 from quartercast.sources import feeds
 from quartercast.streaming import model_watch, monthly_feeds
 from quartercast.streaming.job import read_landing
 from quartercast.streaming.sinks import KeyedTable
 from tests.awkward_tables import arrow_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 
 class Landing:
@@ -72,6 +73,15 @@ def test_a_replaced_balance_leaves_no_trace_in_the_features(spark, landing, tmp_
     assert_same_rows(landing.feed_into(job, feeds.ASSETS).select(shown).collect(), [(1, 5.0, None), (2, 3.0, 2.0)])
 
 
+def test_streamed_balance_features_equal_the_batch_ones(spark, awkward_tables, tmp_path):
+    lines = spark.read.parquet(f"{awkward_tables}/asset_months.parquet")
+    lines.repartition(2).write.parquet(f"{tmp_path}/asset_months")
+    folders = ["--parquet", awkward_tables, "--landing", str(tmp_path), "--out", f"{tmp_path}/job"]
+    assert main(["follow-assets", "--as-of", "2020-01-01", "--files-per-batch", "1", *folders]) == 0
+    stored = KeyedTable(spark, f"{tmp_path}/job/result", ["cust_no"]).read()
+    assert_matches_sql(stored, families_sql.ASSET_FEATURES, awkward_tables)
+
+
 @pytest.mark.parametrize("after_storing", [False, True])
 def test_totals_take_back_corrected_lines_exactly_once(spark, landing, tmp_path, after_storing):
     job, columns = monthly_feeds.BehaviourTotals(spark, tmp_path / "job"), "row_id cust_no file_month b1 b3 b5"

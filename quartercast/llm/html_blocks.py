@@ -1,6 +1,7 @@
 """Cut a web page into leaf blocks, the runs of text between block-level tags, and describe each by features."""
 
 import re
+import sys
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -19,7 +20,8 @@ ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"},
 
 # What tags, and words in a class, id or role, say about a part of a page.
 ARTICLE_TAGS = frozenset({"article", "main"})
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+CONTAINER_TAGS = ARTICLE_TAGS | FURNITURE_TAGS | {"div", "form", "section", "td"}
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -27,19 +29,33 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo related replies reply share side sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+MODIFIER_WORDS = frozenset("category has layout no open tag with".split())
+AFTERWORD = re.compile(r"(?i)(?:\w+ ){0,2}(?:comments?|discussion|related|replies|reply|responses)(?: \S+)?\W*")
 NOTICE = re.compile(r"©|\b(?:advertisement|all rights reserved|cookies|log in|privacy|sign up|sponsored|subscribe)\b")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Container:
+    """An element that groups blocks, and which of the page's blocks lie inside it."""
+
+    def __init__(self, parent: "Container | None", first: int):
+        self.parent, self.blocks = parent, range(first, sys.maxsize)
+
+
 class Element(NamedTuple):
     """An open element. ``marks`` are the features that it and its ancestors give to the text inside."""
 
     tag: str
     marks: frozenset[str]
-    container: int
+    container: Container
     unseen: bool
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the markup says that this is no part of the article."""
+        return "furniture" in self.marks or "in:form" in self.marks
+
 
 class Block(NamedTuple):
     """A leaf block: its text, how many characters of that are links, and the innermost block element around it."""
@@ -49,8 +65,8 @@ class Block(NamedTuple):
     element: Element
 
 
-def _marks(tag: str, attributes: dict) -> set[str]:
-    """The features of one element. Names on the page as a whole, or like ``has-sidebar``, describe no part of it."""
+def _marks(tag: str, attributes: dict, inherited: frozenset[str]) -> frozenset[str]:
+    """Add the features of one element. Names on the whole page, or like ``has-sidebar``, describe no part of it."""
     marks = {f"in:{tag}" if "-" not in tag else "in:div"}
     if tag in FURNITURE_TAGS:
         marks.add("furniture")
@@ -59,11 +75,12 @@ def _marks(tag: str, attributes: dict) -> set[str]:
     if attributes and tag not in ("html", "body"):
         for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
             words = {word.lower() for word in NAME_WORD.findall(name)}
-            if words & FURNITURE_WORDS and not words & {"has", "no", "with"}:
+            if words & FURNITURE_WORDS and not words & MODIFIER_WORDS:
                 marks.add("furniture")
             elif words & ARTICLE_WORDS:
                 marks.add("named_article")
-    return marks
+    # Some sites wrap the whole page in a form.
+    return marks | (inherited - {"in:form"} if marks & {"article", "named_article"} else inherited)
 
 
 class _BlockReader(HTMLParser):
@@ -72,8 +89,8 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._depths = [Element("", frozenset(), 0, False)], Counter()
-        self._pieces, self._linked, self._in_link, self._opened = [], 0, False, 0
+        self._open, self._depths = [Element("", frozenset(), Container(None, 0), False)], Counter()
+        self._pieces, self._linked, self._in_link = [], 0, False
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -90,10 +107,9 @@ class _BlockReader(HTMLParser):
         while (inner := self._open[-1].tag) == "p" or tag in ENDED_BY.get(inner, ()):
             self._pop()
         if tag not in VOID:
-            parent, self._opened = self._open[-1], self._opened + 1
-            holds_blocks = tag in ("div", "section", "td") or tag in ARTICLE_TAGS or tag in FURNITURE_TAGS
-            container = self._opened if holds_blocks else parent.container
-            self._push(Element(tag, parent.marks | _marks(tag, attributes), container, unseen or parent.unseen))
+            parent = self._open[-1]
+            container = Container(parent.container, len(self.blocks)) if tag in CONTAINER_TAGS else parent.container
+            self._push(Element(tag, _marks(tag, attributes, parent.marks), container, unseen or parent.unseen))
 
     def handle_endtag(self, tag):
         if tag not in INLINE and tag not in UNSEEN and tag != "br":
@@ -131,7 +147,9 @@ class _BlockReader(HTMLParser):
         self._depths[element.tag] += 1
 
     def _pop(self) -> str:
-        tag = self._open.pop().tag
+        tag, _, container, _ = self._open.pop()
+        if container is not self._open[-1].container:
+            container.blocks = range(container.blocks.start, len(self.blocks))
         self._depths[tag] -= 1
         return tag
 
@@ -144,27 +162,53 @@ def leaf_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
+def _zones(blocks: list[Block]) -> list[str]:
+    """What the markup says of each block, going by the clearest sign of an article that the page has."""
+    content = set().union(*(element.marks for *_, element in blocks if not element.is_furniture))
+    sign = next((mark for mark in ("in:article", "article", "named_article") if mark in content), None)
+    zones, afterword = [], range(0)
+    for number, (text, _, element) in enumerate(blocks):
+        if number and element.tag in ("h2", "h3", "h4") and len(text) < 40 and AFTERWORD.fullmatch(text):
+            afterword = element.container.blocks
+        if element.is_furniture or number in afterword:
+            zones.append("furniture" if element.is_furniture else "afterword")
+        else:
+            zones.append("unmarked" if not sign else sign if sign in element.marks else "outside")
+    return zones
+
+
+def _holder(container: Container) -> Container:
+    """The nearest container of more than one block."""
+    while len(container.blocks) < 2:
+        container = container.parent
+    return container
+
+
 def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of each block's features: its ancestors, its text, and the prose of its container within the page."""
-    prose, links = Counter(), Counter()
-    for text, linked, element in blocks:
-        prose[element.container] += max(len(text) - linked, 0) * ("furniture" not in element.marks)
-        links[element.container] += linked
-    most = max(prose.values(), default=0) or 1
-    content = set().union(*(block.element.marks for block in blocks if "furniture" not in block.element.marks))
-    strongest = next((mark for mark in ("in:article", "article", "named_article") if mark in content), None)
+    """The names of each block's features: its ancestors, its text, and where it lies from the bulk of the prose."""
+    zones, holders = _zones(blocks), [_holder(block.element.container) for block in blocks]
+    prose, links, weight = Counter(), Counter(), Counter()
+    for (text, linked, element), zone, holder in zip(blocks, zones, holders, strict=True):
+        unlinked = max(len(text) - linked, 0) * (zone not in ("furniture", "afterword", "outside"))
+        prose[holder] += unlinked
+        links[holder] += linked
+        weight[holder] += unlinked + 200 * (unlinked > 0 and element.tag == "h1")
+        weight[holder.parent or holder] += 0.6 * unlinked * bool(holder.parent)
+    core = max(weight, key=weight.get, default=None)
     features = []
-    for text, linked, (tag, marks, container, _) in blocks:
-        zone = "furniture" if "furniture" in marks else "unmarked" if not strongest else str(strongest in marks)
+    for number, ((text, linked, element), zone, holder) in enumerate(zip(blocks, zones, holders, strict=True)):
+        place = "core" if holder is core else "within" if number in core.blocks else "beyond"
         own = [
             f"zone:{zone}",
-            f"tag:{tag}",
+            f"place:{place}",
+            f"place:{place}:{zone}",
+            f"place:{place}:tag:{element.tag}",
             f"words:{min(text.count(' ').bit_length(), 6)}",
-            f"links:{min(3 * linked // len(text), 2)}:{zone}",
+            f"links:{min(3 * linked // len(text), 2)}:{zone == 'in:article'}",
             f"sentence:{text[-1] in '.!?。'}",
-            f"container_prose:{4 * prose[container] // most}:{zone}",
-            f"container_links:{links[container] > prose[container]}",
-            f"notice:{len(text) < 300 and bool(NOTICE.search(text.lower()))}:{zone}",
+            f"prose_around:{min(int(4 * prose[holder] / (weight[core] or 1)), 3)}",
+            f"links_around:{links[holder] > prose[holder]}",
+            f"notice:{len(text) < 300 and bool(NOTICE.search(text.lower()))}:{zone == 'in:article'}",
         ]
-        features.append([*own, *marks])
+        features.append([*own, *element.marks])
     return features

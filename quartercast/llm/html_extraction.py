@@ -32,7 +32,7 @@ def marked_article(html: str | None) -> str:
     return "\n".join(
         text
         for text, linked, element in leaf_blocks(html)
-        if "article" in element.marks and "furniture" not in element.marks and 3 * linked < 2 * len(text)
+        if "article" in element.marks and not element.is_furniture and 3 * linked < 2 * len(text)
     )
 
 

@@ -110,12 +110,14 @@ def recent_history(
     measures: Sequence[str],
     depth: int,
     order: str | None = "row_id",
+    members: DataFrame | None = None,
 ) -> History:
     """Fold the last ``depth`` periods of a panel into one row per key.
 
     ``periods`` are consecutive values of the period column, newest first. Lines of other periods are ignored,
     and if there are fewer than ``depth``, the earlier ones count as absent. Of several lines for a key and
     period, the one with the greatest ``order`` stands. With no order they are added up, to 0 if all are null.
+    Given ``members``, only their keys are kept. They go through the same aggregate, so a stream needs no join.
     """
     kept = list(periods[:depth])
     matches = [f"{quoted(period)} = {number:d}" for number in kept] + ["false"] * (depth - len(kept))
@@ -126,12 +128,13 @@ def recent_history(
         totals = (f"coalesce(sum({name}) FILTER (WHERE {match}), 0) AS {name}" for name in map(quoted, measures))
         return f"IF(bool_or({match}), struct({', '.join(totals)}), NULL)"
 
-    folded = (
-        lines.where(F.col(period).isin(kept))
-        .withColumn("_line", F.struct(*map(quoted, measures)))
-        .groupBy(key)
-        .agg(*(F.expr(f"{fold(match)} AS {_slot(back)}") for back, match in enumerate(matches)))
-    )
+    rows = lines.where(F.col(period).isin(kept)).withColumn("_line", F.struct(*map(quoted, measures)))
+    slots = [F.expr(f"{fold(match)} AS {_slot(back)}") for back, match in enumerate(matches)]
+    if members is None:
+        folded = rows.groupBy(key).agg(*slots)
+    else:
+        rows = rows.unionByName(members.select(key, F.lit(True).alias("_member")), allowMissingColumns=True)
+        folded = rows.groupBy(key).agg(*slots, F.bool_or("_member").alias("_member")).where("_member")
     return History(folded.where(f"{_slot(0)} IS NOT NULL"), key)
 
 

@@ -68,14 +68,14 @@ MILESTONE_FEATURES = (*MILESTONE_AMOUNTS, *(f"{name}_diff" for name in banking.M
 PROFILE_FEATURES = ("i1", "i2", "i3", "i6", "i16", "i18", "i20")
 
 
-def asset_family(lines: DataFrame, months: Sequence[int]) -> DataFrame:
+def asset_family(lines: DataFrame, months: Sequence[int], members: DataFrame | None = None) -> DataFrame:
     """37 balance features of the customers present in the first of ``months``, which run newest first.
 
     Month-to-month steps count only where the step in liquid assets is known, so that all three balances are
-    described over the same months.
+    described over the same months. Given ``members``, all other customers are left out.
     """
     balances = lines.withColumns(banking.balance_measures())
-    history = recent_history(balances, KEY, FILE_MONTH, months, BALANCES, CHANGE_DEPTH)
+    history = recent_history(balances, KEY, FILE_MONTH, months, BALANCES, CHANGE_DEPTH, members=members)
     return history.select(
         history.latest(BALANCES)
         | {"debt_ratio": banking.debt_ratio(history.at("x7"), history.at("assets"))}
@@ -140,10 +140,10 @@ def milestone_family(lines: DataFrame, as_of: date, strict: bool = False) -> Dat
     return moments.withColumns(ages).select(KEY, *MILESTONE_FEATURES)
 
 
-def profile_family(lines: DataFrame) -> DataFrame:
-    """Coded gender, age band and tier, and four flags, from one quarter's lines. Other columns may be absent."""
+def profile_family(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Coded gender, age band and tier, four flags and the ``extra`` columns as they are, from one quarter's lines."""
     require_columns(lines.columns, PROFILE_FEATURES, PROFILES.name)
-    return standing_rows(lines.withColumns(banking.profile_codes()), [KEY], PROFILE_FEATURES)
+    return standing_rows(lines.withColumns(banking.profile_codes()), [KEY], [*PROFILE_FEATURES, *extra])
 
 
 def cohort_members(extracts: Extracts, window: QuarterWindow) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +48,11 @@ class FileSystem:
         listed = (status.getPath().getName() for status in system.listStatus(resolved))
         return sorted(name for name in listed if name.startswith(prefix))
 
+    def size(self, path: str) -> int:
+        """The bytes in an existing file or folder."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
+
     def first_data_file(self, folder: str) -> str | None:
         """Any file of the folder that Spark would read, found without listing all of them."""
         system, resolved = self._resolve(folder)
@@ -72,14 +78,27 @@ class FileSystem:
 
     def write_line(self, path: str, line: str) -> None:
         """Create a one-line file that appears whole or not at all."""
-        draft = f"{path}.draft"
-        system, resolved = self._resolve(draft)
-        stream = system.create(resolved, False)
+        self._write(f"{path}.draft", line, overwrite=False)
+        self.rename(f"{path}.draft", path)
+
+    def write_hint(self, path: str, line: str) -> None:
+        """Update a one-line file in place. It may be seen half written, so nothing may depend on it."""
+        self._write(path, line, overwrite=True)
+
+    def read_hint(self, path: str) -> str:
+        """What :meth:`write_hint` wrote; empty if the file is absent or being written."""
+        try:
+            return self.first_line(path) if self.exists(path) else ""
+        except Py4JJavaError:
+            return ""
+
+    def _write(self, path: str, line: str, overwrite: bool) -> None:
+        system, resolved = self._resolve(path)
+        stream = system.create(resolved, overwrite)
         try:
             stream.write(f"{line}\n".encode())
         finally:
             stream.close()
-        self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""

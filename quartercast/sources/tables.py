@@ -1,6 +1,6 @@
 """Parquet tables that jobs store, reuse and update."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -53,18 +53,20 @@ class StoredTable:
         in_use = {f"{self.path}/{folder.partition('/')[0]}" for folder in latest.notes["folders"]}
         return [folder for folder in self._versions.before(latest.path) if folder not in in_use]
 
-    def pieces(self) -> Counter:
-        """How many writes make up each partition, under its value as text; under None without partitions."""
-        values = (_partition_of(folder).partition("=")[2] if self.partition_by else None for folder in self.folders())
-        return Counter(values)
+    def pieces(self) -> list[dict[str, int]]:
+        """For each partition, the folders that make it up, oldest first, with their sizes in bytes."""
+        notes, by_partition = self.notes(), defaultdict(dict)
+        for folder in notes.get("folders", []):
+            by_partition[folder.partition("/")[2]][folder] = notes.get("sizes", {}).get(folder, 0)
+        return list(by_partition.values())
 
-    def read(self, with_version: bool = False) -> DataFrame:
-        """The current rows, optionally with the number of the write that stored each."""
+    def read(self, with_version: bool = False, only: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or ``only`` those of some folders, optionally with the number of each row's write."""
         notes = self.notes()
         if not notes:
             raise MissingInputError(f"no complete table is stored in {self.path}")
         schema = StructType.fromJson(notes["schema"]).add(VERSION, "integer")
-        folders = [f"{self.path}/{folder}" for folder in notes["folders"]]
+        folders = [f"{self.path}/{folder}" for folder in only or notes["folders"]]
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
@@ -78,10 +80,14 @@ class StoredTable:
         folder = self._write(rows)
         self._complete(folder, rows.schema, [], notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to the table."""
+    def append(self, rows: DataFrame, instead_of: Sequence[str] = (), **notes: Any) -> None:
+        """Add ``rows`` to the table, optionally ``instead_of`` some of its folders."""
         folder = self._write(rows)
-        self._complete(folder, rows.schema, self.folders(), notes)
+        self._complete(folder, rows.schema, [kept for kept in self.folders() if kept not in instead_of], notes)
+
+    def annotate(self, **notes: Any) -> None:
+        """Change some notes of an existing table, and none of its rows."""
+        self._versions.complete(self._versions.next_folder(), self.notes() | notes)
 
     def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the partitions that occur in ``rows``."""
@@ -129,8 +135,9 @@ class StoredTable:
         return [kept for kept in self.folders() if _partition_of(kept) not in replaced]
 
     def _complete(self, folder: str, schema: StructType, kept: Sequence[str], notes: dict) -> None:
-        layout = {"schema": schema.jsonValue(), "folders": [*kept, *self._written_in(folder)]}
-        self._versions.complete(folder, notes | layout)
+        folders, known = [*kept, *self._written_in(folder)], self.notes().get("sizes", {})
+        sizes = {name: known.get(name) or self._versions.files.size(f"{self.path}/{name}") for name in folders}
+        self._versions.complete(folder, notes | {"schema": schema.jsonValue(), "folders": folders, "sizes": sizes})
 
 
 def _partition_of(folder: str) -> str:

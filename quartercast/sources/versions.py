@@ -2,6 +2,7 @@
 
 Each write goes to a new ``version=N`` folder and ends with a small notes file. Readers take the newest folder
 that has one, so a job that stops halfway neither damages the previous result nor passes for finished.
+A hint names the newest version, so that finding it takes no listing however many there are.
 Nothing is ever deleted. One job at a time may write to a folder.
 """
 
@@ -15,6 +16,7 @@ from quartercast.sources.files import FileSystem
 
 VERSION = "version"
 NOTES_FILE = "_complete.json"
+HINT_FILE = "_latest"
 
 
 class Version(NamedTuple):
@@ -35,6 +37,16 @@ class VersionedFolder:
         names = self.files.names(self.path, f"{VERSION}=")
         return sorted(int(name.partition("=")[2]) for name in names)
 
+    def _recent_numbers(self) -> list[int]:
+        """The hinted version and all that were begun after it; without a hint that can be trusted, all versions."""
+        hinted, is_whole, _ = self.files.read_hint(f"{self.path}/{HINT_FILE}").partition(";")
+        if not is_whole or not self.files.exists(f"{self.path}/{VERSION}={hinted}/{NOTES_FILE}"):
+            return self._numbers()
+        numbers = [int(hinted)]
+        while self.files.exists(f"{self.path}/{VERSION}={numbers[-1] + 1}"):
+            numbers.append(numbers[-1] + 1)
+        return numbers
+
     def before(self, folder: str) -> list[str]:
         """The folders of all versions older than the given one, complete or not."""
         folders = [f"{self.path}/{VERSION}={number}" for number in self._numbers()]
@@ -42,7 +54,7 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest complete version, if any."""
-        for number in reversed(self._numbers()):
+        for number in reversed(self._recent_numbers()):
             folder = f"{self.path}/{VERSION}={number}"
             if self.files.exists(f"{folder}/{NOTES_FILE}"):
                 return Version(folder, json.loads(self.files.first_line(f"{folder}/{NOTES_FILE}")))
@@ -55,10 +67,11 @@ class VersionedFolder:
 
     def next_folder(self) -> str:
         """Where to write the next version: after all others, complete or not."""
-        return f"{self.path}/{VERSION}={max(self._numbers(), default=0) + 1}"
+        return f"{self.path}/{VERSION}={max(self._recent_numbers(), default=0) + 1}"
 
     def complete(self, folder: str, notes: dict[str, Any]) -> Version:
         """Make a written version visible. It gets a ``stamp`` that identifies it even if the folder moves."""
         version = Version(folder, notes | {"stamp": uuid4().hex})
         self.files.write_line(f"{folder}/{NOTES_FILE}", json.dumps(version.notes))
+        self.files.write_hint(f"{self.path}/{HINT_FILE}", folder.rpartition("=")[2] + ";")
         return version

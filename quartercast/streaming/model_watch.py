@@ -9,17 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from quartercast.functions import metrics
 from quartercast.functions.banking import LABELS, known_label
 from quartercast.operators.evaluation import PRED
-from quartercast.operators.records import nan_to_null, stack, standing_rows
+from quartercast.operators.records import nan_to_null, stack
 from quartercast.operators.stopping import PATIENCE
 from quartercast.plans.fold_scores import FAMILY, FOLD_MODEL, SCORED_QUARTER, STAGE, unpack_probabilities, with_pred
 from quartercast.plans.labels import LABEL
 from quartercast.plans.run_logs import ITERATION, RUN, STOPPING_METRIC, run_endings
 from quartercast.sources.extracts import keyed_lines
 from quartercast.sources.feeds import FILE_QUARTER, KEY, ROW_ID
+from quartercast.sources.keyed_tables import KeyedTable
 from quartercast.sources.scratch import cached
-from quartercast.sources.tables import StoredTable
 from quartercast.streaming.job import StreamJob
-from quartercast.streaming.sinks import KeyedTable, RevisableTotals
+from quartercast.streaming.revisions import AFTER, RevisableTotals, revisions
 
 
 class RunningKappa(StreamJob):
@@ -31,64 +31,55 @@ class RunningKappa(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, quarter: int = SCORED_QUARTER):
         super().__init__(spark, folder)
         self._quarter = quarter
-        self._result = StoredTable(spark, f"{folder}/result")
-        self._confusion = RevisableTotals(
-            KeyedTable(spark, f"{folder}/records", [KEY, *FOLD_MODEL], ROW_ID),
-            StoredTable(spark, f"{folder}/confusion"),
-            unit=[KEY],
-            groups=[STAGE, FAMILY, LABEL, PRED],
-            contributions=self._cells,
-        )
+        self._confusion = RevisableTotals(spark, folder, [STAGE, FAMILY, LABEL, PRED], self._cells, self._measures)
 
     @staticmethod
-    def _cells(records: DataFrame) -> DataFrame:
-        """A record is a score or, with no fold model, a label. Unusable ones stay as nulls, to mask older lines."""
-        scores, labels = records.select(KEY, STAGE, FAMILY, PRED).dropna(), records.select(KEY, LABEL).dropna()
-        return scores.join(labels, KEY).select(STAGE, FAMILY, LABEL, PRED, F.lit(1).cast("bigint").alias("n"))
+    def _cells(customers: DataFrame) -> DataFrame:
+        """A record is a score or, with no fold model, the label. Unusable ones stay as nulls, to mask older lines."""
+        scores = customers.select(F.array_max(f"records.{LABEL}").alias(LABEL), F.explode("records").alias("score"))
+        cells = scores.select(f"score.{STAGE}", f"score.{FAMILY}", LABEL, f"score.{PRED}")
+        return cells.dropna().withColumn("n", F.lit(1))
 
-    def _add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        self._confusion.add_batch(lines, batch_id)
+    @staticmethod
+    def _measures(cells: DataFrame) -> DataFrame:
         cell = F.col(LABEL), F.col(PRED), LABELS, F.col("n")
         measures = [
             F.sum("n").alias("n"),
             metrics.accuracy(*cell).alias("accuracy"),
             metrics.cohen_kappa(*cell).alias("kappa"),
         ]
-        self._result.replace(self._confusion.totals.read().groupBy(STAGE, FAMILY).agg(*measures).where("n > 0"))
+        return cells.groupBy(STAGE, FAMILY).agg(*measures).where("n > 0")
 
     def sinks(self, scores: DataFrame, labels: DataFrame) -> Mapping[str, DataStreamWriter]:
         predicted = with_pred(unpack_probabilities(scores)).select(KEY, *FOLD_MODEL, ROW_ID, PRED)
         of_quarter = labels.where(F.col(FILE_QUARTER) == self._quarter)
         true = of_quarter.select(KEY, ROW_ID, known_label(F.col(LABEL)).alias(LABEL))
-        return {"result": keyed_lines(stack([predicted, true])).writeStream.foreachBatch(self._add_batch)}
+        return {"result": self._confusion.sink(revisions(keyed_lines(stack([predicted, true])), KEY, FOLD_MODEL))}
 
     def result(self) -> DataFrame:
-        return self._result.read()
+        return self._confusion.result.read()
 
 
 class PatienceWatch(StreamJob):
     """The boosting runs that have gone ``patience`` iterations without improving, and how long they ran on.
 
     A late or corrected iteration can move a run's entry or take it off the list, so each batch works out the
-    runs that it mentions afresh, from their stored logs.
+    runs that it changes afresh. A run's state is one score per iteration.
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: int = PATIENCE):
         super().__init__(spark, folder)
         self._patience = patience
-        self._logs = KeyedTable(spark, f"{folder}/records", [RUN, ITERATION], ROW_ID)
         self._endings = KeyedTable(spark, f"{folder}/result", [RUN])
 
-    def _add_batch(self, lines: DataFrame, _: int) -> None:
-        with cached(standing_rows(lines, self._logs.keys, [ROW_ID, STOPPING_METRIC])) as incoming:
-            self._logs.upsert(incoming)
-            runs = incoming.select(RUN).distinct()
+    def _add_batch(self, changes: DataFrame, _: int) -> None:
+        with cached(changes.select(F.inline(AFTER))) as logs:
             # The outer join also clears a run whose every score has been corrected to null.
-            self._endings.upsert(runs.join(run_endings(self._logs.lookup(runs), self._patience), RUN, "left"))
+            self._endings.upsert(logs.select(RUN).distinct().join(run_endings(logs, self._patience), RUN, "left"))
 
     def sinks(self, logs: DataFrame) -> Mapping[str, DataStreamWriter]:
         lines = nan_to_null(logs.select(RUN, ITERATION, ROW_ID, STOPPING_METRIC))
-        return {"result": lines.writeStream.foreachBatch(self._add_batch)}
+        return {"result": revisions(lines, RUN, [ITERATION]).writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
         return self._endings.read().where("stopped").drop("stopped")

@@ -1,8 +1,7 @@
 """Jobs that follow the three monthly feeds. Neither batch boundaries nor arrival order change their results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,11 +13,10 @@ from quartercast.plans.panels import MONTH, PANEL_KEY, with_month
 from quartercast.quarters import SCORING, QuarterWindow
 from quartercast.sources.extracts import keyed_lines
 from quartercast.sources.feeds import FILE_MONTH, KEY, RECEIVED_AT, ROW_ID
+from quartercast.sources.keyed_tables import KeyedTable
 from quartercast.sources.tables import StoredTable
-from quartercast.streaming.job import StreamJob
-from quartercast.streaming.sinks import KeyedTable, RevisableTotals
-
-EXACT_AMOUNT = "decimal(38, 10)"
+from quartercast.streaming.job import StreamJob, read_landing
+from quartercast.streaming.revisions import RevisableTotals, exact_parts, revisions, sum_of_parts
 
 
 class DepositUpsert(StreamJob):
@@ -42,6 +40,7 @@ class AssetFeatureUpdates(StreamJob):
 
     This is the batch feature code on a stream. Its state is each customer's standing balances of four months,
     and the features are derived afresh from those, so a replaced value leaves no trace even in a maximum.
+    The cohort is stored at the first start and enters the state once, so that no later batch has to read it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame, window: QuarterWindow = SCORING):
@@ -50,8 +49,11 @@ class AssetFeatureUpdates(StreamJob):
         self._members, self._months = members, window.file_months
 
     def sinks(self, balances: DataFrame) -> Mapping[str, DataStreamWriter]:
-        features = asset_family(keyed_lines(balances), self._months)
-        return {"result": self._table.sink(features.join(self._members, KEY, "left_semi"))}
+        cohort = StoredTable(self.spark, f"{self.folder}/members")
+        if not cohort.exists():
+            cohort.replace(self._members)
+        members = read_landing(self.spark, f"{cohort.path}/{cohort.folders()[0]}", self._members.schema)
+        return {"result": self._table.sink(asset_family(keyed_lines(balances), self._months, members))}
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -62,33 +64,30 @@ class BehaviourTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        records = KeyedTable(spark, f"{folder}/records", PANEL_KEY, ROW_ID, partition_by=MONTH)
-        totals = StoredTable(spark, f"{folder}/result")
-        self._totals = RevisableTotals(records, totals, unit=PANEL_KEY, groups=[MONTH], contributions=self._amounts)
+        groups = [MONTH, *(f"{flow}_scale" for flow in flow_measures())]
+        self._totals = RevisableTotals(spark, folder, groups, self._amounts, self._by_month)
 
     @staticmethod
-    def _amounts(records: DataFrame) -> DataFrame:
+    def _amounts(customers: DataFrame) -> DataFrame:
         logins = F.zeroifnull("b1")
-        return records.select(
-            MONTH,
-            F.lit(1).cast("bigint").alias("customers"),
-            (logins > 0).cast("bigint").alias("active_customers"),
-            logins.alias("logins"),
-            *(F.zeroifnull(name).cast(EXACT_AMOUNT).alias(name) for name in flow_measures()),
-        )
+        amounts = {"customers": F.lit(1), "active_customers": (logins > 0).cast("int"), "logins": logins}
+        for flow in flow_measures():
+            amounts[f"{flow}_scale"], amounts[flow] = exact_parts(F.col(flow))
+        return customers.select(F.inline("records")).withColumns(amounts).select(MONTH, *amounts)
+
+    @staticmethod
+    def _by_month(totals: DataFrame) -> DataFrame:
+        counts = [F.sum(name).alias(name) for name in ("customers", "active_customers", "logins")]
+        flows = [sum_of_parts(f"{flow}_scale", flow).alias(flow) for flow in flow_measures()]
+        return totals.groupBy(MONTH).agg(*counts, *flows)
 
     def sinks(self, activity: DataFrame) -> Mapping[str, DataStreamWriter]:
         flows = flow_measures()
         lines = with_month(keyed_lines(activity)).withColumns(flows).select(*PANEL_KEY, ROW_ID, "b1", *flows)
-        return {"result": lines.writeStream.foreachBatch(self._totals.add_batch)}
+        return {"result": self._totals.sink(revisions(lines, KEY, [MONTH]))}
 
     def result(self) -> DataFrame:
-        return self._totals.totals.read().withColumns({name: F.col(name).cast("double") for name in flow_measures()})
-
-
-def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+        return self._totals.result.read()
 
 
 class DeliveryCounts(StreamJob):
@@ -103,8 +102,7 @@ class DeliveryCounts(StreamJob):
     def sinks(self, feed: DataFrame) -> Mapping[str, DataStreamWriter]:
         day = F.col(RECEIVED_AT).cast("date").alias("received_day")
         rows = feed.select(day, FILE_MONTH, ROW_ID, F.col(KEY).isNull().alias("has_null_key"))
-        # Streaming de-duplication has no map-side step, so a line with very many copies is thinned out first.
-        lines = rows.mapInArrow(_collapse_copies, rows.schema).dropDuplicates([ROW_ID])
+        lines = rows.dropDuplicates([ROW_ID])
         # Every line then counts once with its row_id, and every row once more without.
         counts = stack([lines, rows.select(*self._GROUP)]).groupBy(*self._GROUP).agg(
             F.count(ROW_ID).alias("line_count"),

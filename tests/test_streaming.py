@@ -1,5 +1,6 @@
 """Streaming jobs under corrections, late lines, restarts and crashes."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from unittest.mock import patch
 
@@ -11,9 +12,12 @@ from quartercast.cli import main
 from quartercast.operators.records import small_frame
 from quartercast.plans import families_sql
 from quartercast.sources import feeds
+from quartercast.sources.files import FileSystem
+from quartercast.sources.keyed_tables import KeyedTable
+from quartercast.sources.tables import StoredTable
+from quartercast.sources.versions import VersionedFolder
 from quartercast.streaming import model_watch, monthly_feeds
 from quartercast.streaming.job import read_landing
-from quartercast.streaming.sinks import KeyedTable
 from tests.awkward_tables import arrow_table
 from tests.helpers import assert_matches_sql, assert_same_rows
 
@@ -28,24 +32,38 @@ class Landing:
         folder = self.folder / feed.name
         folder.mkdir(parents=True, exist_ok=True)
         rows = [dict(zip(columns.split(), line, strict=True)) for line in lines]
-        pq.write_table(arrow_table(feed, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(arrow_table(feed, rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def feed_into(self, job, *landed):
         job.catch_up(*(read_landing(self.spark, self.folder / feed.name, feed.landed_schema, 1) for feed in landed))
         return job.result()
 
     def crash(self, job, *landed, after_storing: bool) -> None:
-        upsert = KeyedTable.upsert
+        complete = VersionedFolder.complete
 
-        def dying(table, changes):
+        def dying(*arguments):
             if after_storing:
-                upsert(table, changes)
+                complete(*arguments)
             raise OSError("stopped for the test")
 
-        with patch.object(KeyedTable, "upsert", dying), pytest.raises(StreamingQueryException, match="stopped for"):
+        with patch.object(VersionedFolder, "complete", dying), pytest.raises(StreamingQueryException, match="stopped"):
             self.feed_into(job, *landed)
 
 
+@contextmanager
+def results_of(owner, method: str):
+    """What a method returns while the block runs."""
+    original, results = getattr(owner, method), []
+
+    def recording(*arguments, **keywords):
+        results.append(original(*arguments, **keywords))
+        return results[-1]
+
+    with patch.object(owner, method, recording):
+        yield results
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
@@ -94,6 +112,42 @@ def test_totals_take_back_corrected_lines_exactly_once(spark, landing, tmp_path,
     assert_same_rows(totals, [(7, 2, 1, 1, 0.4, 0.2), (8, 1, 0, 0, 3.0, -1.0)])
 
 
+def test_totals_take_and_give_back_amounts_of_any_size(spark, landing, tmp_path):
+    job, columns = monthly_feeds.BehaviourTotals(spark, tmp_path / "job"), "row_id cust_no file_month b3 b5"
+    amounts = {7: float("inf"), 8: 1e29, 9: 1e-12, 10: -1.5e308, 11: 5e-324}
+    landing.deliver(feeds.BEHAVIOUR, columns, *((month, 1, month, amount, 0.0) for month, amount in amounts.items()))
+    totals = dict(landing.feed_into(job, feeds.BEHAVIOUR).select("month", "gross_flow").collect())
+    assert totals == pytest.approx(amounts, rel=1e-15, abs=0)
+    landing.deliver(feeds.BEHAVIOUR, columns, *((20 + month, 1, month, 1e-9, 0.0) for month in amounts))
+    assert {row.gross_flow for row in landing.feed_into(job, feeds.BEHAVIOUR).collect()} == {1e-9}
+
+
+@pytest.mark.parametrize(
+    "make_job, feed, columns",
+    [
+        (monthly_feeds.BehaviourTotals, feeds.BEHAVIOUR, "row_id cust_no file_month b3"),
+        (model_watch.PatienceWatch, feeds.ROUND_LOGS, "row_id run_id iter valid_kappa"),
+    ],
+)
+def test_a_small_batch_costs_no_more_after_a_hundred_times_the_history(spark, tmp_path, make_job, feed, columns):
+    def cost(history: int) -> tuple:
+        landing, job = Landing(spark, tmp_path / f"in{history}"), make_job(spark, tmp_path / f"job{history}")
+        landing.deliver(feed, columns, *((key, key, 7, 0.5) for key in range(history)))
+        (query,) = job.start(read_landing(spark, landing.folder / feed.name, feed.landed_schema))
+        try:
+            query.processAllAvailable()
+            with results_of(StoredTable, "read") as tables, results_of(FileSystem, "names") as listings:
+                landing.deliver(feed, columns, (history, 1, 7, 0.75))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        [state] = [progress for progress in query.recentProgress if progress.numInputRows][-1].stateOperators
+        return state.numRowsUpdated, sum(table.count() for table in tables), sum(map(len, listings))
+
+    short, long = cost(5), cost(500)
+    assert short == long and long[0] == 1
+
+
 def test_copies_count_as_repeats_whenever_they_come(spark, landing, tmp_path):
     job, columns = monthly_feeds.DeliveryCounts(spark, tmp_path / "job"), "row_id cust_no file_month received_at"
     unowned, at_midnight = (1, None, 7, datetime(2019, 8, 1, 23, 59, 59)), (2, 5, 7, datetime(2019, 8, 2))
@@ -138,9 +192,12 @@ def test_a_late_or_corrected_round_can_take_a_run_off_the_list(spark, landing, t
 
 
 @pytest.mark.parametrize("partition_by", [None, "month"])
-def test_crowded_partitions_are_compacted(spark, tmp_path, partition_by):
-    table = KeyedTable(spark, tmp_path, ["month", "key"], partition_by=partition_by, most_pieces=2)
-    for changes in ([(7, 1, "a"), (8, 1, "a")], [(8, 1, "b")], [(8, 1, None), (8, 2, "c")]):
-        table.upsert(small_frame(spark, changes, "month int, key int, value string"))
-    assert_same_rows(table.read().collect(), [(7, 1, "a"), (8, 1, None), (8, 2, "c")])
-    assert table.stored.folders() == (["version=1/month=7", "version=4/month=8"] if partition_by else ["version=4"])
+def test_small_pieces_are_merged_and_large_ones_left_alone(spark, tmp_path, partition_by):
+    table = KeyedTable(spark, tmp_path, ["month", "key"], partition_by=partition_by, growth=2.5)
+    large = [(month, key, str(key * 7919)) for month in (7, 8) for key in range(1, 2000)]
+    for changes in (large, [(8, 1, "b")], [(8, 2, "b")], [(8, 1, None), (8, 0, "c")]):
+        table.upsert(small_frame(spark, changes, "month int, key int, value string").coalesce(1))
+    expected = [(7, 1, "7919"), (7, 2, "15838"), (8, 0, "c"), (8, 1, None), (8, 2, "b")]
+    assert_same_rows(table.read().where("key <= 2").collect(), expected)
+    pieces = ["version=1/month=7", "version=1/month=8", "version=5/month=8"]
+    assert table.stored.folders() == (pieces if partition_by else ["version=1", "version=5"])

@@ -11,3 +11,19 @@ class MissingInputError(QuartercastError):
 
 class SchemaError(QuartercastError):
     """An input lacks columns that a job needs."""
+
+
+class OtherSettingsError(QuartercastError):
+    """The stored ensemble was trained with other settings than those asked for."""
+
+
+class WrongYearError(QuartercastError):
+    """A delivery belongs to another reporting year than the stored panel."""
+
+
+class UnreadableDatesError(QuartercastError):
+    """A strict build has met date text that it cannot read. ``counts`` says how much, by feed."""
+
+    def __init__(self, counts: dict[str, int], report_path: str):
+        super().__init__(f"unreadable dates by feed: {counts}; the lines to repair are listed in {report_path}")
+        self.counts = counts

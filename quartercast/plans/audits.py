@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quartercast.functions import banking
 from quartercast.functions.dates import is_blank, is_unreadable_date, midnight, parse_date_text
 from quartercast.functions.encodings import lookup
-from quartercast.operators.records import stack, standing_rows
+from quartercast.operators.history import periods_from_latest
+from quartercast.operators.records import join_aggregates, stack, standing_rows
+from quartercast.plans.families import cohort_members
 from quartercast.quarters import ALL_QUARTERS, TRAINING, QuarterWindow
 from quartercast.sources.extracts import Extracts, ParquetExtracts, window_files
 from quartercast.sources.feeds import (
@@ -82,6 +84,26 @@ def input_report(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     return audited.select(*_FILE, "row_count", "null_keys", repeated_keys, "unreadable_dates")
 
 
+def unreadable_dates(extracts: Extracts, window: QuarterWindow) -> DataFrame:
+    """``table_name, file, column_name, cust_no, text`` for each unreadable date that a feature would be made from.
+
+    Only cohort members' standing lines count, and of the activity feed only its latest month.
+    """
+    members = cohort_members(extracts, window)
+    activity = extracts.keyed(BEHAVIOUR, window.file_months)
+    latest_month = periods_from_latest(activity, KEY, BEHAVIOUR.period, window.file_months, members)[0]
+
+    def in_file(feed: Feed, number: int) -> DataFrame:
+        dates = list(DATE_COLUMNS[feed])
+        faulty = {name: F.when(is_unreadable_date(F.col(name)), F.col(name)) for name in dates}
+        standing = standing_rows(extracts.keyed(feed, [number]).withColumns(faulty), [KEY], dates)
+        listed = join_aggregates(standing, members, KEY).unpivot(KEY, dates, "column_name", "text").dropna()
+        file = F.lit(feed.name).alias("table_name"), F.lit(feed.file_name(number)).alias("file")
+        return listed.select(*file, "column_name", KEY, "text")
+
+    return stack([in_file(MILESTONES, window.file_quarter), in_file(BEHAVIOUR, latest_month)])
+
+
 def feature_input_report(spark: SparkSession, data_dir: str, window: QuarterWindow = TRAINING) -> DataFrame:
     """The faults that a feature build would meet in the landed tables, to look at before starting one."""
     return input_report(ParquetExtracts(spark, data_dir), window)

@@ -1,21 +1,28 @@
 """The wide feature table: one row per customer and quarter, and the model's view of it."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quartercast.concurrency import run_concurrently
 from quartercast.functions.banking import label_to_target
-from quartercast.ml.columns import TARGET
+from quartercast.functions.rowwise import quoted
+from quartercast.ml.columns import FEATURE_ARRAY, FOLD, ROW_HASH, TARGET
 from quartercast.operators.records import join_aggregates, require_columns
+from quartercast.operators.splits import SPLIT
 from quartercast.plans import families
 from quartercast.plans.labels import LABEL, PRIOR_LABEL, quarter_labels, with_prior_label
 from quartercast.quarters import TRAINING, QuarterWindow
 from quartercast.sources.extracts import Extracts, ParquetExtracts
 from quartercast.sources.feeds import ASSETS, BEHAVIOUR, DEPOSITS, KEY, MILESTONES, PROFILES
 
+log = logging.getLogger(__name__)
+
+AS_OF = "as_of"
 FEATURES = (
     *families.MILESTONE_FEATURES,
     *families.BEHAVIOUR_FEATURES,
@@ -44,11 +51,12 @@ LEFT_OUT_OF_MODEL = (
 )
 MODEL_FEATURES = tuple(name for name in FEATURES if name not in LEFT_OUT_OF_MODEL)
 
+_TAKEN_NAMES = {KEY, *FEATURES, LABEL, AS_OF, "month", TARGET, SPLIT, FOLD, FEATURE_ARRAY, ROW_HASH}
 _PACKED_FAMILIES = {"behaviour_values": families.BEHAVIOUR_FEATURES, "asset_values": families.ASSET_FEATURES}
 
 
 def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
-    """``cust_no``, the 110 features and, for a labelled window, ``label``.
+    """``cust_no``, the 110 features, any undeclared profile columns and, for a labelled window, ``label``.
 
     The rows are the cohort members who have milestones; a family that lacks one of them gives nulls. The label
     travels with the profile, so a customer without a profile has none.
@@ -63,8 +71,14 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
         BEHAVIOUR: partial(families.behaviour_family, as_of=window.as_of),
     }
 
+    profile_lines = extracts.keyed(PROFILES, quarter)
+    undeclared = PROFILES.undeclared(profile_lines.columns)
+    extra = [name for name in undeclared if name not in _TAKEN_NAMES]
+    if taken := _TAKEN_NAMES.intersection(undeclared):
+        log.warning("dropping the profile columns %s, whose names mean something else here", ", ".join(sorted(taken)))
+
     def profiles_and_labels() -> DataFrame:
-        profiles = families.profile_family(extracts.keyed(PROFILES, quarter))
+        profiles = families.profile_family(profile_lines, extra)
         if not window.labelled:
             return profiles
         return join_aggregates(profiles, quarter_labels(extracts, window.file_quarter), KEY, "left")
@@ -80,7 +94,24 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
     )
     for block in blocks:
         table = join_aggregates(table, block, KEY, "left")
-    return table.select(KEY, *FEATURES, *([LABEL] if window.labelled else []))
+    return table.select(KEY, *FEATURES, *map(quoted, extra), *([LABEL] if window.labelled else []))
+
+
+def extra_columns(table: DataFrame) -> dict[str, str]:
+    """The names and types of the columns that a feature table has from its profile files, beyond the usual."""
+    return {name: kind for name, kind in table.dtypes if name not in _TAKEN_NAMES}
+
+
+def model_features(table: DataFrame, target: str = LABEL) -> list[str]:
+    """The usual 99 features and every extra column of numbers, but for the ``target``."""
+    numeric = [name for name in extra_columns(table) if isinstance(table.schema[name].dataType, NumericType)]
+    return [name for name in (*MODEL_FEATURES, *numeric) if name != target]
+
+
+def model_columns(features: Sequence[str]) -> list[Column]:
+    """The features as doubles, the prior label as a class number."""
+    prior = label_to_target(F.col(PRIOR_LABEL)).cast("double").alias(PRIOR_LABEL)
+    return [prior if name == PRIOR_LABEL else F.expr(f"double({quoted(name)}) AS {quoted(name)}") for name in features]
 
 
 def prepare_model_inputs(table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -90,12 +121,10 @@ def prepare_model_inputs(table: DataFrame, features: Sequence[str] = MODEL_FEATU
     keeps only its labelled rows. A scoring table has no ``label`` column and keeps all rows.
     """
     require_columns(table.columns, (KEY, *features), "the feature table")
-    columns = [KEY, *(f"CAST({name} AS DOUBLE) AS {name}" for name in features)]
-    table = table.withColumn(PRIOR_LABEL, label_to_target(F.col(PRIOR_LABEL)))
+    columns = [KEY, *model_columns(features)]
     if LABEL not in table.columns:
-        return table.selectExpr(*columns)
-    labelled = table.where(F.col(LABEL).isNotNull()).withColumn(TARGET, label_to_target(F.col(LABEL)))
-    return labelled.selectExpr(*columns, TARGET)
+        return table.select(*columns)
+    return table.where(F.col(LABEL).isNotNull()).select(*columns, label_to_target(F.col(LABEL)).alias(TARGET))
 
 
 def pack_families(table: DataFrame) -> DataFrame:

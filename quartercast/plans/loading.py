@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.dates import parse_date_text
 from quartercast.plans.panels import MONTH, with_month
+from quartercast.sources.csv_files import STANDARD_CSV, CsvDialect
 from quartercast.sources.extracts import CsvExtracts
 from quartercast.sources.feeds import BEHAVIOUR, FILE_QUARTER, KEY, PROFILES, ROW_ID, Feed
 
 
-def load_monthly_panel(spark: SparkSession, folder: str, feed: Feed, months: Sequence[int]) -> DataFrame:
+def load_monthly_panel(
+    spark: SparkSession, folder: str, feed: Feed, months: Sequence[int], dialect: CsvDialect = STANDARD_CSV
+) -> DataFrame:
     """Stack the listed months of any monthly feed, skipping missing files, with ``month`` in time order."""
-    return with_month(CsvExtracts(spark, folder).raw(feed, months)).select(ROW_ID, KEY, MONTH, *feed.measures)
+    lines = CsvExtracts(spark, folder, dialect=dialect).raw(feed, months)
+    return with_month(lines).select(ROW_ID, KEY, MONTH, *feed.measures)
 
 
 def load_activity_panel(
-    spark: SparkSession, folder: str, months: Sequence[int], prefix: str = BEHAVIOUR.file_prefix
+    spark: SparkSession,
+    folder: str,
+    months: Sequence[int],
+    prefix: str = BEHAVIOUR.file_prefix,
+    dialect: CsvDialect = STANDARD_CSV,
 ) -> DataFrame:
     """The activity files ``<prefix><month>.csv`` as one panel, with the last transaction as a timestamp."""
-    panel = load_monthly_panel(spark, folder, replace(BEHAVIOUR, file_prefix=prefix), months)
+    panel = load_monthly_panel(spark, folder, replace(BEHAVIOUR, file_prefix=prefix), months, dialect)
     return panel.withColumn("b6", parse_date_text(F.col("b6")))
 
 

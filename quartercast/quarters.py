@@ -12,12 +12,14 @@ class QuarterWindow:
     """A quarter and the history behind it.
 
     ``as_of`` is the first day of the following quarter, ``months`` the number of monthly files that are read
-    before it, and ``labelled`` says whether the quarter's own labels are known yet.
+    before it, and ``labelled`` says whether the quarter's own labels are known yet. ``opening`` marks the first
+    quarter of the extracts, before which there are no labels.
     """
 
     as_of: date
     months: int = MONTHS_PER_HALF_YEAR
     labelled: bool = True
+    opening: bool = False
 
     def __post_init__(self) -> None:
         if self.as_of.day != 1 or self.as_of.month % MONTHS_PER_QUARTER != 1:
@@ -26,7 +28,8 @@ class QuarterWindow:
             raise ValueError(f"a window holds 1 to {MONTHS_PER_HALF_YEAR} months, not {self.months}")
 
     def __str__(self) -> str:
-        return f"{self.months} months before {self.as_of}, {'labelled' if self.labelled else 'unlabelled'}"
+        labels = ("labelled" if self.labelled else "unlabelled") + (", opening" if self.opening else "")
+        return f"{self.months} months before {self.as_of}, {labels}"
 
     @property
     def file_months(self) -> tuple[int, ...]:
@@ -40,10 +43,8 @@ class QuarterWindow:
 
     @property
     def prior_quarter(self) -> int | None:
-        """Number of the quarter before, if the window reaches into it."""
-        if self.months <= MONTHS_PER_QUARTER:
-            return None
-        return self.file_months[MONTHS_PER_QUARTER] // MONTHS_PER_QUARTER
+        """Number of the quarter before, however few months are read; None for the opening quarter."""
+        return None if self.opening else self.previous().file_quarter
 
     def previous(self) -> "QuarterWindow":
         """The same window one quarter earlier, by which time the labels are known."""
@@ -67,7 +68,12 @@ def quarters_between(first_day: date, as_of: date) -> tuple[QuarterWindow, ...]:
     if end - start > 12:
         raise ValueError("the extracts cannot span more than twelve months")
     return tuple(
-        QuarterWindow(_first_of_month(month), min(month - start, MONTHS_PER_HALF_YEAR), labelled=month < end)
+        QuarterWindow(
+            _first_of_month(month),
+            min(month - start, MONTHS_PER_HALF_YEAR),
+            labelled=month < end,
+            opening=month - start <= MONTHS_PER_QUARTER,
+        )
         for month in reversed(range(end, start, -MONTHS_PER_QUARTER))
     )
 

@@ -1,19 +1,33 @@
 """One interface to the bank's extracts, whether they are raw CSV files or landed Parquet tables."""
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
+from itertools import compress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.concurrency import run_concurrently
+from quartercast.functions.rowwise import quoted
 from quartercast.operators.records import nan_to_null, require_columns
 from quartercast.quarters import QuarterWindow
-from quartercast.sources.csv_files import STANDARD_CSV, CsvDialect, read_period_files, write_period_files
+from quartercast.sources.csv_files import (
+    STANDARD_CSV,
+    CsvDialect,
+    read_period_files,
+    with_inferred_types,
+    write_period_files,
+)
 from quartercast.sources.feeds import CUSTOMER_FEEDS, FILE_MONTH, KEY, MONTHLY_FEEDS, QUARTER_LABELS, Feed
 from quartercast.sources.files import FileSystem
+from quartercast.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def window_files(window: QuarterWindow) -> dict[Feed, tuple[int, ...]]:
@@ -46,13 +60,18 @@ class Extracts(ABC):
         """The lines that name a customer, with NaN as null. Repeats and corrections are still among them."""
         return keyed_lines(self.raw(feed, numbers))
 
+    @contextmanager
+    def parsed(self, window: QuarterWindow) -> Iterator["Extracts"]:
+        """The window's files, for the length of a block, in a form that is cheap to read many times."""
+        yield self
+
 
 class ParquetExtracts(Extracts):
-    """A folder with one ``<feed name>.parquet`` table per feed."""
+    """A folder with one ``<feed name>.parquet`` table per feed, some of which may be ``opened`` already."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, opened: Mapping[str, DataFrame] | None = None):
         super().__init__(spark, folder)
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = dict(opened or {})
 
     def table(self, name: str) -> DataFrame:
         """Any table of the folder. Its files are listed once, however often it is asked for."""
@@ -86,6 +105,32 @@ class CsvExtracts(Extracts):
         self._dialect, self._key_type = dialect, key_type
 
     def raw(self, feed: Feed, numbers: Sequence[int] | None = None) -> DataFrame:
+        lines = self._read(feed, numbers)
+        return with_inferred_types(lines, feed.undeclared(lines.columns))
+
+    @contextmanager
+    def parsed(self, window: QuarterWindow) -> Iterator[Extracts]:
+        """Parse each file once, into Parquet in scratch space."""
+        folder = scratch_folder(self.spark, "parsed")
+        jobs = [partial(self._parse, *files, folder.path) for files in window_files(window).items()]
+        try:
+            yield ParquetExtracts(self.spark, folder.path, dict(run_concurrently(self.spark, jobs)))
+        finally:
+            folder.remove()
+
+    def _parse(self, feed: Feed, numbers: Sequence[int], folder: str) -> tuple[str, DataFrame]:
+        lines, path = self._read(feed, numbers), f"{folder}/{feed.name}.parquet"
+        try:
+            lines.write.parquet(path)
+        except Py4JJavaError as error:
+            if feed.free_text or "MALFORMED_CSV_RECORD" not in str(error):
+                raise
+            log.warning("a line of %s is incomplete; reading its files whole, in case a value spans lines", feed.name)
+            return self._parse(replace(feed, free_text=True), numbers, f"{folder}/whole")
+        stored = self.spark.read.schema(lines.schema).parquet(path)
+        return feed.name, with_inferred_types(stored, feed.undeclared(lines.columns))
+
+    def _read(self, feed: Feed, numbers: Sequence[int] | None) -> DataFrame:
         subfolder = self._subfolders.get(feed.name)
         folder = f"{self.folder}/{subfolder}" if subfolder else self.folder
         if numbers is None:
@@ -96,13 +141,22 @@ class CsvExtracts(Extracts):
         return read_period_files(self.spark, folder, typed, numbers, self._dialect)
 
 
+def has_line_breaks(lines: DataFrame) -> bool:
+    """Whether any text value has a line break, so that its CSV files could not be split."""
+    texts = [F.col(quoted(name)) for name, kind in lines.dtypes if kind == "string"]
+    return bool(texts) and not lines.where(F.concat_ws("", *texts).rlike("[\r\n]")).isEmpty()
+
+
 def export_csv(extracts: Extracts, folder: str, windows: Sequence[QuarterWindow]) -> CsvExtracts:
     """Write every file that the windows need as headed CSV, to hand the raw data of those quarters on."""
 
-    def export(feed: Feed) -> None:
+    def export(feed: Feed) -> bool:
         numbers = sorted({number for window in windows for number in window_files(window).get(feed, ())})
-        lines = extracts.raw(feed, numbers).select(*feed.columns, feed.period)
+        lines = extracts.raw(feed, numbers)
+        lines = lines.select(*feed.columns, *map(quoted, feed.undeclared(lines.columns)), feed.period)
         write_period_files(lines, folder, feed, even_if_empty=numbers)
+        return not feed.free_text and has_line_breaks(lines)
 
-    run_concurrently(extracts.spark, [partial(export, feed) for feed in CUSTOMER_FEEDS])
-    return CsvExtracts(extracts.spark, folder)
+    broken = run_concurrently(extracts.spark, [partial(export, feed) for feed in CUSTOMER_FEEDS])
+    dialect = CsvDialect(line_breaks=[feed.name for feed in compress(CUSTOMER_FEEDS, broken)])
+    return CsvExtracts(extracts.spark, folder, dialect=dialect)

@@ -1,7 +1,7 @@
 """Declared layouts of everything that the bank delivers."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 KEY = "cust_no"
 ROW_ID = "row_id"
@@ -16,6 +16,8 @@ class Feed:
 
     ``columns`` are the names and types inside a delivered file, ``<file_prefix><number><file_suffix>``. That
     number becomes the ``period`` column. A file may lack any column that is not ``required``.
+    Only a feed with ``free_text`` has line breaks inside its values, and only an ``open_ended`` one keeps the
+    columns of a file that are not declared.
     """
 
     name: str
@@ -24,6 +26,8 @@ class Feed:
     period: str | None = None
     file_prefix: str = ""
     file_suffix: str = ".csv"
+    free_text: bool = False
+    open_ended: bool = False
 
     @property
     def measures(self) -> list[str]:
@@ -40,6 +44,10 @@ class Feed:
             columns[RECEIVED_AT] = "timestamp_ntz"
         return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
+    def undeclared(self, names: Iterable[str]) -> list[str]:
+        """Those of the column names that are neither declared, nor stamped on landing, nor empty."""
+        return [name for name in names if name not in (*self.columns, self.period, RECEIVED_AT, "")]
+
     def file_name(self, number: int) -> str:
         """Name of the file of one month or quarter."""
         return f"{self.file_prefix}{number}{self.file_suffix}"
@@ -90,6 +98,8 @@ PROFILES = Feed(
     required=(KEY, "i1", "i2", "i3"),
     period=FILE_QUARTER,
     file_prefix="cust_info_q",
+    free_text=True,
+    open_ended=True,
 )
 COHORTS = Feed(
     "cohorts",
@@ -106,6 +116,7 @@ QUARTER_LABELS = Feed(
     file_prefix="y_Q",
     file_suffix="_3.csv",
 )
+LATER_LABELS = replace(QUARTER_LABELS, name="later_labels")
 FOLD_SCORES = Feed(
     "fold_scores",
     columns=_LINE | {"stage": "string", "family": "string", "fold": "int", "probs": "array<double>"},

@@ -4,6 +4,7 @@ import gzip
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from quartercast.plans.loading import load_activity_panel, load_profile_snapshot
 from quartercast.sources import feeds
 from quartercast.sources.csv_files import CsvDialect, write_period_files
 from quartercast.sources.extracts import CsvExtracts
+from quartercast.sources.files import FileSystem
 from quartercast.sources.scratch import scratch_folder, shared_folder
 from quartercast.sources.tables import StoredTable
+from quartercast.sources.versions import VersionedFolder
 from tests.awkward_tables import FREE_TEXTS
 from tests.helpers import assert_same_rows, by_key, feed_lines
 
@@ -30,6 +33,7 @@ def test_files_are_matched_by_column_name_and_missing_ones_skipped(spark, tmp_pa
         [(10, 1, 11, 2, None, None), (11, None, 15, 4, None, datetime(2020, 3, 5))],
     )
     assert "act12.csv" in caplog.text and "has the columns b2, b4, b5, b7;" in caplog.text
+    assert "dropping the undeclared columns extra" in caplog.text
 
 
 def test_other_read_errors_are_not_skipped(spark, tmp_path):
@@ -51,6 +55,38 @@ def test_plain_files_may_have_text_keys_and_no_row_ids(spark, tmp_path):
     assert deposit_family(extracts.keyed(feeds.DEPOSITS), (12, 11)).first()[:5] == ("0xab", 7.0, 2.0, 5.0, None)
 
 
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_are_numbered_by_part_name_and_position_whatever_the_sizes(spark, tmp_path, small_blocks):
+    (folder := tmp_path / "cunkuan_m12.csv").mkdir()
+    for part, amounts in {"part 0": range(3), "part 1%": range(3, 2000), "part 2": range(2000, 2100)}.items():
+        (folder / f"{part}.csv").write_text("cust_no,c1\n" + "".join(f"1,{amount}\n" for amount in amounts))
+    lines = sorted(CsvExtracts(spark, tmp_path).raw(feeds.DEPOSITS).select("row_id", "c1").collect())
+    assert [line.c1 for line in lines] == list(range(2100)) and len(dict(lines)) == 2100
+
+
+def test_large_activity_files_are_split_while_profile_text_stays_whole(spark, tmp_path, small_blocks):
+    (tmp_path / "behavior_m12.csv").write_text("cust_no,b6\n" + "1,2019/12/1\n" * 1000)
+    (tmp_path / "cust_info_q4.csv").write_text("cust_no,i1,i2,i3,i14\n" + '1,,,,"a\nb"\n' * 1000)
+    activity, profiles = (CsvExtracts(spark, tmp_path).raw(feed) for feed in (feeds.BEHAVIOUR, feeds.PROFILES))
+    assert activity.rdd.getNumPartitions() > 4 and activity.groupBy("b6").count().collect() == [("2019/12/1", 1000)]
+    assert profiles.groupBy("i14").count().collect() == [("a\nb", 1000)]
+
+
+def test_undeclared_profile_columns_get_the_types_of_their_values(spark, tmp_path):
+    header = "cust_no,i1,i2,i3,Whole,a.b,code,padded,empty"
+    (tmp_path / "cust_info_q4.csv").write_text(f"{header}\n1,,,,-3,1.5E7,007, 1,\n2,,,,,NaN,8,2,\n")
+    lines = CsvExtracts(spark, tmp_path).raw(feeds.PROFILES)
+    assert [kind for _, kind in lines.dtypes[-6:-1]] == ["bigint", "double", "string", "string", "double"]
+    first, second = (row[-6:-1] for row in sorted(lines.collect()))
+    assert first == (-3, 1.5e7, "007", " 1", None) and second == (None, None, "8", "2", None)
+
+
 def test_loose_numbers_accept_other_tools_spellings_but_not_garbage(spark, tmp_path):
     (tmp_path / "behavior_m7.csv").write_text("cust_no,b1,b3\n1,3.0,nan\n2,NA,1e3\n3,,NULL\n")
     (tmp_path / "behavior_m8.csv").write_text("cust_no,b1\n1,3.5\n")
@@ -107,6 +143,18 @@ def test_partitions_are_replaced_one_by_one_and_nothing_is_deleted(spark, tmp_pa
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_the_newest_version_is_found_without_listing_even_if_the_hint_is_stale_or_torn(spark, tmp_path):
+    versions = VersionedFolder(spark, tmp_path)
+    versions.complete(versions.next_folder(), {"write": 1})
+    with patch.object(FileSystem, "names", side_effect=AssertionError("listed")):
+        for write in range(2, 13):
+            versions.complete(versions.next_folder(), {"write": write})
+        versions.files.write_hint(f"{tmp_path}/_latest", "3;")
+        assert versions.notes()["write"] == 12
+    (tmp_path / "_latest").write_text("1")
+    assert versions.notes()["write"] == 12 and versions.next_folder().endswith("version=13")
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first.path != second.path and first.path.startswith(shared_folder(spark))

@@ -1,6 +1,10 @@
-"""Shrink examples to one byte per feature, once, for any number of boosting fits."""
+"""Shrink examples to a small code per feature, once, for any number of boosting fits.
 
-from collections.abc import Iterator
+Each fit has bins of its own, placed without the fold that it leaves out. Rows are coded by the edges of all fits
+together, which normally takes one byte, and a fit looks up its own bin for each code.
+"""
+
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -11,13 +15,10 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.matrices import to_matrix
 from quartercast.ml.columns import FEATURE_ARRAY, FOLD, ROW_HASH, TARGET, training_rows
-from quartercast.ml.trees import BINS
-from quartercast.operators.order_statistics import quantile_cuts
-from quartercast.operators.profiling import POSITION, VALUE, melt
 
 VALIDATION_FOLD = np.iinfo(np.int32).min
 
-_BLOCK_TYPES = {"codes": np.uint8, "targets": np.int32, "folds": np.int32, "hashes": np.uint64}
+_ROW_TYPES = {"targets": np.int32, "folds": np.int32, "hashes": np.uint64}
 _LARGEST = np.finfo(float).max
 
 
@@ -30,32 +31,57 @@ class Block(NamedTuple):
     hashes: np.ndarray
 
     @classmethod
-    def from_row(cls, row: dict) -> "Block":
-        """View a row of :func:`pack_blocks` as arrays."""
-        codes, *others = (np.frombuffer(row[name], kind) for name, kind in _BLOCK_TYPES.items())
-        return cls(codes.reshape(-1, len(others[0])), *others)
+    def from_row(cls, row: dict, bin_of_code: np.ndarray) -> "Block":
+        """A row of :func:`pack_blocks` as arrays, in the bins of one fit."""
+        width, count = bin_of_code.shape
+        shared = np.frombuffer(row["codes"], np.min_scalar_type(count)).reshape(width, -1)
+        codes = np.array([bins.take(feature) for bins, feature in zip(bin_of_code, shared, strict=True)])
+        return cls(codes, *(np.frombuffer(row[name], kind) for name, kind in _ROW_TYPES.items()))
+
+
+class EdgeSample(NamedTuple):
+    """The training rows that bin edges are placed by: a row of ``values`` per feature, and the rows' folds."""
+
+    values: np.ndarray
+    folds: np.ndarray
+
+    @classmethod
+    def draw(cls, examples: DataFrame, row_count: int, most_rows: int) -> "EdgeSample":
+        """In one pass, the ``most_rows`` of the ``row_count`` training rows that have the lowest hash."""
+        place = F.xxhash64(ROW_HASH) / 2.0**64 + 0.5
+        near_enough = training_rows(examples).where(place <= (1.1 * most_rows + 100) / row_count)
+        sample = near_enough.orderBy(place).limit(most_rows).select(FEATURE_ARRAY, FOLD).toArrow()
+        return cls(to_matrix(sample[FEATURE_ARRAY].combine_chunks()).T, sample[FOLD].to_numpy())
+
+    def edges(self, held_out: int | None, bins: int) -> np.ndarray:
+        """Each bin's upper edge, a row per feature. Bin 0 is for missing values; the others hold equal shares."""
+        edges = np.full((len(self.values), bins), _LARGEST)
+        edges[:, 0] = -_LARGEST
+        for feature, values in enumerate(self.values[:, self.folds != held_out]):
+            if len(known := np.nan_to_num(values[~np.isnan(values)])):
+                cuts = np.unique(np.quantile(known, np.arange(1, bins - 1) / (bins - 1), method="inverted_cdf"))
+                edges[feature, 1 : len(cuts) + 1] = cuts
+        return edges
 
 
-def bin_edges(examples: DataFrame, width: int) -> np.ndarray:
-    """Each bin's upper edge, a row per feature, at the exact quantiles of the training rows."""
-    edges = np.full((width, BINS), _LARGEST)
-    edges[:, 0] = -_LARGEST
-    values = melt(training_rows(examples), F.col(FEATURE_ARRAY))
-    for feature, cuts in quantile_cuts(values, POSITION, VALUE, BINS - 1).items():
-        edges[feature, 1 : len(cuts) + 1] = np.nan_to_num(cuts, nan=_LARGEST)
-    return edges
+def shared_codes(edges_by_fit: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The edges of all fits together, and for each fit the bin that every code of every feature falls in."""
+    merged = [np.unique(cuts) for cuts in np.hstack(edges_by_fit)]
+    shared = np.array([np.pad(cuts, (0, max(map(len, merged)) - len(cuts)), "edge") for cuts in merged])
+    return shared, [np.array(list(map(np.searchsorted, edges, shared)), np.uint8) for edges in edges_by_fit]
 
 
 def _pack(batches: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
+    types = {"codes": np.min_scalar_type(edges.shape[1])} | _ROW_TYPES
     for batch in batches:
         features, *others = batch.columns
         by_feature = np.nan_to_num(to_matrix(features), nan=-_LARGEST).T
         arrays = [[np.searchsorted(*pair) for pair in zip(edges, by_feature, strict=True)], *others]
-        typed = zip(_BLOCK_TYPES.items(), arrays, strict=True)
+        typed = zip(types.items(), arrays, strict=True)
         yield pa.record_batch({name: [np.asarray(array).astype(kind).tobytes()] for (name, kind), array in typed})
 
 
 def pack_blocks(examples: DataFrame, edges: np.ndarray) -> DataFrame:
-    """Bin the examples and pack them into blocks, which later passes hand to NumPy without touching a row."""
+    """Code the examples and pack them into blocks, which later passes hand to NumPy without touching a row."""
     columns = examples.select(FEATURE_ARRAY, TARGET, F.coalesce(FOLD, F.lit(VALIDATION_FOLD)), ROW_HASH)
-    return columns.mapInArrow(partial(_pack, edges=edges), ", ".join(f"{name} binary" for name in _BLOCK_TYPES))
+    return columns.mapInArrow(partial(_pack, edges=edges), ", ".join(f"{name} binary" for name in Block._fields))

@@ -8,8 +8,9 @@ up-to-date gradients; only the choice of the upper splits is a few small steps o
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
+from functools import cache
 from itertools import count
 from typing import NamedTuple
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from quartercast.errors import MissingInputError
 from quartercast.functions.matrices import confusion_kappa, softmax
-from quartercast.ml.binning import bin_edges
-from quartercast.ml.columns import DEFAULT_CLASSES, FEATURE_ARRAY, FOLD, with_fold, with_prediction
+from quartercast.ml.binning import EdgeSample
+from quartercast.ml.columns import FOLD, class_count, with_fold, with_prediction
 from quartercast.ml.gradients import Step
 from quartercast.ml.params import SavedAsParams, param
 from quartercast.ml.passes import DEFAULT_LAYOUT, BoostingRows, Layout, Outcome
@@ -53,6 +54,8 @@ class BoostedTreesClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrit
     maxIter = param("maxIter", "most rounds to fit", TypeConverters.toInt)
     maxDepth = param("maxDepth", "levels of splits in a tree, from 1 to 10", TypeConverters.toInt)
     maxLeaves = param("maxLeaves", "most leaves in a tree; 0 for no limit", TypeConverters.toInt)
+    maxBins = param("maxBins", "bins per feature, one of them for nulls; from 3 to 256", TypeConverters.toInt)
+    binSampleRows = param("binSampleRows", "most rows whose quantiles place the bins", TypeConverters.toInt)
     symmetric = param("symmetric", "whether all nodes of a level share one split", TypeConverters.toBoolean)
     minLeafWeight = param("minLeafWeight", "least curvature in a leaf; a row has about 0.3", TypeConverters.toFloat)
     l1 = param("l1", "L1 penalty on leaf scores", TypeConverters.toFloat)
@@ -61,14 +64,14 @@ class BoostedTreesClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrit
     rowFraction = param("rowFraction", "share of the rows that each pass learns from", TypeConverters.toFloat)
     featureFraction = param("featureFraction", "share of the features tried per level", TypeConverters.toFloat)
     patience = param("patience", "rounds to go on without a better validation kappa", TypeConverters.toInt)
-    numClasses = param("numClasses", "number of classes", TypeConverters.toInt)
+    numClasses = param("numClasses", "number of classes; 0 to go by the targets", TypeConverters.toInt)
     seed = param("seed", "seed for sampling rows and features", TypeConverters.toInt)
 
     def __init__(self, **params):
         super().__init__()
         self._setDefault(maxIter=100, maxDepth=5, maxLeaves=0, symmetric=False, minLeafWeight=4.0)
         self._setDefault(l1=0.0, l2=1.0, stepSize=0.1, rowFraction=1.0, featureFraction=1.0)
-        self._setDefault(patience=PATIENCE, numClasses=DEFAULT_CLASSES, seed=0)
+        self._setDefault(maxBins=32, binSampleRows=50_000, patience=PATIENCE, numClasses=0, seed=0)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> "BoostedTreesModel":
@@ -78,18 +81,20 @@ class BoostedTreesClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrit
     def fit_together(
         examples: DataFrame,
         requests: Sequence[tuple["BoostedTreesClassifier", int | None]],
-        classes: int = DEFAULT_CLASSES,
+        classes: int | None = None,
         layout: Layout = DEFAULT_LAYOUT,
     ) -> list["BoostedTreesModel"]:
         """Fit a model for each pair of learner and fold to leave out. The fits share every pass over the rows."""
         examples = with_fold(examples)
-        row_count, trained_on, width = examples.agg(F.count("*"), F.count(FOLD), F.max(F.size(FEATURE_ARRAY))).first()
+        row_count, trained_on = examples.agg(F.count("*"), F.count(FOLD)).first()
         if not trained_on:
             raise MissingInputError("there are no training rows")
-        edges = bin_edges(examples, width)
-        fits = [_Fit(learner, held_out, edges) for learner, held_out in requests]
+        sample_rows = max(learner.getOrDefault("binSampleRows") for learner, _ in requests)
+        edges_without = cache(EdgeSample.draw(examples, trained_on, sample_rows).edges)
+        fits = [_Fit(learner, held_out, edges_without) for learner, held_out in requests]
 
-        with closing(BoostingRows(examples, row_count, edges, len(fits), classes, layout)) as rows:
+        edges = [fit.edges for fit in fits]
+        with closing(BoostingRows(examples, row_count, edges, class_count(examples, classes), layout)) as rows:
             for passes in count():
                 running = {number: fit for number, fit in enumerate(fits) if fit.is_running}
                 if not running:
@@ -134,10 +139,13 @@ class BoostedTreesModel(Model, SavedAsParams):
 class _Fit:
     """One fit between passes. Until the end, tree thresholds are bin numbers."""
 
-    def __init__(self, learner: BoostedTreesClassifier, held_out: int | None, edges: np.ndarray):
-        self._setting, self._held_out, self._edges = learner.getOrDefault, held_out, edges
+    def __init__(self, learner: BoostedTreesClassifier, held_out: int | None, edges_without: Callable):
+        self._setting, self._held_out = learner.getOrDefault, held_out
         if self._setting("maxIter") < 1 or not 1 <= self._setting("maxDepth") <= 10:
             raise ValueError("maxIter must be at least 1, and maxDepth from 1 to 10")
+        if not 3 <= self._setting("maxBins") <= 256:
+            raise ValueError("maxBins must be from 3 to 256")
+        self.edges = edges_without(held_out, self._setting("maxBins"))
         self._random = np.random.default_rng(self._setting("seed"))
         self._finished: list[Tree] = []
         self._growing: list[Tree] = []
@@ -149,7 +157,7 @@ class _Fit:
         """Start another tree, unless the round limit is reached, and draw this pass's features and rows."""
         if len(self._finished) + len(self._growing) < self._setting("maxIter"):
             self._growing.append(SEEDLING)
-        width = len(self._edges)
+        width = len(self.edges)
         tried = max(1, round(width * self._setting("featureFraction")))
         return Step(
             self._held_out,
@@ -186,5 +194,5 @@ class _Fit:
 
     def model(self) -> BoostedTreesModel:
         kept = self._finished[: self._best_round() + 1]
-        trees = [tree._replace(thresholds=self._edges[tree.features, tree.thresholds]) for tree in kept]
+        trees = [tree._replace(thresholds=self.edges[tree.features, tree.thresholds]) for tree in kept]
         return BoostedTreesModel()._set(treeLists=list(map(Tree.as_lists, trees)), curvePoints=self._curve)

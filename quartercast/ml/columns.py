@@ -21,8 +21,6 @@ PROBABILITY = "probability"
 PREDICTION = "prediction"
 """The most probable class, the lowest on ties."""
 
-DEFAULT_CLASSES = 3
-
 
 def most_probable_target(probabilities: str) -> Column:
     """Position, from 0, of the first largest element of an array column."""
@@ -39,6 +37,11 @@ def with_fold(examples: DataFrame) -> DataFrame:
     return examples if FOLD in examples.columns else examples.withColumn(FOLD, F.lit(0))
 
 
+def class_count(examples: DataFrame, declared: int | None = None) -> int:
+    """The ``declared`` number of classes or, without one, as many as the targets need, and at least two."""
+    return declared or max(examples.agg(F.max(TARGET)).first()[0] or 0, 1) + 1
+
+
 def training_rows(examples: DataFrame) -> DataFrame:
     """The examples without the validation rows."""
     return with_fold(examples).where(F.col(FOLD).isNotNull())

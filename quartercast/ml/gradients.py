@@ -12,7 +12,7 @@ import numpy as np
 
 from quartercast.functions.metrics import SMALLEST_PROBABILITY
 from quartercast.ml.binning import VALIDATION_FOLD, Block
-from quartercast.ml.trees import BINS, GrowthRules, Tree, deepen
+from quartercast.ml.trees import GrowthRules, Tree, deepen
 
 GRADIENT_GRID = 2.0**16
 
@@ -43,7 +43,7 @@ class StepSums:
         self._step = step
         shapes = [(2, classes, classes), (2,)]
         for tree, candidates in zip(step.growing, step.candidates, strict=True):
-            shapes.append((classes, len(candidates), 2**tree.depth, BINS))
+            shapes.append((classes, len(candidates), 2**tree.depth, step.rules.maxBins))
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         self.vector = np.zeros(ends[-1]) if vector is None else vector
         self.confusion, self.loss, *self.histograms = map(np.reshape, np.split(self.vector, ends[:-1]), shapes)
@@ -67,7 +67,7 @@ class StepSums:
 
     def _add_gradients(self, codes: np.ndarray, gradients: np.ndarray) -> None:
         for tree, candidates, histogram in self._by_tree():
-            first_cell = tree.leaf_of(codes) * BINS
+            first_cell = tree.leaf_of(codes) * self._step.rules.maxBins
             totals = histogram.reshape(len(gradients), len(candidates), -1)
             for position, feature in enumerate(candidates):
                 cell = first_cell + codes[feature]

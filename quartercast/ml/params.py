@@ -24,6 +24,18 @@ def configured(learner: Estimator, settings: Settings) -> Estimator:
     return learner.copy({learner.getParam(name): value for name, value in settings.items()})
 
 
+def described(value: Any) -> Any:
+    """A learner's class and the params that were set on it, as plain values that compare and save as JSON."""
+    if isinstance(value, Params):
+        chosen = {key.name: setting for key, setting in value.extractParamMap().items() if value.isSet(key)}
+        return {type(value).__name__: described(chosen)}
+    if isinstance(value, Mapping):
+        return {str(name): described(setting) for name, setting in value.items()}
+    if isinstance(value, list | tuple):
+        return list(map(described, value))
+    return value if isinstance(value, str | int | float | None) else getattr(value, "__name__", str(value))
+
+
 class SavedAsParams(DefaultParamsReadable, MLWritable):
     """For models whose whole state is in their params. They are saved in Spark's format, but without a job."""
 

@@ -12,18 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quartercast.functions.matrices import softmax
-from quartercast.ml.binning import Block, pack_blocks
+from quartercast.ml.binning import Block, pack_blocks, shared_codes
 from quartercast.ml.columns import ROW_HASH
 from quartercast.ml.gradients import Step, StepSums
 from quartercast.ml.trees import Tree, add_scores
-from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row, total_of
-from quartercast.sources.scratch import materialize, scratch_folder
+from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row
+from quartercast.sources.files import TemporaryFolder
+from quartercast.sources.scratch import scratch_folder
+
+Batches = Iterator[pa.RecordBatch]
 
 _INTEGERS, _MATRIX = pa.list_(pa.int64()), pa.list_(pa.list_(pa.float64()))
 _OUTCOMES = pa.schema(
@@ -39,17 +41,16 @@ _OUTCOMES = pa.schema(
 class Layout(NamedTuple):
     """How the work is cut up. None of it changes the fitted models."""
 
-    fewest_rows_per_shard: int = 20_000
+    fewest_rows_per_shard: int = 4_000
     most_rows_per_shard: int = 250_000
     fan_in: int = FAN_IN
     passes_per_checkpoint: int = 40
 
     def divide(self, rows: int, fits: int, cores: int) -> tuple[int, int]:
         """Into how many shards to cut the rows, and into how many teams the fits, to keep the cores busy."""
-        worthwhile = max(1, rows // self.fewest_rows_per_shard)
-        filling = max(count for count in range(1, min(worthwhile, cores) + 1) if cores % count == 0)
+        filling = min(rows // self.fewest_rows_per_shard, math.ceil(cores / fits))
         shards = max(filling, math.ceil(rows / self.most_rows_per_shard))
-        team_size = math.ceil(fits / max(1, cores // shards))
+        team_size = math.ceil(fits / math.ceil(cores / shards))
         return shards, math.ceil(fits / team_size)
 
 
@@ -71,97 +72,104 @@ class BoostingRows:
     into teams that each get a copy of the shards. A block's ``margins`` has an entry for each fit of its team.
     """
 
-    def __init__(self, examples: DataFrame, row_count: int, edges: np.ndarray, fits: int, classes: int, layout: Layout):
-        self._spark = examples.sparkSession
-        self._shards, teams = layout.divide(row_count, fits, self._spark.sparkContext.defaultParallelism)
-        self._tasks, self._classes, self._fan_in = self._shards * teams, classes, layout.fan_in
+    def __init__(self, examples: DataFrame, row_count: int, edges: Sequence[np.ndarray], classes: int, layout: Layout):
+        self._spark = _without_replanning(examples.sparkSession)
+        self._shards, teams = layout.divide(row_count, len(edges), self._spark.sparkContext.defaultParallelism)
+        self._tasks, self._fan_in = self._shards * teams, layout.fan_in
+        shared_edges, bin_of_code = shared_codes(edges)
+        self._work = _TaskWork(bin_of_code, classes)
 
-        team_fits = F.sequence(F.col("team"), F.lit(fits - 1), F.lit(teams))
+        team_fits = F.sequence(F.col("team"), F.lit(len(edges) - 1), F.lit(teams))
         no_margins = F.map_from_arrays(team_fits, F.array_repeat(F.lit(None).cast("binary"), F.size(team_fits)))
-        blocks = (
-            pack_blocks(examples.repartition(self._shards, ROW_HASH), edges)
+        self._blocks, self._folder = self._store(
+            pack_blocks(examples.repartition(self._shards, ROW_HASH), shared_edges)
             .withColumn("shard", F.spark_partition_id())
             .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
             .withColumns({"task": F.col("shard") * teams + F.col("team"), "margins": no_margins})
         )
-        self._blocks = (blocks.repartitionById(self._tasks, "task") if teams > 1 else blocks).persist()
-        self._checkpoint = None
+
+    def _store(self, blocks: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+        folder = scratch_folder(blocks.sparkSession, "margins")
+        blocks.write.parquet(f"{folder.path}/blocks")
+        stored = self._spark.read.schema(blocks.schema).parquet(f"{folder.path}/blocks")
+        return stored.repartitionById(self._tasks, "task").persist(), folder
 
     def run_pass(self, steps: Mapping[int, Step]) -> dict[int, Outcome]:
-        """Take one step for each of the fits, in one pass over all rows."""
-        # A few dozen trees per fit, whatever the number of rows. Pickled by value, like the tasks' own code.
-        orders = self._spark.sparkContext.broadcast(cloudpickle.dumps(steps))
-        try:
-            return {
-                fit: Outcome(np.array(confusion), loss, list(map(Tree.from_lists, trees)))
-                for fit, confusion, loss, trees in self._outcomes(orders).collect()
-            }
-        finally:
-            orders.destroy()
-
-    def _outcomes(self, orders: Broadcast) -> DataFrame:
-        sum_shard = partial(_sum_shard, orders=orders, classes=self._classes)
-        choose = partial(_choose_splits, orders=orders, classes=self._classes)
-        schema = from_arrow_schema(_OUTCOMES)
-        if self._shards == 1:
-            # A lone shard's sums are the totals already, so there is nothing to shuffle.
-            return self._blocks.mapInArrow(lambda batches: map(choose, sum_shard(batches)), schema)
-        sums = narrow_down(self._blocks.mapInArrow(sum_shard, SUMS_SCHEMA), self._shards, self._fan_in)
-        return sums.groupBy("fit").applyInArrow(lambda parts: pa.table(choose(parts)), schema)
+        """Take one step for each of the fits, in one pass over all rows. A step holds a few dozen trees."""
+        sums = self._blocks.mapInArrow(partial(self._work.sum_shard, steps), SUMS_SCHEMA)
+        reducers = min(len(steps), self._tasks)
+        reducer = F.expr(f"int(array_position(array({', '.join(map(str, steps))}), fit) % {reducers})")
+        by_fit = narrow_down(sums, self._shards, self._fan_in).repartitionById(reducers, reducer)
+        growing = {fit: step._replace(recent=()) for fit, step in steps.items()}
+        outcomes = by_fit.mapInArrow(partial(self._work.choose_splits, growing), from_arrow_schema(_OUTCOMES))
+        return {
+            fit: Outcome(np.array(confusion), loss, list(map(Tree.from_lists, trees)))
+            for fit, confusion, loss, trees in outcomes.collect()
+        }
 
     def store_margins(self, recent: Mapping[int, Sequence[Tree]]) -> None:
         """Add the running fits' recent trees to their margins, and write those to shared storage.
 
         That bounds both the trees that a pass has to apply and what is redone when an executor is lost.
         """
-        advance = partial(_advance, recent=recent, classes=self._classes)
-        folder = scratch_folder(self._spark, "margins")
-        stored = materialize(self._blocks.mapInArrow(advance, self._blocks.schema), folder)
+        advanced = self._store(self._blocks.mapInArrow(partial(self._work.advance, recent), self._blocks.schema))
         self.close()
-        self._blocks, self._checkpoint = stored.repartitionById(self._tasks, "task").persist(), folder
+        self._blocks, self._folder = advanced
 
     def close(self) -> None:
         """Release the cached rows and the stored margins."""
         self._blocks.unpersist()
-        if self._checkpoint:
-            self._checkpoint.remove()
-
-
-def _current_margins(row: dict, recent: Mapping[int, Sequence[Tree]], classes: int) -> dict[int, np.ndarray]:
-    """A block's margins under each fit of its team that is still running."""
-    codes, margins = Block.from_row(row).codes, {}
-    for fit, stored in row["margins"]:
-        if fit in recent:
-            start = np.frombuffer(stored) if stored else np.zeros(classes * codes.shape[1])
-            margins[fit] = add_scores(start.reshape(classes, -1), recent[fit], codes)
-    return margins
-
-
-def _sum_shard(batches: Iterator[pa.RecordBatch], orders: Broadcast, classes: int) -> Iterator[pa.RecordBatch]:
-    steps, sums = cloudpickle.loads(orders.value), {}
-    recent = {fit: step.recent for fit, step in steps.items()}
-    for batch in batches:
-        for row in batch.to_pylist():
-            for fit, margins in _current_margins(row, recent, classes).items():
-                owner = fit, row["shard"]
-                if owner not in sums:
-                    sums[owner] = StepSums(steps[fit], classes)
-                sums[owner].add(Block.from_row(row), softmax(margins))
-    for owner, totals in sums.items():
-        yield sums_row(*owner, totals.vector)
-
-
-def _choose_splits(parts: pa.Table | pa.RecordBatch, orders: Broadcast, classes: int) -> pa.RecordBatch:
-    fit = parts["fit"][0].as_py()
-    totals = StepSums(cloudpickle.loads(orders.value)[fit], classes, total_of(parts))
-    trees = [tree.as_lists() for tree in totals.grown_trees()]
-    return pa.record_batch([[fit], [totals.confusion.tolist()], [totals.loss.tolist()], [trees]], schema=_OUTCOMES)
-
-
-def _advance(
-    batches: Iterator[pa.RecordBatch], recent: Mapping[int, Sequence[Tree]], classes: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            margins = [(fit, values.tobytes()) for fit, values in _current_margins(row, recent, classes).items()]
-            yield pa.RecordBatch.from_pylist([row | {"margins": margins}], batch.schema)
+        self._folder.remove()
+
+
+def _without_replanning(spark: SparkSession) -> SparkSession:
+    """A like session without adaptive execution. A pass is laid out already, and is then one job instead of two."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+class _TaskWork(NamedTuple):
+    """What the tasks do with blocks and with sums."""
+
+    bin_of_code: Sequence[np.ndarray]
+    classes: int
+
+    def _running(self, row: dict, recent: Mapping[int, Sequence[Tree]]) -> Iterator[tuple[int, Block, np.ndarray]]:
+        """Each fit of a block's team that is still running, with the block in its bins and its current margins."""
+        for fit, stored in row["margins"]:
+            if fit in recent:
+                block = Block.from_row(row, self.bin_of_code[fit])
+                start = np.frombuffer(stored) if stored else np.zeros(self.classes * len(block.targets))
+                yield fit, block, add_scores(start.reshape(self.classes, -1), recent[fit], block.codes)
+
+    def sum_shard(self, steps: Mapping[int, Step], batches: Batches) -> Batches:
+        recent, sums = {fit: step.recent for fit, step in steps.items()}, {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                for fit, block, margins in self._running(row, recent):
+                    owner = fit, row["shard"]
+                    if owner not in sums:
+                        sums[owner] = StepSums(steps[fit], self.classes)
+                    sums[owner].add(block, softmax(margins))
+        for owner, totals in sums.items():
+            yield sums_row(*owner, totals.vector)
+
+    def choose_splits(self, steps: Mapping[int, Step], batches: Batches) -> Batches:
+        vectors = {}
+        for batch in batches:
+            for fit, part in zip(batch["fit"].to_pylist(), batch["sums"], strict=True):
+                vectors[fit] = vectors.get(fit, 0) + np.frombuffer(part.as_buffer())
+        for fit, vector in vectors.items():
+            totals = StepSums(steps[fit], self.classes, vector)
+            trees = [tree.as_lists() for tree in totals.grown_trees()]
+            outcome = fit, totals.confusion.tolist(), totals.loss.tolist(), trees
+            yield pa.record_batch([[field] for field in outcome], schema=_OUTCOMES)
+
+    def advance(self, recent: Mapping[int, Sequence[Tree]], batches: Batches) -> Batches:
+        for batch in batches:
+            for row in batch.to_pylist():
+                margins = [(fit, values.tobytes()) for fit, _, values in self._running(row, recent)]
+                yield pa.RecordBatch.from_pylist([row | {"margins": margins}], batch.schema)

@@ -5,10 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Bin 0 is for missing values; the others hold equal shares of a feature's training values.
-BINS = 32
-_NO_SPLIT = BINS - 1
-
 
 class Tree(NamedTuple):
     """A full binary tree. Node ``i`` sends a row to node ``2i + 2`` if its feature exceeds its threshold.
@@ -53,6 +49,7 @@ SEEDLING = Tree(np.empty(0, int), np.empty(0, int), np.empty(0))
 class GrowthRules(NamedTuple):
     """What limits a split and shrinks a leaf. The estimator's params of the same names say more."""
 
+    maxBins: int
     maxLeaves: int
     symmetric: bool
     minLeafWeight: float
@@ -92,14 +89,14 @@ def deepen(tree: Tree, candidates: np.ndarray, histogram: np.ndarray, rules: Gro
     gain = quality(below) + quality(above) - quality(whole)
     gain *= (gain > 1e-9) & (np.minimum(below[0], above[0]) >= rules.minLeafWeight)
 
-    leaves = np.arange(2**tree.depth)
+    leaves, no_split = np.arange(2**tree.depth), rules.maxBins - 1
     by_leaf = gain.transpose(1, 0, 2).reshape(len(leaves), -1)
     best = np.full_like(leaves, by_leaf.sum(axis=0).argmax()) if rules.symmetric else by_leaf.argmax(axis=1)
-    best_gain, (position, cut) = by_leaf[leaves, best], np.divmod(best, BINS)
-    cut[best_gain == 0] = _NO_SPLIT
+    best_gain, (position, cut) = by_leaf[leaves, best], np.divmod(best, rules.maxBins)
+    cut[best_gain == 0] = no_split
     if rules.maxLeaves:
-        splits_left = rules.maxLeaves - 1 - np.count_nonzero(tree.thresholds != _NO_SPLIT)
-        cut[np.argsort(-best_gain, kind="stable")[splits_left:]] = _NO_SPLIT
+        splits_left = rules.maxLeaves - 1 - np.count_nonzero(tree.thresholds != no_split)
+        cut[np.argsort(-best_gain, kind="stable")[splits_left:]] = no_split
 
     children = np.stack([side[:, position, leaves, cut] for side in (below, above)], axis=-1)
     residuals, curvature = penalised(children.reshape(len(children), -1))

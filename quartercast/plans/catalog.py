@@ -26,6 +26,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
     for report in (
         training.train_and_evaluate,
+        training.train_any_classes,
         scoring.batch_score,
         families.asset_features,
         families.deposit_features,

@@ -1,31 +1,33 @@
 """The bank's model: its two base families, its meta-model, and how feature rows become examples."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.functions.banking import LABELS, target_to_label
+from quartercast.errors import SchemaError
+from quartercast.functions.banking import LABELS
+from quartercast.functions.encodings import lookup
 from quartercast.ml.boosting import BoostedTreesClassifier
-from quartercast.ml.columns import FEATURE_ARRAY, FOLD, PREDICTION, ROW_HASH, TARGET
+from quartercast.ml.columns import FEATURE_ARRAY, FOLD, PREDICTION, PROBABILITY, ROW_HASH, TARGET
 from quartercast.ml.logistic import BalancedLogisticRegression
 from quartercast.ml.params import Settings
 from quartercast.ml.search import parameter_grid
 from quartercast.ml.stacking import StackingClassifier
 from quartercast.operators.evaluation import PRED, agreement
 from quartercast.operators.profiling import as_doubles
-from quartercast.operators.splits import DEFAULT_SPLIT, SPLIT, TEST, SplitRule, with_stratified_split
-from quartercast.plans.feature_table import MODEL_FEATURES, prepare_model_inputs
+from quartercast.operators.records import require_columns
+from quartercast.operators.splits import DEFAULT_SPLIT, SPLIT, TEST, TRAIN, SplitRule, with_stratified_split
+from quartercast.plans.feature_table import MODEL_FEATURES, model_columns, prepare_model_inputs
 from quartercast.plans.labels import LABEL
 from quartercast.sources.feeds import KEY
-from quartercast.sources.scratch import cut_lineage, materialize
+from quartercast.sources.scratch import materialize
 
 SEED = DEFAULT_SPLIT.seed
 META_GRID = parameter_grid(c=[1.0, 2.0, 4.0, 0.5])
-
-# The round limit of one-off studies. Production training leaves the families' own limits in place.
-STUDY_ROUNDS = 30
+MOST_CLASSES = 100
 
 
 def family_a(rounds: int | None = None) -> BoostedTreesClassifier:
@@ -39,6 +41,7 @@ def family_a(rounds: int | None = None) -> BoostedTreesClassifier:
         featureFraction=0.6,
         l1=1.0,
         l2=1.0,
+        numClasses=len(LABELS),
         seed=SEED,
     )
 
@@ -52,6 +55,7 @@ def family_b(rounds: int | None = None) -> BoostedTreesClassifier:
         stepSize=0.05,
         featureFraction=0.6,
         l2=5.0,
+        numClasses=len(LABELS),
         seed=SEED,
     )
 
@@ -80,21 +84,51 @@ def table_examples(table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -
     return as_examples(prepare_model_inputs(table, features), features)
 
 
-def split_examples(table: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
-    """A training table as two sets of checkpointed examples: those that fits may see, and the test rows."""
-    examples = with_stratified_split(cut_lineage(table_examples(table)), KEY, TARGET, rule, FOLD)
-    is_test = F.col(SPLIT) == TEST
-    return examples.where(~is_test).drop(SPLIT), examples.where(is_test).drop(SPLIT, FOLD)
+class Examples(NamedTuple):
+    """The examples that fits may see, the test rows, and the label that each class number stands for."""
+
+    fitting: DataFrame
+    test: DataFrame
+    labels: Sequence
+
+
+def split_examples(
+    table: DataFrame, rule: SplitRule = DEFAULT_SPLIT, features: Sequence[str] = MODEL_FEATURES, target: str = LABEL
+) -> Examples:
+    """Split the rows of a stored training table that have a ``target``, which the examples carry as ``label``.
+
+    The bank's label has its three classes. Any other target has those of its train rows; validation rows of another
+    class are left out, and test rows of one can only be predicted wrongly.
+
+    The cuts are found from the key and the target alone. Split and fold are then stored once, with a column per
+    feature, so that a later job reads only what it uses.
+    """
+    require_columns(table.columns, (KEY, target, *features), "the feature table")
+    labelled = table.select(KEY, *model_columns(features), F.col(target).alias(LABEL)).dropna(subset=[LABEL])
+    rows = materialize(with_stratified_split(labelled, KEY, LABEL, rule, FOLD))
+    labels = LABELS if target == LABEL else _labels_in(rows.where(F.col(SPLIT) == TRAIN), target)
+    numbers = lookup(F.col(LABEL), {label: number for number, label in enumerate(labels)}).cast("int")
+    examples, is_test = as_examples(rows.withColumn(TARGET, numbers), features), F.col(SPLIT) == TEST
+    fitting = examples.where(~is_test).dropna(subset=[TARGET]).drop(SPLIT, LABEL)
+    return Examples(fitting, examples.where(is_test).drop(SPLIT, FOLD), labels)
+
+
+def _labels_in(rows: DataFrame, target: str) -> list:
+    labels = sorted(row[LABEL] for row in rows.select(LABEL).distinct().take(MOST_CLASSES + 1))
+    if len(labels) > MOST_CLASSES:
+        raise SchemaError(f"{target} has more than {MOST_CLASSES} values, too many for classes")
+    return labels
 
 
-def labels_and_predictions(scored: DataFrame) -> DataFrame:
-    """Add ``label``, where the truth is known, and ``pred`` to scored examples, both on the bank's scale."""
-    if TARGET in scored.columns:
-        scored = scored.withColumn(LABEL, target_to_label(F.col(TARGET)))
-    return scored.withColumn(PRED, target_to_label(F.col(PREDICTION)))
+def labels_and_predictions(scored: DataFrame, labels: Sequence = LABELS) -> DataFrame:
+    """Add ``label``, where the truth is known, and ``pred`` to scored examples, as labels and not class numbers."""
+    names = F.lit(list(labels))
+    if TARGET in scored.columns and LABEL not in scored.columns:
+        scored = scored.withColumn(LABEL, F.get(names, F.col(TARGET)))
+    return scored.withColumn(PRED, F.get(names, F.col(PREDICTION)))
 
 
-def measure_holdout(scored: DataFrame) -> tuple[DataFrame, float | None]:
-    """``cust_no``, ``label`` and ``pred`` of scored examples, and their kappa. The model runs only once."""
-    outcomes = materialize(labels_and_predictions(scored).select(KEY, LABEL, PRED))
-    return outcomes, agreement(outcomes, [], LABELS).first()["kappa"]
+def measure_holdout(scored: DataFrame, labels: Sequence = LABELS) -> tuple[DataFrame, float | None]:
+    """``cust_no, label, pred, probability`` of scored examples, and their kappa. The model runs only once."""
+    outcomes = materialize(labels_and_predictions(scored, labels).select(KEY, LABEL, PRED, PROBABILITY))
+    return outcomes, agreement(outcomes, [], labels).first()["kappa"]

@@ -11,6 +11,7 @@ from tests.helpers import kappa_of
 from tests.planted import Planted, column_matrix, planted
 
 DATA = planted(1200)
+BINS_AND_FOLDS = [(3, None), (256, 0), (256, 1)]
 LEARNER = BoostedTreesClassifier(
     maxIter=60, maxDepth=3, maxLeaves=6, stepSize=0.5, rowFraction=0.7, featureFraction=0.7, l1=0.5, patience=4
 )
@@ -45,6 +46,47 @@ def test_stumps_match_an_exhaustive_search(spark):
     assert column_matrix(fitted.transform(examples)) == pytest.approx(expected, abs=1e-4)
 
 
+def brute_force_staggered(values: np.ndarray, targets: np.ndarray, rounds: int, depth: int) -> np.ndarray:
+    """Each pass starts a tree and splits every leaf of all unfinished trees, as sets of rows, on today's residuals."""
+    margins, growing = np.zeros((len(values), 3)), []
+    splits = [column > cut for column in values.T for cut in [-np.inf, *np.unique(column[~np.isnan(column)])]]
+
+    def probabilities():
+        return np.exp(margins) / np.exp(margins).sum(axis=1, keepdims=True)
+
+    def sums(rows):
+        p = probabilities()[rows]
+        return (np.eye(3)[targets[rows]] - p).sum(axis=0), (p * (1 - p)).sum() / 2 + 3.0
+
+    def best_halves(leaf):
+        halves = ((leaf & ~right, leaf & right) for right in splits)
+        return max(halves, key=lambda pair: sum(total @ total / weight for total, weight in map(sums, pair)))
+
+    for passes in range(rounds + depth - 1):
+        growing += [[np.ones(len(values), bool)]] * (passes < rounds)
+        growing = [[half for leaf in tree for half in best_halves(leaf)] for tree in growing]
+        for leaf in growing.pop(0) if len(growing[0]) == 2**depth else []:
+            margins[leaf] += 0.4 * np.divide(*sums(leaf))
+    return probabilities()
+
+
+def test_deeper_trees_match_an_exhaustive_search_on_the_same_older_residuals(spark):
+    coarse = Planted(DATA.values.round().clip(-1, 1), DATA.targets, np.zeros_like(DATA.folds))
+    examples = coarse.frame(spark)
+    fitted = BoostedTreesClassifier(maxIter=5, maxDepth=3, stepSize=0.4, l2=3.0, minLeafWeight=0.0).fit(examples)
+    expected = brute_force_staggered(coarse.values, coarse.targets, rounds=5, depth=3)
+    assert column_matrix(fitted.transform(examples)) == pytest.approx(expected, abs=1e-4)
+
+
+def test_each_learner_has_its_own_number_of_bins_and_classes_come_from_the_targets(spark):
+    values = np.arange(1000.0)[:, None]
+    examples = Planted(values, 4 * (values[:, 0] > 100), np.arange(1000) % 2).frame(spark)
+    requests = [(BoostedTreesClassifier(maxIter=1, maxDepth=1, maxBins=bins), fold) for bins, fold in BINS_AND_FOLDS]
+    coarse, *fine = (model.trees[0] for model in BoostedTreesClassifier.fit_together(examples, requests))
+    assert coarse.thresholds[0] == 499 and all(abs(tree.thresholds[0] - 100) <= 4 for tree in fine)
+    assert coarse.scores.shape == (2, 5)
+
+
 def test_the_signal_is_found_on_unseen_rows(spark, model):
     unseen = planted(1000, seed=1)
     rows = model.transform(unseen.frame(spark)).collect()
@@ -94,8 +136,9 @@ def test_losing_the_cached_rows_between_passes_changes_nothing(spark, model, mon
     assert again.getOrDefault("treeLists") == model.getOrDefault("treeLists")
 
 
-def test_labels_of_the_left_out_fold_have_no_influence(spark):
-    scrambled = DATA._replace(targets=np.where(DATA.folds == 1, 0, DATA.targets))
+def test_labels_and_values_of_the_left_out_fold_have_no_influence(spark):
+    left_out = DATA.folds == 1
+    scrambled = DATA._replace(targets=np.where(left_out, 0, DATA.targets), values=DATA.values + 9 * left_out[:, None])
     learner = BoostedTreesClassifier(maxIter=3, maxDepth=2)
     requests = [(learner, 1), (learner, 2)]
     first, second = (learner.fit_together(data.frame(spark), requests) for data in (DATA, scrambled))
@@ -120,5 +163,6 @@ def test_one_class_and_no_rows(spark):
 
 def test_work_is_divided_to_fill_the_cluster_without_oversized_tasks():
     assert Layout().divide(rows=1_000, fits=10, cores=8) == (1, 5)
-    assert Layout().divide(rows=150_000, fits=10, cores=8) == (4, 2)
+    assert Layout().divide(rows=150_000, fits=2, cores=8) == (4, 2)
+    assert Layout().divide(rows=240_000, fits=1, cores=13) == (13, 1)
     assert Layout().divide(rows=10**10, fits=10, cores=4000) == (40_000, 1)

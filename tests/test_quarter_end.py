@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from quartercast.cli import main
-from quartercast.errors import MissingInputError, SchemaError
+from quartercast.errors import MissingInputError, OtherSettingsError, SchemaError
 from quartercast.plans import feature_table_sql, sampling_sql
 from quartercast.plans.feature_store import store_features, stored_input_report
 from quartercast.plans.models import standard_ensemble
@@ -24,6 +24,8 @@ from quartercast.sources.tables import StoredTable
 from quartercast.streaming.scoring import StreamScoring
 from tests.helpers import assert_matches_sql, assert_same_rows, by_key, kappa_of
 
+TRIAL = standard_ensemble(rounds=2)
+
 
 @pytest.fixture(scope="module")
 def run(spark, awkward_tables, tmp_path_factory):
@@ -35,7 +37,7 @@ def run(spark, awkward_tables, tmp_path_factory):
         Path(unfinished, "version=1").mkdir(parents=True)
         Path(unfinished, "version=1", "part-00000.parquet").write_text("cut off, for the test")
     reports = [
-        run_quarter_end(extracts, workspace, estimator=standard_ensemble(rounds=2), stop_after=stage)
+        run_quarter_end(extracts, workspace, estimator=TRIAL, stop_after=stage)
         for stage in ("scoring_set", "history")
     ]
     predictions = StoredTable(spark, workspace.predictions).read().collect()
@@ -67,11 +69,22 @@ def test_the_build_reports_faults_in_its_input(spark, run, awkward_tables):
 def test_a_finished_run_needs_no_raw_files_and_writes_nothing_even_in_a_copy(run, tmp_path, capsys):
     shutil.copytree(run.folder / "work", tmp_path / "work")
     files = set(tmp_path.rglob("*"))
-    assert main(["quarter-end", "--csv", f"{tmp_path}/absent", "--workspace", f"{tmp_path}/work"]) == 0
+    assert main(["quarter-end", "--csv", f"{tmp_path}/absent", "--workspace", f"{tmp_path}/work", "--rounds", "2"]) == 0
     assert json.loads(capsys.readouterr().out) == dict.fromkeys(STAGES, "reused")
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_full_run_refuses_a_trial_ensemble_until_told_to_retrain(spark, run, tmp_path, capsys):
+    shutil.copytree(run.folder / "work", tmp_path / "work")
+    command = ["quarter-end", "--csv", f"{tmp_path}/absent", "--workspace", f"{tmp_path}/work"]
+    assert main(command) == 1 and "other settings" in capsys.readouterr().err
+    for job in (train_ensemble, train_or_score):
+        with pytest.raises(OtherSettingsError):
+            job(spark, run.workspace)
+    assert main([*command, "--rounds", "1", "--retrain"]) == 0
+    assert list(json.loads(capsys.readouterr().out).values()) == ["reused", "reused", "built", "built", "built"]
+
+
 def test_a_table_of_another_window_is_not_reused(spark, run, tmp_path):
     with pytest.raises(MissingInputError):
         store_features(CsvExtracts(spark, tmp_path), SCORING, run.workspace.training)
@@ -80,8 +93,8 @@ def test_a_table_of_another_window_is_not_reused(spark, run, tmp_path):
 def test_scoring_again_gives_the_same_rows_and_does_not_double_the_history(spark, run, tmp_path):
     shutil.copytree(run.workspace.history, tmp_path / "history")
     workspace = run.workspace._replace(predictions=f"{tmp_path}/predictions", history=f"{tmp_path}/history")
-    assert train_or_score(spark, workspace) == ("score", len(run.predictions), None)
-    report = run_quarter_end(CsvExtracts(spark, tmp_path), workspace)
+    assert train_or_score(spark, workspace, estimator=TRIAL) == ("score", len(run.predictions), None)
+    report = run_quarter_end(CsvExtracts(spark, tmp_path), workspace, estimator=TRIAL)
     assert (report["ensemble"], report["predictions"], report["history"]) == ("reused", "reused", "built")
     scoring = by_key(StoredTable(spark, workspace.scoring).read())
     assert scoring.keys() == dict(run.predictions).keys() and set(dict(run.predictions).values()) <= {-1, 0, 1}
@@ -92,7 +105,7 @@ def test_scoring_again_gives_the_same_rows_and_does_not_double_the_history(spark
 
 
 def test_a_stored_ensemble_is_reused_and_measured_on_the_test_split(spark, run, awkward_tables):
-    result = train_ensemble(spark, run.workspace)
+    result = train_ensemble(spark, run.workspace, TRIAL)
     test_split = f"SELECT cust_no, label FROM ({sampling_sql.STRATIFIED_SPLIT}) WHERE split = 'test'"
     assert not result.trained
     assert {name: list(models) for name, models in result.ensemble.model.families.items()} == {

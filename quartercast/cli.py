@@ -1,6 +1,7 @@
 """Build customer features, train the ensemble and score a quarter, on Spark."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -10,6 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from quartercast.errors import QuartercastError
+from quartercast.plans.backcheck import backcheck_predictions, stored_backchecks
 from quartercast.plans.catalog import REPORTS
 from quartercast.plans.families import cohort_members
 from quartercast.plans.feature_store import backfill_features, store_features
@@ -44,13 +46,13 @@ FEED_JOBS = {
 def _extracts(spark: SparkSession, args: Arguments) -> Extracts:
     if args.parquet:
         return ParquetExtracts(spark, args.parquet)
-    dialect = CsvDialect(line_breaks=not args.single_line, loose_numbers=args.loose_numbers)
+    dialect = CsvDialect(line_breaks=args.line_breaks, loose_numbers=args.loose_numbers)
     return CsvExtracts(spark, args.csv, dict(args.subfolder), dialect, args.key_type)
 
 
 def _features(spark: SparkSession, args: Arguments) -> dict:
-    window = QuarterWindow(args.as_of, args.months, labelled=not args.unlabelled)
-    built = store_features(_extracts(spark, args), window, args.out, args.rebuild)
+    window = QuarterWindow(args.as_of, args.months, labelled=not args.unlabelled, opening=args.opening)
+    built = store_features(_extracts(spark, args), window, args.out, args.rebuild, strict=args.strict)
     return {"table": args.out, "status": "built" if built else "reused"}
 
 
@@ -65,24 +67,35 @@ def _backfill(spark: SparkSession, args: Arguments) -> dict:
 
 def _model(spark: SparkSession, args: Arguments) -> dict:
     estimator = standard_ensemble(args.rounds, args.base_grids)
-    return train_or_score(spark, Workspace.under(args.workspace), args.mode, estimator)._asdict()
+    return train_or_score(spark, Workspace.under(args.workspace), args.mode, estimator, args.retrain)._asdict()
 
 
 def _quarter_end(spark: SparkSession, args: Arguments) -> dict:
     scoring = QuarterWindow(args.as_of, labelled=False)
     workspace, estimator = Workspace.under(args.workspace), standard_ensemble(args.rounds, args.base_grids)
-    return run_quarter_end(_extracts(spark, args), workspace, scoring.previous(), scoring, estimator, args.stop_after)
+    choices = estimator, args.stop_after, args.retrain, args.strict
+    return run_quarter_end(_extracts(spark, args), workspace, scoring.previous(), scoring, *choices)
+
+
+def _backcheck(spark: SparkSession, args: Arguments) -> None:
+    workspace, quarter = Workspace.under(args.workspace), QuarterWindow(args.as_of)
+    backcheck_predictions(workspace, _extracts(spark, args).raw(feeds.LATER_LABELS, [quarter.file_quarter]), [quarter])
+    stored_backchecks(spark, workspace).read().show()
 
 
 def _merge(spark: SparkSession, args: Arguments) -> dict:
     feed = MONTHLY_FEEDS[args.feed]
     panel = StoredPanel(spark, args.out, feed)
-    panel.merge(_extracts(spark, args).raw(feed))
+    panel.merge(_extracts(spark, args).raw(feed), args.year)
     return {"table": panel.current.path}
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    result = REPORTS[args.name](spark, args.parquet)
+    report = REPORTS[args.name]
+    options = {name: value for name, value in (("rounds", args.rounds), ("folder", args.folder)) if value is not None}
+    if unknown := options.keys() - inspect.signature(report).parameters.keys():
+        raise QuartercastError(f"the report {args.name} takes no --{min(unknown)}")
+    result = report(spark, args.parquet, **options)
     if args.out:
         StoredTable(spark, args.out).replace(result)
     else:
@@ -134,7 +147,9 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--subfolder", nargs=2, action="append", default=[], metavar=("FEED", "NAME"), help="where a feed's files lie"
     )
-    parser.add_argument("--single-line", action="store_true", help="no CSV value has a line break; split large files")
+    parser.add_argument(
+        "--line-breaks", nargs="+", default=[], metavar="FEED", help="feeds besides profiles whose values span lines"
+    )
     parser.add_argument("--loose-numbers", action="store_true", help="accept 3.0 for 3, and nan, NA or NULL for none")
     parser.add_argument("--key-type", choices=("bigint", "string"), default="bigint", help="type of cust_no in CSV")
 
@@ -153,9 +168,14 @@ def _add_workspace(parser: argparse.ArgumentParser) -> None:
 
 def _add_training(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rounds", type=int, help="lower the limit on boosting rounds")
+    parser.add_argument("--retrain", action="store_true", help="even if an ensemble is stored")
     parser.add_argument("--base-grids", type=json.loads, help='tune families first, e.g. {"a": [{"maxDepth": 3}, {}]}')
 
 
+def _add_strict(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="stop on unreadable dates, and list them")
+
+
 def _add_landing(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, metavar="FOLDER", help="where Parquet files arrive")
     parser.add_argument("--files-per-batch", type=int)
@@ -178,6 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
     features = command("features", _features, "store one quarter's feature table", _add_source, _add_as_of, _add_out)
     features.add_argument("--months", type=int, default=MONTHS_PER_HALF_YEAR)
     features.add_argument("--unlabelled", action="store_true", help="build a scoring table")
+    features.add_argument("--opening", action="store_true", help="the first quarter, with no labels before it")
+    _add_strict(features)
     features.add_argument("--rebuild", action="store_true", help="even if a complete table is stored")
 
     backfill = command("backfill", _backfill, "store many quarters in one table", _add_source, _add_as_of, _add_out)
@@ -187,17 +209,22 @@ def build_parser() -> argparse.ArgumentParser:
     model = command("model", _model, "train if no ensemble is stored, else score", _add_workspace, _add_training)
     model.add_argument("--mode", choices=("train", "score"))
 
-    options = _add_source, _add_as_of, _add_workspace, _add_training
+    options = _add_source, _add_as_of, _add_workspace, _add_training, _add_strict
     quarter_end = command("quarter-end", _quarter_end, "run or resume the whole quarter", *options)
     quarter_end.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
+    command("backcheck", _backcheck, "judge predictions by later labels", _add_source, _add_as_of, _add_workspace)
+
     merge = command("merge", _merge, "merge a delivery into a stored monthly panel", _add_source, _add_out)
     merge.add_argument("feed", choices=MONTHLY_FEEDS)
+    merge.add_argument("--year", type=int, required=True, help="the year in whose July the reporting year began")
 
     report = command("report", _report, "show or store a report on the landed tables")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--parquet", required=True, metavar="FOLDER")
     report.add_argument("--out", metavar="FOLDER")
+    report.add_argument("--rounds", type=int, help="lower the limit on boosting rounds")
+    report.add_argument("--folder", help="where the report keeps its models, or finds a stored ensemble")
 
     command("export", _export, "write a stored table as headed CSV", _add_out).add_argument("table")
     command("superseded", _superseded, "list the folders that a stored table no longer needs").add_argument("table")

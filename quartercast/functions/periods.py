@@ -11,6 +11,11 @@ def ordered_month(file_month: Column, first_month: int = FIRST_MONTH) -> Column:
     return F.when(file_month < first_month, file_month + 12).otherwise(file_month)
 
 
+def dated_month(day: Column) -> Column:
+    """Twelve times a date's year plus its month, so that January follows December in every year."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def calendar_month(month: int) -> int:
     """The file number, 1-12, of an ordered month."""
     return (month - 1) % 12 + 1

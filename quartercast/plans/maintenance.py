@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.concurrency import run_concurrently
+from quartercast.errors import WrongYearError
 from quartercast.operators.records import standing_rows
-from quartercast.plans.families import DEPOSIT_FEATURES, DEPOSIT_MEASURES, deposit_family
+from quartercast.plans.families import DEPOSIT_FEATURES, deposit_family
 from quartercast.plans.panels import MONTH, PANEL_KEY, with_month
 from quartercast.quarters import QuarterWindow
 from quartercast.sources.extracts import keyed_lines
 from quartercast.sources.feeds import FILE_MONTH, KEY, ROW_ID, Feed
+from quartercast.sources.keyed_tables import KeyedTable
 from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import StoredTable
 
-BUCKET = "bucket"
 STATUS = "status"
-DEFAULT_BUCKETS = 16
+REVISION = "revision"
+MOST_BROADCAST_CUSTOMERS = 2_000_000
 
 
 class StoredPanel:
-    """A monthly feed kept as one current row per customer and month, divided by month.
+    """One reporting year of a monthly feed, kept as one current row per customer and month, divided by month.
 
     Lines without a customer are kept, once each, in a table of their own.
     """
@@ -29,12 +31,17 @@ class StoredPanel:
         self.set_aside = StoredTable(spark, f"{folder}/null_keys", partition_by=MONTH)
         self._values = [ROW_ID, *feed.measures]
 
-    def merge(self, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame, year: int) -> None:
         """Take in a delivery. A line replaces the stored row, whole, only if its ``row_id`` is greater.
 
         Only the delivery's months are read and rewritten. Deliveries may come in any order and any number of
         times, so a merge that was stopped is simply run again.
+
+        Files are numbered by month alone, so a delivery names the ``year`` in whose July its reporting year began.
+        One of another year than the panel's is refused, since it would replace the same months of this one.
         """
+        if (stored_year := self.current.notes().get("year", year)) != year:
+            raise WrongYearError(f"the panel in {self.current.path} holds the year {stored_year}, not {year}")
         lines = with_month(delivery).select(*PANEL_KEY, *self._values)
 
         def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ class StoredPanel:
         run_concurrently(
             delivery.sparkSession,
             [
-                lambda: self.current.merge(keyed_lines(lines), newest),
+                lambda: self.current.merge(keyed_lines(lines), newest, year=year),
                 lambda: self.set_aside.merge(lines.where(F.col(KEY).isNull()), once_each),
             ],
         )
@@ -55,61 +62,53 @@ class StoredPanel:
 class StoredDepositFeatures:
     """A quarter's deposit features, as of its last month, that can be refreshed customer by customer.
 
-    The table is divided into buckets of customers, so a refresh rewrites only the buckets that it touches.
-    Each row remembers which write last changed it.
+    A refresh writes only the rows whose values change. Each row remembers which write last changed it.
     """
 
     def __init__(self, spark: SparkSession, path: str, window: QuarterWindow, members: DataFrame):
-        self.table = StoredTable(spark, path, partition_by=BUCKET)
+        self.table = KeyedTable(spark, path, [KEY])
         self._months = window.file_months
         self._members = members
 
-    def _features(self, lines: DataFrame, buckets: int, revision: int) -> DataFrame:
-        features = deposit_family(keyed_lines(lines), self._months).join(self._members, KEY, "left_semi")
-        bucket = F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
-        return features.withColumns({BUCKET: bucket, STATUS: F.lit("inserted"), "revision": F.lit(revision)})
+    def _features(self, lines: DataFrame, members: DataFrame) -> DataFrame:
+        return deposit_family(keyed_lines(lines), self._months).join(members, KEY, "left_semi")
 
-    def build(self, lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    def build(self, lines: DataFrame) -> None:
         """Store the features of all members from the given deposit lines."""
-        self.table.replace(_by_bucket(self._features(lines, buckets, revision=0)), buckets=buckets, revision=0)
+        features = self._features(lines, self._members)
+        self.table.stored.replace(features.withColumns({STATUS: F.lit("inserted"), REVISION: F.lit(0)}), revision=0)
+
+    def changes(self, lines: DataFrame, new_lines: DataFrame) -> DataFrame:
+        """The features, from all ``lines``, that differ from the stored ones, of the customers with ``new_lines``.
+
+        Up to ``MOST_BROADCAST_CUSTOMERS`` affected customers are sent to the scans, which drop everyone else before
+        any shuffle. Beyond that they are joined after the aggregate, where pooled customers cannot skew the join.
+        """
+        in_window = keyed_lines(new_lines).where(F.col(FILE_MONTH).isin(*self._months))
+        affected = materialize(in_window.select(KEY).distinct())
+        if affected.count() <= MOST_BROADCAST_CUSTOMERS:
+            affected = F.broadcast(affected)
+            lines = lines.join(affected, KEY, "left_semi")
+        fresh = self._features(lines, self._members.join(affected, KEY, "left_semi"))
+        values, old = F.struct(*DEPOSIT_FEATURES), F.col("old")
+        compared = fresh.join(self.table.read(affected).select(KEY, values.alias("old")), KEY, "left")
+        status = F.when(old.isNull(), "inserted").otherwise("updated")
+        return compared.where(~old.eqNullSafe(values)).select(*fresh.columns, status.alias(STATUS))
 
     def refresh(self, lines: DataFrame, new_lines: DataFrame) -> None:
-        """Recompute, from all ``lines``, the customers who have ``new_lines`` in the window, and merge them in."""
-        if not self.table.exists():
+        """Merge in the :meth:`changes`. If there are none, no row is written."""
+        if not self.table.stored.exists():
             self.build(lines)
             return
-        notes = self.table.notes()
-        buckets, revision = notes["buckets"], notes["revision"] + 1
-        in_window = F.col(FILE_MONTH).isin(*self._months)
-        affected = new_lines.where(in_window).select(KEY).distinct()
-        # Settling corrections first keeps a customer with very many lines from skewing the join.
-        panel = standing_rows(lines.where(in_window), [KEY, FILE_MONTH], [ROW_ID, *DEPOSIT_MEASURES])
-        fresh = materialize(self._features(panel.join(affected, KEY, "left_semi"), buckets, revision))
-        self.table.merge(fresh, _merge_changed, buckets=buckets, revision=revision)
+        changed, revision = materialize(self.changes(lines, new_lines)), self.table.stored.notes()[REVISION] + 1
+        if changed.isEmpty():
+            self.table.stored.annotate(revision=revision)
+        else:
+            self.table.upsert(changed.withColumn(REVISION, F.lit(revision)), revision=revision)
 
     def read(self) -> DataFrame:
         """The features, with ``status``: whether the last write inserted, updated or left each row unchanged."""
         rows = self.table.read()
-        is_recent = F.col("revision") == self.table.notes()["revision"]
+        is_recent = F.col(REVISION) == self.table.stored.notes()[REVISION]
         status = F.when(is_recent, F.col(STATUS)).otherwise("unchanged")
         return rows.select(KEY, *DEPOSIT_FEATURES, status.alias(STATUS))
-
-
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    """Keep every task from writing a file into every bucket. Spark still splits a bucket that is large."""
-    return rows.hint("rebalance", BUCKET)
-
-
-def _merge_changed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    def boxed(rows: DataFrame, name: str) -> DataFrame:
-        whole, values = F.struct(*fresh.columns), F.struct(*DEPOSIT_FEATURES)
-        return rows.select(KEY, whole.alias(name), values.alias(f"{name}_values"))
-
-    old, new = F.col("old"), F.col("new")
-    row = (
-        F.when(old.isNull(), new)
-        .when(new.isNull() | F.col("old_values").eqNullSafe(F.col("new_values")), old)
-        .otherwise(new.withField(STATUS, F.lit("updated")))
-    )
-    merged = boxed(stored, "old").join(boxed(fresh, "new"), KEY, "full").select(row.alias("row"))
-    return _by_bucket(merged.select("row.*"))

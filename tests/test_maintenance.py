@@ -1,20 +1,27 @@
 """Merging deliveries, refreshing features, rebuilding a quarter and validating a feed."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 
 from quartercast.cli import main
+from quartercast.errors import MissingInputError, WrongYearError
 from quartercast.operators.records import small_frame
+from quartercast.plans import maintenance
+from quartercast.plans.backcheck import backcheck_predictions, stored_backchecks
+from quartercast.plans.dated_panels import DatedPanel
 from quartercast.plans.maintenance import StoredDepositFeatures, StoredPanel
 from quartercast.plans.quarantine import validate_activity
-from quartercast.quarters import OPENING, TRAINING
+from quartercast.plans.quarter_end import prediction_history
+from quartercast.plans.workspace import Workspace
+from quartercast.quarters import OPENING, SCORING, TRAINING
 from quartercast.sources import feeds
 from quartercast.sources.extracts import ParquetExtracts
 from quartercast.sources.feeds_sql import BEHAVIOUR_PANEL, DEPOSIT_PANEL, moment
 from quartercast.sources.tables import StoredTable
 from quartercast.sources.versions import VersionedFolder
-from tests.helpers import assert_matches_sql, assert_same_rows, feed_lines
+from tests.helpers import assert_matches_sql, assert_same_rows, feed_lines, physical_plan
 
 
 def deposits(spark, *lines):
@@ -26,20 +33,22 @@ def test_deliveries_merge_in_any_order_and_survive_a_stop(spark, tmp_path):
     first = deposits(spark, (1, 1, 7, 1.0), (2, 1, 8, 2.0), (3, None, 8, 3.0), (3, None, 8, 3.0))
     second = deposits(spark, (4, 1, 8, float("nan")), (5, 2, 1, 5.0))
     panel = StoredPanel(spark, tmp_path, feeds.DEPOSITS)
-    panel.merge(first)
+    panel.merge(first, 2019)
     with patch.object(VersionedFolder, "complete", side_effect=OSError("stopped")), pytest.raises(OSError):
-        panel.merge(second)
+        panel.merge(second, 2019)
     assert panel.current.read().count() == 2
 
-    panel.merge(second)
+    panel.merge(second, 2019)
     assert "version=1/month=7" in panel.current.folders()
-    panel.merge(first)
+    panel.merge(first, 2019)
+    with pytest.raises(WrongYearError, match="2019, not 2020"):
+        panel.merge(deposits(spark, (9, 1, 7, 9.0)), 2020)
     assert_same_rows(panel.current.read().drop("c2").collect(), [(1, 7, 1, 1.0), (1, 8, 4, None), (2, 13, 5, 5.0)])
     assert [row.row_id for row in panel.set_aside.read().collect()] == [3]
 
 
 def test_a_delivery_merges_from_the_command_line(spark, awkward_tables, tmp_path):
-    assert main(["merge", "deposit_months", "--parquet", awkward_tables, "--out", str(tmp_path)]) == 0
+    assert main(["merge", "deposit_months", "--year", "2019", "--parquet", awkward_tables, "--out", str(tmp_path)]) == 0
     merged = StoredPanel(spark, tmp_path, feeds.DEPOSITS).current.read()
     assert_matches_sql(merged, f"SELECT cust_no, month, row_id, c1, c2 FROM {DEPOSIT_PANEL}", awkward_tables)
 
@@ -49,7 +58,7 @@ def test_a_refresh_changes_only_what_later_lines_change(spark, tmp_path):
     late = [(11, 1, 11, 4.0), (12, 2, 12, 10.0), (13, 3, 2, 99.0), (14, 5, 12, 7.0), (15, 6, 12, 7.0)]
     members = small_frame(spark, [(customer,) for customer in range(1, 6)], "cust_no bigint")
     features = StoredDepositFeatures(spark, tmp_path, TRAINING, members)
-    features.build(deposits(spark, *early), buckets=1000)
+    features.build(deposits(spark, *early))
     expected = [(1, 10.0, 6.0), (2, 10.0, None), (3, 10.0, None), (4, 10.0, None), (5, 7.0, None)]
     for changes in ({1: "updated", 5: "inserted"}, {}):
         features.refresh(deposits(spark, *early, *late), deposits(spark, *late))
@@ -57,7 +66,53 @@ def test_a_refresh_changes_only_what_later_lines_change(spark, tmp_path):
             features.read().select("cust_no", "c1", "c1_last_two_diff", "status").collect(),
             [(*row, changes.get(row[0], "unchanged")) for row in expected],
         )
-    assert sum(folder.startswith("version=1/") for folder in features.table.folders()) == 2
+    written = features.table.stored.read(with_version=True).where("version > 1").select("version", "cust_no")
+    assert sorted(written.collect()) == [(2, 1), (2, 5)]
+
+
+def test_unaffected_customers_are_dropped_before_the_shuffle_unless_too_many_are_affected(spark, tmp_path, monkeypatch):
+    early, late = deposits(spark, (1, 1, 12, 1.0), (2, 2, 12, 1.0)), deposits(spark, (3, 2, 12, 5.0))
+    features = StoredDepositFeatures(spark, tmp_path / "features", TRAINING, early.select("cust_no"))
+    features.build(early)
+    early.union(late).write.parquet(f"{tmp_path}/lines")
+    for most in (1, 0):
+        monkeypatch.setattr(maintenance, "MOST_BROADCAST_CUSTOMERS", most)
+        changes = features.changes(spark.read.parquet(f"{tmp_path}/lines"), late)
+        below_the_shuffle = physical_plan(changes).partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+        assert ("LeftSemi" in below_the_shuffle.partition("partial_max_by")[2]) or not most
+        assert changes.select("cust_no", "c1", "status").collect() == [(2, 5.0, "updated")]
+
+
+def test_a_dated_panel_keeps_every_year_and_runs_across_new_year(spark, tmp_path):
+    old = [(1, date(2019, 1, 9), 1.0), (1, date(2019, 12, 1), 2.0), (1, date(2019, 12, 31), 3.0), (1, None, 9.0)]
+    new = [(1, date(2020, 1, 1), 7.0), (1, date(2020, 3, 1), float("nan")), (None, date(2020, 1, 1), 9.0)]
+    panel = DatedPanel(spark, tmp_path, "who", "day", ["paid"])
+    for delivery in (old, new, old):
+        panel.merge(small_frame(spark, delivery, "who int, day date, paid double"))
+    assert sorted(panel.features().collect()) == [
+        (1, 2019 * 12 + 1, 1.0, None, None, None, 1.0, 1.0),
+        (1, 2019 * 12 + 12, 5.0, None, None, None, 5.0, 5.0),
+        (1, 2020 * 12 + 1, 7.0, 2.0, None, None, 12.0, 6.0),
+        (1, 2020 * 12 + 3, 0.0, None, -7.0, -5.0, 12.0, 4.0),
+    ]
+
+
+def test_later_labels_judge_the_stored_predictions_and_corrections_replace_the_figures(spark, tmp_path):
+    workspace, names = Workspace.under(str(tmp_path)), ("cust_no", "file_quarter", "label")
+
+    def judge(*labels):
+        lines = feed_lines(spark, feeds.LATER_LABELS, [dict(zip(names, line, strict=True)) for line in labels])
+        return sorted(backcheck_predictions(workspace, lines).collect())
+
+    with pytest.raises(MissingInputError):
+        judge()
+    predicted = [(key, SCORING.as_of, *pair) for key, pair in enumerate([(0, 1), (1, 0), (2, 0), (1, 1)], 1)]
+    history = small_frame(spark, predicted, "cust_no bigint, as_of date, label_pre_q int, pred int")
+    prediction_history(spark, workspace).replace(history)
+    labels = [(1, 1, 1), (2, 1, 0), (3, 1, 1), (4, 4, 1), (9, 1, 1)]
+    assert [row[4:] for row in judge(*labels)] == [(label, 3, pytest.approx(0.4), -1.0) for label in (1, 0, 1, None)]
+    judge(*labels, (3, 1, 9))
+    assert stored_backchecks(spark, workspace).read().collect() == [(SCORING.as_of, 2, 1.0, -1.0)]
 
 
 def test_rebuilding_one_quarter_leaves_the_others(spark, awkward_tables, tiny_tables, tmp_path):

@@ -126,12 +126,14 @@ def _links_in(tiled: DataFrame, nodes: DataFrame, docs: DataFrame, minhash: MinH
     max_bits = minhash.max_differing_bits()
     sketched = gather(tiled.select(*TILE, "node", "slice").join(nodes, "node"), "bands", "sketch")
     schema = ", ".join(f"{name} long" for name in (*TILE, "node", "slice"))
-    wanted = store(sketched.mapInArrow(partial(_with_candidates, max_bits), schema).join(nodes, "node"))
+    wanted = store(sketched.mapInArrow(partial(_with_candidates, max_bits), schema))
     if wanted.isEmpty():
         return wanted.selectExpr("node", "node AS root")
-    listed = store(wanted.selectExpr("node", "key AS listed_key", "doc_id AS listed_id").distinct())
+    needed = store(nodes.join(wanted, "node", "semi"))
+    listed = needed.selectExpr("node", "key AS listed_key", "doc_id AS listed_id")
     texts = docs.join(broadcast_if_small(listed), _same_row(listed, F.col("doc_id"), _row_key()))
-    complete = gather(wanted.join(texts.select("node", "text").distinct(), "node"), "bands", "sketch", "text")
+    described = texts.select("node", "text").distinct().join(needed, "node")
+    complete = gather(wanted.join(described, "node"), "bands", "sketch", "text")
     return complete.mapInArrow(partial(_confirmed_links, minhash, max_bits), "node long, root long")
 
 

@@ -29,9 +29,11 @@ def remarks():
     random = Random(0)
     phrases = [("Blockhead!", 1), ("go {} away", 1), ("away {} go", 0), ("go", 0), ("away", 0), ("", 0)]
     chosen = random.choices(phrases, k=1500)
-    said = [phrase.format(prose(random, random.randint(1, 2))) for phrase, _ in chosen]
-    texts = [f"{prose(random, 8)} {phrase} {prose(random, 8)}" for phrase in said]
-    return texts, [label for _, label in chosen]
+
+    def remark(phrase: str) -> str:
+        return f"{prose(random, 8)} {phrase.format(prose(random, random.randint(1, 2)))} {prose(random, 8)}"
+
+    return [remark(phrase) for phrase, _ in chosen], [label for _, label in chosen]
 
 
 def test_toxicity_is_learned_from_words_and_skip_grams_on_any_partitioning(spark, remarks):

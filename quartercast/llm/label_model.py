@@ -3,53 +3,48 @@
 Both steps work on *patterns*: the distinct rows of votes or features, each with the number of times that it occurs.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from quartercast.llm.arrays import sigmoid
 
-# The first guess: how often a candidate is true, and how often a labeler casts a right and a wrong vote.
-TRUE_SHARE, RIGHT_VOTE, WRONG_VOTE = 0.15, 0.3, 0.02
+# The first guess: how often a candidate is true, and how often a vote is right. It is worth this many rows.
+TRUE_SHARE, RELIABILITY, GUESSED_ROWS = 0.15, 0.94, 20
+
+
+def _log_odds(chance):
+    return np.log(chance / (1 - chance))
 
 
 class LabelModel(NamedTuple):
-    """``reliabilities[labeler, truth, vote + 1]`` is that vote's chance given the truth (Dawid and Skene, 1979)."""
+    """Each labeler's votes are right with its own chance, independently (Ratner et al., "Data programming", 2016)."""
 
     true_share: float
     reliabilities: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that each row of votes is on a true candidate."""
-        chances = np.log(self.reliabilities + 1e-12)[np.arange(votes.shape[1]), :, votes + 1].sum(axis=1)
-        return sigmoid(np.log(self.true_share / (1 - self.true_share)) + chances[:, 1] - chances[:, 0])
+        return sigmoid(_log_odds(self.true_share) + votes @ _log_odds(self.reliabilities))
 
 
-def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, possible: Sequence[Sequence[int]], anchor: float = 1.0
-) -> LabelModel:
-    """Estimate reliabilities by expectation-maximisation. ``possible`` lists the votes that each labeler can cast.
+def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+    """Estimate the reliabilities and the share of true candidates by expectation-maximisation.
 
-    The first guess stays in as ``anchor`` times the data, plus a few rows. Votes alone cannot tell which class is the
-    true one, or that there is only one; without an anchor they would be split in two on noise.
+    Only agreement and conflict say anything about a labeler, so a vote that stands alone counts at the first guess.
+    No labeler is taken to be worse than chance, and the guessed share of true candidates keeps two thirds of the
+    weight. Without that, a large corpus of one kind of row could talk the model into anything.
     """
-    guess = np.zeros((len(possible), 2, 3))
-    for labeler, options in enumerate(possible):
-        for vote in options:
-            guess[labeler, :, vote + 1] = (WRONG_VOTE, RIGHT_VOTE)[::vote]
-    guess[:, :, 1] = 1 - guess.sum(axis=2)
-    cast = votes[:, :, None] == np.arange(-1, 2)
-    pseudo = (anchor * counts.sum() + 20) * np.array([1 - TRUE_SHARE, TRUE_SHARE])
-    model = LabelModel(TRUE_SHARE, guess)
+    contested = counts * (np.count_nonzero(votes, axis=1) > 1)
+    tested = contested @ np.abs(votes)
+    guessed = (counts - contested) @ np.abs(votes) + GUESSED_ROWS
+    rows, model = counts.sum(), LabelModel(TRUE_SHARE, np.full(votes.shape[1], RELIABILITY))
     for _ in range(500):
         truth = model.posterior(votes)
-        by_class = counts[:, None] * np.column_stack([1 - truth, truth])
-        sizes = by_class.sum(axis=0)
-        seen = np.einsum("pc,plv->lcv", by_class, cast) + (anchor * sizes[:, None] + 10) * guess
-        true_share = (sizes + pseudo)[1] / (sizes + pseudo).sum()
-        previous, model = model, LabelModel(true_share, seen / seen.sum(axis=2, keepdims=True))
-        if np.abs(model.reliabilities - previous.reliabilities).max() < 1e-9:
+        right = (contested * truth) @ (votes > 0) + (contested * (1 - truth)) @ (votes < 0)
+        true_share = TRUE_SHARE + (counts @ truth - TRUE_SHARE * rows) / (3 * rows + GUESSED_ROWS)
+        model = LabelModel(true_share, np.maximum((right + RELIABILITY * guessed) / (tested + guessed), 0.5))
+        if np.abs(model.posterior(votes) - truth).max(initial=0) < 1e-9:
             break
     return model
 

@@ -69,7 +69,7 @@ class SpanClassifier(NamedTuple):
         for number, kind in enumerate(KINDS):
             seen = np.array([row.features for row in counted if row.kind == number], int).reshape(-1, possible.shape[1])
             counts = np.array([row["count"] for row in counted if row.kind == number], float)
-            models[kind.name] = model = fit_label_model(seen[:, : len(LABELERS)], counts, list(LABELERS.values()))
+            models[kind.name] = model = fit_label_model(seen[:, : len(LABELERS)], counts)
             features = np.vstack([seen, possible])
             weights = np.append(counts / (counts.sum() + 1), np.full(len(possible), 1 / len(possible)))
             targets = model.posterior(features[:, : len(LABELERS)])

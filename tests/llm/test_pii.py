@@ -22,7 +22,8 @@ REDACTED = {
     "pay GB82 WEST 1234 5698 7654 32 or kim [at] example [dot] org": "pay [ACCOUNT] or [SPELLED_EMAIL]",
     "4111111111111111 5500005555555559": "[ACCOUNT] [ACCOUNT]",
 }
-CLEAN = [None, "", f"commit {KEY}", "Apache License, Version 2.0", "Der Der Der", "2020-01-31 order 1234567890123456"]
+CLEAN = [None, "", f"commit {KEY}", "Apache License, Version 2.0", "Der Der Der", "Chen Chen"]
+CLEAN += ["2020-01-31 order 1234567890123456"]
 
 
 def luhn(digits):
@@ -82,13 +83,20 @@ def test_expectation_maximisation_tells_reliable_labelers_from_a_random_one():
     truth = random.choice([-1, 1], 20_000)
     right = random.random((len(truth), 6)) < accuracies
     votes = truth[:, None] * np.where(right, 1, -1) * (random.random(right.shape) < 0.8)
-    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True), [(-1, 1)] * 6)
-    odds = model.reliabilities[:, 1, 2] / model.reliabilities[:, 0, 2]
-    assert odds[0] > odds[1] > odds[3] > odds[4]
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert model.reliabilities == pytest.approx(accuracies, abs=0.1)
     by_model, by_majority = model.posterior(votes) > 0.5, votes.sum(axis=1) > 0
     assert np.mean(by_model == (truth > 0)) > np.mean(by_majority == (truth > 0)) + 0.02
 
 
+@pytest.mark.parametrize("scale", [1, 10**3, 10**9])
+@pytest.mark.parametrize("commonest", [(1, 0), (-1, 0), (0, 0)])
+def test_decisions_do_not_drift_as_one_kind_of_row_fills_the_corpus(scale, commonest):
+    votes = np.array([commonest, (1, 0), (-1, 0), (0, 0), (1, 1)])
+    model = fit_label_model(votes, scale * np.array([1000, 1, 1, 1, 1]))
+    assert (model.posterior(votes[1:]) > 0.5).tolist() == [True, False, False, True]
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert find_personal_data(docs, SpanClassifier.fit(docs)).collect() == []

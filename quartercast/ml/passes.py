@@ -5,7 +5,9 @@ two megabytes per fit, and are added up in shuffles of bounded fan-in. The task
 the splits, and only the deepened trees come back.
 """
 
+import gc
 import math
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +29,8 @@ from quartercast.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Task code arrives anew with every task, so a worker can remember things only in its process.
+_FROZEN_WORKER = "QUARTERCAST_FROZEN_WORKER"
 _INTEGERS, _MATRIX = pa.list_(pa.int64()), pa.list_(pa.list_(pa.float64()))
 _OUTCOMES = pa.schema(
     {
@@ -131,6 +135,13 @@ def _without_replanning(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _spare_modules_from_collection() -> None:
+    """A Python worker collects garbage after every task, and walking its imported modules takes longer than a pass."""
+    if os.environ.get(_FROZEN_WORKER) != str(os.getpid()):
+        os.environ[_FROZEN_WORKER] = str(os.getpid())
+        gc.freeze()
+
+
 class _TaskWork(NamedTuple):
     """What the tasks do with blocks and with sums."""
 
@@ -146,6 +157,7 @@ class _TaskWork(NamedTuple):
                 yield fit, block, add_scores(start.reshape(self.classes, -1), recent[fit], block.codes)
 
     def sum_shard(self, steps: Mapping[int, Step], batches: Batches) -> Batches:
+        _spare_modules_from_collection()
         recent, sums = {fit: step.recent for fit, step in steps.items()}, {}
         for batch in batches:
             for row in batch.to_pylist():
@@ -158,6 +170,7 @@ class _TaskWork(NamedTuple):
             yield sums_row(*owner, totals.vector)
 
     def choose_splits(self, steps: Mapping[int, Step], batches: Batches) -> Batches:
+        _spare_modules_from_collection()
         vectors = {}
         for batch in batches:
             for fit, part in zip(batch["fit"].to_pylist(), batch["sums"], strict=True):

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.metrics import cohen_kappa
-from quartercast.ml.columns import DEFAULT_CLASSES, TARGET
+from quartercast.ml.columns import TARGET, class_count
 from quartercast.ml.params import param
 
 
 class KappaEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Unweighted kappa of zero-based classes, for ``CrossValidator`` and the like; NaN if it is undefined."""
 
-    numClasses = param("numClasses", "number of classes", TypeConverters.toInt)
+    numClasses = param("numClasses", "number of classes; 0 to go by the labels", TypeConverters.toInt)
 
     def __init__(self, **params):
         super().__init__()
-        self._setDefault(labelCol=TARGET, numClasses=DEFAULT_CLASSES)
+        self._setDefault(labelCol=TARGET, numClasses=0)
         self._set(**params)
 
     def _evaluate(self, dataset: DataFrame) -> float:
         truth, pred = F.col(self.getLabelCol()), F.col(self.getPredictionCol())
-        kappa = dataset.agg(cohen_kappa(truth, pred, range(self.getOrDefault(self.numClasses)))).first()[0]
+        classes = class_count(dataset.select(truth.cast("int").alias(TARGET)), self.getOrDefault(self.numClasses))
+        kappa = dataset.agg(cohen_kappa(truth, pred, range(classes))).first()[0]
         return float("nan") if kappa is None else kappa

@@ -27,7 +27,7 @@ def _level2_examples(extracts: Extracts) -> DataFrame:
 
 
 def _fit_and_store(examples: DataFrame, settings: Settings, path: str | None) -> Transformer:
-    model = BalancedLogisticRegression(**settings).fit(examples)
+    model = BalancedLogisticRegression(numClasses=len(LABELS), **settings).fit(examples)
     versions = VersionedFolder(examples.sparkSession, path or scratch_folder(examples.sparkSession, "meta-model").path)
     folder = versions.next_folder()
     model.save(folder)
@@ -51,7 +51,7 @@ def meta_grid_search(
 ) -> DataFrame:
     """Each candidate C's mean cross-validated kappa. The best is fitted again, to all rows, and stored."""
     examples = _level2_examples(ParquetExtracts(spark, data_dir))
-    search = grid_search(BalancedLogisticRegression(), grid, examples)
+    search = grid_search(BalancedLogisticRegression(), grid, examples, classes=len(LABELS))
     _fit_and_store(examples, search.best_settings, model_path)
     candidates = [
         (number, settings["c"], len(search.defined_scores(number)), search.mean_score(number), number == search.best)
@@ -63,7 +63,7 @@ def meta_grid_search(
 def stacked_predict(spark: SparkSession, data_dir: str, c: float = 1.0, path: str | None = None) -> DataFrame:
     """The meta-model's probabilities and class for each held-out customer. The classes are also stored in ``path``."""
     extracts = ParquetExtracts(spark, data_dir)
-    model = BalancedLogisticRegression(c=c).fit(_level2_examples(extracts))
+    model = BalancedLogisticRegression(c=c, numClasses=len(LABELS)).fit(_level2_examples(extracts))
     held_out = as_examples(level2_scoring_rows(extracts), level2_columns())
     scored = materialize(labels_and_predictions(model.transform(held_out)).select(KEY, *_fitted_probabilities(), PRED))
     StoredTable(spark, path or scratch_folder(spark, "predictions").path).replace(scored.select(KEY, PRED))

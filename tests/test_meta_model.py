@@ -56,7 +56,7 @@ def test_the_fit_agrees_with_mllib(spark):
 @pytest.mark.parametrize("targets", [np.where(DATA.targets == 1, 0, DATA.targets), np.full(400, 1)])
 def test_a_class_without_rows_gets_no_probability(spark, targets):
     examples = DATA._replace(targets=targets).frame(spark)
-    fitted = column_matrix(BalancedLogisticRegression().fit(examples).transform(examples))
+    fitted = column_matrix(BalancedLogisticRegression(numClasses=3).fit(examples).transform(examples))
     assert fitted == pytest.approx(descend(DATA.values, targets, 1.0, DATA.values), abs=1e-7)
     assert not fitted[:, sorted({0, 1, 2} - set(targets))].any()
 

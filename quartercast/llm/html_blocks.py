@@ -30,7 +30,7 @@ FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 MODIFIER_WORDS = frozenset("category has layout no open tag with".split())
-AFTERWORD = re.compile(r"(?i)(?:\w+ ){0,2}(?:comments?|discussion|related|replies|reply|responses)(?: \S+)?\W*")
+AFTERWORD = re.compile(r"(?i)(?:\w+ ){0,2}(?:comments?|replies|reply|related (?:articles|links|posts|stories))[\W\d]*")
 NOTICE = re.compile(r"©|\b(?:advertisement|all rights reserved|cookies|log in|privacy|sign up|sponsored|subscribe)\b")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -163,7 +163,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 
 def _zones(blocks: list[Block]) -> list[str]:
-    """What the markup says of each block, going by the clearest sign of an article that the page has."""
+    """What markup and headings say of each block, going by the clearest sign of an article that the page has."""
     content = set().union(*(element.marks for *_, element in blocks if not element.is_furniture))
     sign = next((mark for mark in ("in:article", "article", "named_article") if mark in content), None)
     zones, afterword = [], range(0)
@@ -171,7 +171,7 @@ def _zones(blocks: list[Block]) -> list[str]:
         if number and element.tag in ("h2", "h3", "h4") and len(text) < 40 and AFTERWORD.fullmatch(text):
             afterword = element.container.blocks
         if element.is_furniture or number in afterword:
-            zones.append("furniture" if element.is_furniture else "afterword")
+            zones.append("furniture")
         else:
             zones.append("unmarked" if not sign else sign if sign in element.marks else "outside")
     return zones
@@ -189,7 +189,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     zones, holders = _zones(blocks), [_holder(block.element.container) for block in blocks]
     prose, links, weight = Counter(), Counter(), Counter()
     for (text, linked, element), zone, holder in zip(blocks, zones, holders, strict=True):
-        unlinked = max(len(text) - linked, 0) * (zone not in ("furniture", "afterword", "outside"))
+        unlinked = max(len(text) - linked, 0) * (zone not in ("furniture", "outside"))
         prose[holder] += unlinked
         links[holder] += linked
         weight[holder] += unlinked + 200 * (unlinked > 0 and element.tag == "h1")
@@ -210,5 +210,5 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"links_around:{links[holder] > prose[holder]}",
             f"notice:{len(text) < 300 and bool(NOTICE.search(text.lower()))}:{zone == 'in:article'}",
         ]
-        features.append([*own, *element.marks])
+        features.append([*own, *(element.marks | {zone} if zone == "furniture" else element.marks)])
     return features

@@ -22,6 +22,7 @@ ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"},
 ARTICLE_TAGS = frozenset({"article", "main"})
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 CONTAINER_TAGS = ARTICLE_TAGS | FURNITURE_TAGS | {"div", "form", "section", "td"}
+NOTED_TAGS = CONTAINER_TAGS | set("address blockquote dl figcaption figure h1 h2 h3 h4 li ol p pre table ul".split())
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -67,7 +68,7 @@ class Block(NamedTuple):
 
 def _marks(tag: str, attributes: dict, inherited: frozenset[str]) -> frozenset[str]:
     """Add the features of one element. Names on the whole page, or like ``has-sidebar``, describe no part of it."""
-    marks = {f"in:{tag}" if "-" not in tag else "in:div"}
+    marks = {f"in:{tag}"} if tag in NOTED_TAGS else set()
     if tag in FURNITURE_TAGS:
         marks.add("furniture")
     elif tag in ARTICLE_TAGS:

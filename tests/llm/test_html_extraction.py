@@ -21,7 +21,7 @@ PAGES, LABELLED = "page_id long, url string, html string", "html string, text st
         ("<div>a<ul><li>b<li>c</ul>d</div></span></div>e", ["a", "b", "c", "d", "e"]),
         ("<p>a<span hidden>x</span>b<svg><g>y</g></svg>c</p><div style='display: none'><p>z</div>d", ["abc", "d"]),
         ("<p>1 < 2 <![if x]><![bogus[ y ]]>ok", ["1 < 2 ok"]),
-        ("<div>" * 20_000 + "deep" + "</p>" * 20_000, ["deep"]),
+        ("".join(f"<div><t{number}>" for number in range(20_000)) + "deep" + "</p>" * 20_000, ["deep"]),
     ],
     ids=["unseen", "inline", "nested", "hidden", "broken", "deep"],
 )

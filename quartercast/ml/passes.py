@@ -23,7 +23,7 @@ from quartercast.ml.binning import Block, pack_blocks, shared_codes
 from quartercast.ml.columns import ROW_HASH
 from quartercast.ml.gradients import Step, StepSums
 from quartercast.ml.trees import Tree, add_scores
-from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row
+from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row, unpacked
 from quartercast.sources.files import TemporaryFolder
 from quartercast.sources.scratch import scratch_folder
 
@@ -174,7 +174,7 @@ class _TaskWork(NamedTuple):
         vectors = {}
         for batch in batches:
             for fit, part in zip(batch["fit"].to_pylist(), batch["sums"], strict=True):
-                vectors[fit] = vectors.get(fit, 0) + np.frombuffer(part.as_buffer())
+                vectors[fit] = vectors.get(fit, 0) + unpacked(part)
         for fit, vector in vectors.items():
             totals = StepSums(steps[fit], self.classes, vector)
             trees = [tree.as_lists() for tree in totals.grown_trees()]

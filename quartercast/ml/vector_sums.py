@@ -12,13 +12,20 @@ FAN_IN = 32
 
 
 def sums_row(fit: int, shard: int, vector: np.ndarray) -> pa.RecordBatch:
-    """One shard's vector for one fit."""
-    return pa.record_batch({"fit": [fit], "shard": [shard], "sums": [vector.tobytes()]})
+    """One shard's vector for one fit, after its size. Sums on a grid are mostly zero bytes, so they are compressed."""
+    packed = vector.nbytes.to_bytes(8) + pa.compress(vector, "zstd", asbytes=True)
+    return pa.record_batch({"fit": [fit], "shard": [shard], "sums": [packed]})
+
+
+def unpacked(sums: pa.BinaryScalar) -> np.ndarray:
+    """The vector in a row of :func:`sums_row`."""
+    packed = sums.as_py()
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"))
 
 
 def total_of(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The sum of the rows' vectors."""
-    return sum(np.frombuffer(vector.as_buffer()) for vector in parts["sums"])
+    return sum(map(unpacked, parts["sums"]))
 
 
 def narrow_down(sums: DataFrame, shards: int, fan_in: int = FAN_IN) -> DataFrame:

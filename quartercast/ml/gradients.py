@@ -31,6 +31,18 @@ class Step(NamedTuple):
     row_salt: int
     rules: GrowthRules
 
+    def plain(self) -> tuple:
+        """The step without this package's classes, whose code would otherwise be sent along with it."""
+        recent, growing = (list(map(tuple, trees)) for trees in (self.recent, self.growing))
+        return tuple(self._replace(recent=recent, growing=growing, rules=tuple(self.rules)))
+
+    @classmethod
+    def from_plain(cls, values: tuple) -> "Step":
+        """The reverse of :meth:`plain`."""
+        step = cls(*values)
+        recent, growing = (list(map(Tree._make, trees)) for trees in (step.recent, step.growing))
+        return step._replace(recent=recent, growing=growing, rules=GrowthRules(*step.rules))
+
 
 class StepSums:
     """Named views of one flat ``vector``, so that the sums of different tasks can simply be added.

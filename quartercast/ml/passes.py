@@ -5,11 +5,8 @@ two megabytes per fit, and are added up in shuffles of bounded fan-in. The task
 the splits, and only the deepened trees come back.
 """
 
-import gc
 import math
-import os
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +19,7 @@ from quartercast.functions.matrices import softmax
 from quartercast.ml.binning import Block, pack_blocks, shared_codes
 from quartercast.ml.columns import ROW_HASH
 from quartercast.ml.gradients import Step, StepSums
+from quartercast.ml.shared_work import SharedWork
 from quartercast.ml.trees import Tree, add_scores
 from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row, unpacked
 from quartercast.sources.files import TemporaryFolder
@@ -29,8 +27,6 @@ from quartercast.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-# Task code arrives anew with every task, so a worker can remember things only in its process.
-_FROZEN_WORKER = "QUARTERCAST_FROZEN_WORKER"
 _INTEGERS, _MATRIX = pa.list_(pa.int64()), pa.list_(pa.list_(pa.float64()))
 _OUTCOMES = pa.schema(
     {
@@ -81,7 +77,7 @@ class BoostingRows:
         self._shards, teams = layout.divide(row_count, len(edges), self._spark.sparkContext.defaultParallelism)
         self._tasks, self._fan_in = self._shards * teams, layout.fan_in
         shared_edges, bin_of_code = shared_codes(edges)
-        self._work = _TaskWork(bin_of_code, classes)
+        self._work = SharedWork(self._spark, _TaskWork(bin_of_code, classes))
 
         team_fits = F.sequence(F.col("team"), F.lit(len(edges) - 1), F.lit(teams))
         no_margins = F.map_from_arrays(team_fits, F.array_repeat(F.lit(None).cast("binary"), F.size(team_fits)))
@@ -100,12 +96,13 @@ class BoostingRows:
 
     def run_pass(self, steps: Mapping[int, Step]) -> dict[int, Outcome]:
         """Take one step for each of the fits, in one pass over all rows. A step holds a few dozen trees."""
-        sums = self._blocks.mapInArrow(partial(self._work.sum_shard, steps), SUMS_SCHEMA)
+        whole = {fit: step.plain() for fit, step in steps.items()}
+        sums = self._blocks.mapInArrow(self._work.task(_TaskWork.sum_shard, whole), SUMS_SCHEMA)
         reducers = min(len(steps), self._tasks)
         reducer = F.expr(f"int(array_position(array({', '.join(map(str, steps))}), fit) % {reducers})")
         by_fit = narrow_down(sums, self._shards, self._fan_in).repartitionById(reducers, reducer)
-        growing = {fit: step._replace(recent=()) for fit, step in steps.items()}
-        outcomes = by_fit.mapInArrow(partial(self._work.choose_splits, growing), from_arrow_schema(_OUTCOMES))
+        growing = {fit: step._replace(recent=()).plain() for fit, step in steps.items()}
+        outcomes = by_fit.mapInArrow(self._work.task(_TaskWork.choose_splits, growing), from_arrow_schema(_OUTCOMES))
         return {
             fit: Outcome(np.array(confusion), loss, list(map(Tree.from_lists, trees)))
             for fit, confusion, loss, trees in outcomes.collect()
@@ -116,15 +113,20 @@ class BoostingRows:
 
         That bounds both the trees that a pass has to apply and what is redone when an executor is lost.
         """
-        advanced = self._store(self._blocks.mapInArrow(partial(self._work.advance, recent), self._blocks.schema))
-        self.close()
+        advance = self._work.task(_TaskWork.advance, {fit: list(map(tuple, trees)) for fit, trees in recent.items()})
+        advanced = self._store(self._blocks.mapInArrow(advance, self._blocks.schema))
+        self._release_blocks()
         self._blocks, self._folder = advanced
 
-    def close(self) -> None:
-        """Release the cached rows and the stored margins."""
+    def _release_blocks(self) -> None:
         self._blocks.unpersist()
         self._folder.remove()
 
+    def close(self) -> None:
+        """Release the cached rows, the stored margins and the task code."""
+        self._release_blocks()
+        self._work.close()
+
 
 def _without_replanning(spark: SparkSession) -> SparkSession:
     """A like session without adaptive execution. A pass is laid out already, and is then one job instead of two."""
@@ -135,15 +137,8 @@ def _without_replanning(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _spare_modules_from_collection() -> None:
-    """A Python worker collects garbage after every task, and walking its imported modules takes longer than a pass."""
-    if os.environ.get(_FROZEN_WORKER) != str(os.getpid()):
-        os.environ[_FROZEN_WORKER] = str(os.getpid())
-        gc.freeze()
-
-
 class _TaskWork(NamedTuple):
-    """What the tasks do with blocks and with sums."""
+    """What the tasks do with blocks and with sums. Steps and trees arrive as plain tuples, by fit."""
 
     bin_of_code: Sequence[np.ndarray]
     classes: int
@@ -156,8 +151,8 @@ class _TaskWork(NamedTuple):
                 start = np.frombuffer(stored) if stored else np.zeros(self.classes * len(block.targets))
                 yield fit, block, add_scores(start.reshape(self.classes, -1), recent[fit], block.codes)
 
-    def sum_shard(self, steps: Mapping[int, Step], batches: Batches) -> Batches:
-        _spare_modules_from_collection()
+    def sum_shard(self, plain: Mapping[int, tuple], batches: Batches) -> Batches:
+        steps = {fit: Step.from_plain(step) for fit, step in plain.items()}
         recent, sums = {fit: step.recent for fit, step in steps.items()}, {}
         for batch in batches:
             for row in batch.to_pylist():
@@ -169,8 +164,8 @@ class _TaskWork(NamedTuple):
         for owner, totals in sums.items():
             yield sums_row(*owner, totals.vector)
 
-    def choose_splits(self, steps: Mapping[int, Step], batches: Batches) -> Batches:
-        _spare_modules_from_collection()
+    def choose_splits(self, plain: Mapping[int, tuple], batches: Batches) -> Batches:
+        steps = {fit: Step.from_plain(step) for fit, step in plain.items()}
         vectors = {}
         for batch in batches:
             for fit, part in zip(batch["fit"].to_pylist(), batch["sums"], strict=True):
@@ -181,7 +176,8 @@ class _TaskWork(NamedTuple):
             outcome = fit, totals.confusion.tolist(), totals.loss.tolist(), trees
             yield pa.record_batch([[field] for field in outcome], schema=_OUTCOMES)
 
-    def advance(self, recent: Mapping[int, Sequence[Tree]], batches: Batches) -> Batches:
+    def advance(self, plain: Mapping[int, Sequence[tuple]], batches: Batches) -> Batches:
+        recent = {fit: list(map(Tree._make, trees)) for fit, trees in plain.items()}
         for batch in batches:
             for row in batch.to_pylist():
                 margins = [(fit, values.tobytes()) for fit, _, values in self._running(row, recent)]

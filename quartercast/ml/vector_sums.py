@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 SUMS_SCHEMA = "fit bigint, shard bigint, sums binary"
 FAN_IN = 32
+CODEC = "lz4"
 
 
 def sums_row(fit: int, shard: int, vector: np.ndarray) -> pa.RecordBatch:
     """One shard's vector for one fit, after its size. Sums on a grid are mostly zero bytes, so they are compressed."""
-    packed = vector.nbytes.to_bytes(8) + pa.compress(vector, "zstd", asbytes=True)
+    packed = vector.nbytes.to_bytes(8) + pa.compress(vector, CODEC, asbytes=True)
     return pa.record_batch({"fit": [fit], "shard": [shard], "sums": [packed]})
 
 
 def unpacked(sums: pa.BinaryScalar) -> np.ndarray:
     """The vector in a row of :func:`sums_row`."""
     packed = sums.as_py()
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd"))
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), CODEC))
 
 
 def total_of(parts: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from quartercast.errors import MissingInputError
 from quartercast.ml.boosting import BoostedTreesClassifier, BoostedTreesModel
 from quartercast.ml.passes import BoostingRows, Layout
+from quartercast.ml.shared_work import SharedWork
 from tests.helpers import kappa_of
 from tests.planted import Planted, column_matrix, planted
 
@@ -136,6 +138,19 @@ def test_losing_the_cached_rows_between_passes_changes_nothing(spark, model, mon
     assert again.getOrDefault("treeLists") == model.getOrDefault("treeLists")
 
 
+def test_a_pass_sends_trees_but_no_code_that_grows_them(spark, monkeypatch):
+    make_task, sent = SharedWork.task, []
+
+    def recorded(*arguments):
+        task = make_task(*arguments)
+        sent.append(cloudpickle.dumps(task))
+        return task
+
+    monkeypatch.setattr(SharedWork, "task", recorded)
+    BoostedTreesClassifier(maxIter=2, maxDepth=2).fit(DATA.frame(spark))
+    assert sent and not any(b"leaf_of" in task for task in sent)
+
+
 def test_labels_and_values_of_the_left_out_fold_have_no_influence(spark):
     left_out = DATA.folds == 1
     scrambled = DATA._replace(targets=np.where(left_out, 0, DATA.targets), values=DATA.values + 9 * left_out[:, None])

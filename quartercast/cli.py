@@ -186,6 +186,7 @@ def _add_landing(parser: argparse.ArgumentParser) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The command line's commands and options."""
     parser = argparse.ArgumentParser(prog="quartercast", description=__doc__)
+    parser.add_argument("--master", help="where to run without spark-submit, such as local[8]")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, summary: str, *options: Callable) -> argparse.ArgumentParser:
@@ -241,7 +242,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quartercast").setLevel(logging.INFO)
     try:
-        summary = args.run(SparkSession.getActiveSession() or build_session(), args)
+        summary = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     except QuartercastError as error:
         print(f"quartercast: {error}", file=sys.stderr)
         return 1

@@ -15,9 +15,13 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, every Python task waits 40 ms for a delayed acknowledgement. A socket's path must be short, which a
+# cluster's container folders often are not, so there this is left to whoever runs the cluster.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results do not depend on it: any session will do."""
-    builder = SparkSession.builder.appName("quartercast").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("quartercast").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

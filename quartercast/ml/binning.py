@@ -13,17 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.functions.matrices import to_matrix
+from quartercast.functions.matrices import pick, to_matrix
 from quartercast.ml.columns import FEATURE_ARRAY, FOLD, ROW_HASH, TARGET, training_rows
 
 VALIDATION_FOLD = np.iinfo(np.int32).min
+ROWS_PER_BLOCK = 80_000
 
 _ROW_TYPES = {"targets": np.int32, "folds": np.int32, "hashes": np.uint64}
 _LARGEST = np.finfo(float).max
 
 
 class Block(NamedTuple):
-    """One Arrow batch of examples, which Spark carries as a single row. ``codes`` has a row per feature."""
+    """Examples in order of their fold, which Spark carries as a single row. ``codes`` has a row per feature."""
 
     codes: np.ndarray
     targets: np.ndarray
@@ -31,12 +32,16 @@ class Block(NamedTuple):
     hashes: np.ndarray
 
     @classmethod
-    def from_row(cls, row: dict, bin_of_code: np.ndarray) -> "Block":
+    def from_row(cls, row: pa.RecordBatch, bin_of_code: np.ndarray) -> "Block":
         """A row of :func:`pack_blocks` as arrays, in the bins of one fit."""
         width, count = bin_of_code.shape
-        shared = np.frombuffer(row["codes"], np.min_scalar_type(count)).reshape(width, -1)
-        codes = np.array([bins.take(feature) for bins, feature in zip(bin_of_code, shared, strict=True)])
-        return cls(codes, *(np.frombuffer(row[name], kind) for name, kind in _ROW_TYPES.items()))
+        shared = np.frombuffer(row["codes"][0].as_buffer(), np.min_scalar_type(count)).reshape(width, -1)
+        codes = shared.astype(np.uint8)
+        # Features that only this fit has put edges in are in its bins already.
+        renumbered = (bin_of_code != np.arange(count)) & (np.arange(count) <= shared.max(axis=1)[:, None])
+        for feature in np.flatnonzero(renumbered.any(axis=1)):
+            codes[feature] = pick(bin_of_code[feature], shared[feature])
+        return cls(codes, *(np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in _ROW_TYPES.items()))
 
 
 class EdgeSample(NamedTuple):
@@ -73,12 +78,24 @@ def shared_codes(edges_by_fit: Sequence[np.ndarray]) -> tuple[np.ndarray, list[n
 
 def _pack(batches: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
     types = {"codes": np.min_scalar_type(edges.shape[1])} | _ROW_TYPES
+
+    def packed(parts: Sequence[Block]) -> pa.RecordBatch:
+        block = Block(*map(np.hstack, zip(*parts, strict=True)))
+        by_fold = block.folds.argsort(kind="stable")
+        return pa.record_batch({name: [pick(array, by_fold).tobytes()] for name, array in block._asdict().items()})
+
+    parts = []
     for batch in batches:
         features, *others = batch.columns
         by_feature = np.nan_to_num(to_matrix(features), nan=-_LARGEST).T
         arrays = [[np.searchsorted(*pair) for pair in zip(edges, by_feature, strict=True)], *others]
-        typed = zip(types.items(), arrays, strict=True)
-        yield pa.record_batch({name: [np.asarray(array).astype(kind).tobytes()] for (name, kind), array in typed})
+        typed = zip(arrays, types.values(), strict=True)
+        parts.append(Block(*(np.asarray(array).astype(kind) for array, kind in typed)))
+        if sum(len(part.targets) for part in parts) >= ROWS_PER_BLOCK:
+            yield packed(parts)
+            parts = []
+    if parts:
+        yield packed(parts)
 
 
 def pack_blocks(examples: DataFrame, edges: np.ndarray) -> DataFrame:

@@ -5,16 +5,20 @@ the rows are partitioned or ordered, or on which tasks had to be run again.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from quartercast.functions.matrices import pick
 from quartercast.functions.metrics import SMALLEST_PROBABILITY
 from quartercast.ml.binning import VALIDATION_FOLD, Block
 from quartercast.ml.trees import GrowthRules, Tree, deepen
 
 GRADIENT_GRID = 2.0**16
+MOST_JOINT_CELLS = 2**14
+ROWS_PER_JOINT_CELL = 3
 
 
 class Step(NamedTuple):
@@ -65,7 +69,7 @@ class StepSums:
         is_true = np.arange(len(probabilities))[:, None] == block.targets
         is_validation, takes_part = block.folds == VALIDATION_FOLD, block.folds != self._step.held_out
 
-        cell = np.ravel_multi_index((is_validation, block.targets, probabilities.argmax(axis=0)), self.confusion.shape)
+        cell = (is_validation * len(probabilities) + block.targets) * len(probabilities) + probabilities.argmax(axis=0)
         self.confusion += np.bincount(cell, takes_part, self.confusion.size).reshape(self.confusion.shape)
         row_loss = -np.log(np.maximum((probabilities * is_true).sum(axis=0), SMALLEST_PROBABILITY))
         self.loss += np.bincount(is_validation, row_loss * takes_part, 2)
@@ -74,17 +78,44 @@ class StepSums:
         draw = block.hashes * np.uint64(self._step.row_salt | 1) / 2.0**64
         sampled = np.flatnonzero(takes_part & ~is_validation & (draw <= self._step.row_fraction))
         curvature = (probabilities * (1 - probabilities)).sum(axis=0) / (len(probabilities) - 1)
-        gradients = np.vstack([curvature, (is_true - probabilities)[:-1]]).take(sampled, axis=1)
-        self._add_gradients(block.codes.take(sampled, axis=1), np.rint(gradients * GRADIENT_GRID) / GRADIENT_GRID)
+        gradients = pick(np.vstack([curvature, (is_true - probabilities)[:-1]]), sampled)
+        self._add_gradients(_columns(block.codes, sampled), np.rint(gradients * GRADIENT_GRID) / GRADIENT_GRID)
 
     def _add_gradients(self, codes: np.ndarray, gradients: np.ndarray) -> None:
-        for tree, candidates, histogram in self._by_tree():
-            first_cell = tree.leaf_of(codes) * self._step.rules.maxBins
-            totals = histogram.reshape(len(gradients), len(candidates), -1)
-            for position, feature in enumerate(candidates):
-                cell = first_cell + codes[feature]
-                for statistic, weights in enumerate(gradients):
-                    totals[statistic, position] += np.bincount(cell, weights, totals.shape[-1])
+        """Trees that try the same feature share a sweep over it, by the combination of their leaves."""
+        growing, bins = self._step.growing, self._step.rules.maxBins
+        leaves, weights = [tree.leaf_of(codes) for tree in growing], _in_pairs(gradients)
+        for numbers, features in self._sweeps(codes.shape[1]).items():
+            cells = bins << sum(growing[number].depth for number in numbers)
+            first_cell, stride = np.zeros(codes.shape[1], np.min_scalar_type(cells)), cells
+            for number in numbers:
+                stride >>= growing[number].depth
+                first_cell += leaves[number] * first_cell.dtype.type(stride)
+            for feature, positions in features:
+                joint = _sums_by_cell((first_cell + codes[feature]).astype(np.intp), weights, cells)
+                for number, position in zip(numbers, positions, strict=True):
+                    totals = self.histograms[number][:, position]
+                    joint = joint.reshape(*totals.shape[:2], -1, bins)
+                    totals += joint.sum(axis=2)
+                    joint = joint.sum(axis=1)
+
+    def _sweeps(self, rows: int) -> dict[tuple[int, ...], list[tuple[int, tuple[int, ...]]]]:
+        """For each set of trees that share sweeps, the features and where each stands among those trees' candidates."""
+        depths, tried_by = [tree.depth for tree in self._step.growing], defaultdict(dict)
+        most_levels = (min(rows // ROWS_PER_JOINT_CELL, MOST_JOINT_CELLS) // self._step.rules.maxBins).bit_length() - 1
+        for number, candidates in enumerate(self._step.candidates):
+            for position, feature in enumerate(candidates.tolist()):
+                tried_by[feature][number] = position
+        sweeps = defaultdict(list)
+        for feature, waiting in tried_by.items():
+            while waiting:
+                numbers, levels = [], 0
+                for number in waiting:
+                    if not numbers or not depths[number] or levels + depths[number] <= most_levels:
+                        numbers.append(number)
+                        levels += depths[number]
+                sweeps[tuple(numbers)].append((feature, tuple(map(waiting.pop, numbers))))
+        return sweeps
 
     def grown_trees(self) -> list[Tree]:
         """The growing trees, one level deeper. For the sums of all rows only."""
@@ -92,3 +123,27 @@ class StepSums:
 
     def _by_tree(self) -> zip:
         return zip(self._step.growing, self._step.candidates, self.histograms, strict=True)
+
+
+def _columns(codes: np.ndarray, rising: np.ndarray) -> np.ndarray:
+    """The codes of some rows. Blocks are ordered by fold, so whole folds are a run or two that can be copied as such."""
+    gaps = np.flatnonzero(np.diff(rising) > 1) + 1
+    if len(gaps) > 1 or not len(rising):
+        return pick(codes, rising)
+    return np.hstack([codes[:, run[0] : run[-1] + 1] for run in np.split(rising, gaps)])
+
+
+def _in_pairs(gradients: np.ndarray) -> list[np.ndarray]:
+    """The statistics two by two as complex numbers, which add up as quickly as one; an odd one stays real."""
+    paired = len(gradients) // 2 * 2
+    return [*(gradients[:paired:2] + 1j * gradients[1:paired:2]), *gradients[paired:]]
+
+
+def _sums_by_cell(cell: np.ndarray, weights: Sequence[np.ndarray], cells: int) -> np.ndarray:
+    """A row of sums for each statistic in the result of :func:`_in_pairs`."""
+    rows = []
+    for values in weights:
+        sums = np.zeros(cells, values.dtype)
+        np.add.at(sums, cell, values)
+        rows += [sums.real, sums.imag] if values.dtype.kind == "c" else [sums]
+    return np.array(rows)

@@ -6,6 +6,8 @@ the splits, and only the deepened trees come back.
 """
 
 import math
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from quartercast.functions.matrices import softmax
 from quartercast.ml.binning import Block, pack_blocks, shared_codes
@@ -27,15 +29,7 @@ from quartercast.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_INTEGERS, _MATRIX = pa.list_(pa.int64()), pa.list_(pa.list_(pa.float64()))
-_OUTCOMES = pa.schema(
-    {
-        "fit": pa.int64(),
-        "confusion": pa.list_(_MATRIX),
-        "loss": pa.list_(pa.float64()),
-        "trees": pa.list_(pa.struct({"features": _INTEGERS, "thresholds": _INTEGERS, "scores": _MATRIX})),
-    }
-)
+_OUTCOMES = StructType().add("fit", LongType()).add("outcome", BinaryType())
 
 
 class Layout(NamedTuple):
@@ -102,11 +96,9 @@ class BoostingRows:
         reducer = F.expr(f"int(array_position(array({', '.join(map(str, steps))}), fit) % {reducers})")
         by_fit = narrow_down(sums, self._shards, self._fan_in).repartitionById(reducers, reducer)
         growing = {fit: step._replace(recent=()).plain() for fit, step in steps.items()}
-        outcomes = by_fit.mapInArrow(self._work.task(_TaskWork.choose_splits, growing), from_arrow_schema(_OUTCOMES))
-        return {
-            fit: Outcome(np.array(confusion), loss, list(map(Tree.from_lists, trees)))
-            for fit, confusion, loss, trees in outcomes.collect()
-        }
+        chosen = by_fit.mapInArrow(self._work.task(_TaskWork.choose_splits, growing), _OUTCOMES)
+        outcomes = {fit: Outcome(*pickle.loads(outcome)) for fit, outcome in chosen.collect()}
+        return {fit: outcome._replace(grown=list(map(Tree._make, outcome.grown))) for fit, outcome in outcomes.items()}
 
     def store_margins(self, recent: Mapping[int, Sequence[Tree]]) -> None:
         """Add the running fits' recent trees to their margins, and write those to shared storage.
@@ -143,42 +135,51 @@ class _TaskWork(NamedTuple):
     bin_of_code: Sequence[np.ndarray]
     classes: int
 
-    def _running(self, row: dict, recent: Mapping[int, Sequence[Tree]]) -> Iterator[tuple[int, Block, np.ndarray]]:
+    def _running(
+        self, row: pa.RecordBatch, recent: Mapping[int, Sequence[Tree]]
+    ) -> Iterator[tuple[int, Block, np.ndarray]]:
         """Each fit of a block's team that is still running, with the block in its bins and its current margins."""
-        for fit, stored in row["margins"]:
-            if fit in recent:
-                block = Block.from_row(row, self.bin_of_code[fit])
-                start = np.frombuffer(stored) if stored else np.zeros(self.classes * len(block.targets))
+        same_bins = defaultdict(list)
+        for fit, stored in zip(*row["margins"][0].values.flatten(), strict=True):
+            if (fit := fit.as_py()) in recent:
+                same_bins[self.bin_of_code[fit].tobytes()].append((fit, stored.as_buffer()))
+        for fits in same_bins.values():
+            block = Block.from_row(row, self.bin_of_code[fits[0][0]])
+            for fit, stored in fits:
+                start = np.zeros(self.classes * len(block.targets)) if stored is None else np.frombuffer(stored)
                 yield fit, block, add_scores(start.reshape(self.classes, -1), recent[fit], block.codes)
 
     def sum_shard(self, plain: Mapping[int, tuple], batches: Batches) -> Batches:
         steps = {fit: Step.from_plain(step) for fit, step in plain.items()}
         recent, sums = {fit: step.recent for fit, step in steps.items()}, {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                for fit, block, margins in self._running(row, recent):
-                    owner = fit, row["shard"]
-                    if owner not in sums:
-                        sums[owner] = StepSums(steps[fit], self.classes)
-                    sums[owner].add(block, softmax(margins))
+        for row in _rows(batches):
+            for fit, block, margins in self._running(row, recent):
+                owner = fit, row["shard"][0].as_py()
+                if owner not in sums:
+                    sums[owner] = StepSums(steps[fit], self.classes)
+                sums[owner].add(block, softmax(margins))
         for owner, totals in sums.items():
             yield sums_row(*owner, totals.vector)
 
     def choose_splits(self, plain: Mapping[int, tuple], batches: Batches) -> Batches:
         steps = {fit: Step.from_plain(step) for fit, step in plain.items()}
-        vectors = {}
+        vectors = defaultdict(float)
         for batch in batches:
             for fit, part in zip(batch["fit"].to_pylist(), batch["sums"], strict=True):
-                vectors[fit] = vectors.get(fit, 0) + unpacked(part)
+                vectors[fit] += unpacked(part)
         for fit, vector in vectors.items():
             totals = StepSums(steps[fit], self.classes, vector)
-            trees = [tree.as_lists() for tree in totals.grown_trees()]
-            outcome = fit, totals.confusion.tolist(), totals.loss.tolist(), trees
-            yield pa.record_batch([[field] for field in outcome], schema=_OUTCOMES)
+            outcome = totals.confusion, totals.loss.tolist(), list(map(tuple, totals.grown_trees()))
+            yield pa.record_batch({"fit": [fit], "outcome": [pickle.dumps(outcome)]})
 
     def advance(self, plain: Mapping[int, Sequence[tuple]], batches: Batches) -> Batches:
         recent = {fit: list(map(Tree._make, trees)) for fit, trees in plain.items()}
-        for batch in batches:
-            for row in batch.to_pylist():
-                margins = [(fit, values.tobytes()) for fit, _, values in self._running(row, recent)]
-                yield pa.RecordBatch.from_pylist([row | {"margins": margins}], batch.schema)
+        for row in _rows(batches):
+            if margins := [(fit, values.tobytes()) for fit, _, values in self._running(row, recent)]:
+                place, field = row.schema.get_field_index("margins"), row.field("margins")
+                yield row.set_column(place, field, pa.array([margins], field.type))
+
+
+def _rows(batches: Batches) -> Batches:
+    """One block at a time, without copying it."""
+    return (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))

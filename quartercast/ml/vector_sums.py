@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
-SUMS_SCHEMA = "fit bigint, shard bigint, sums binary"
+SUMS_SCHEMA = StructType().add("fit", LongType()).add("shard", LongType()).add("sums", BinaryType())
 FAN_IN = 32
 CODEC = "lz4"
 

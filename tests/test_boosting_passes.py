@@ -37,3 +37,21 @@ def test_trees_share_their_sweeps_over_a_feature_and_get_the_same_sums(monkeypat
         cells = tree.leaf_of(codes).astype(int) * BINS + codes[features]
         expected = [[np.bincount(cell, weights, BINS << tree.depth) for cell in cells] for weights in statistics]
         assert np.array_equal(histogram.ravel(), np.ravel(expected))
+
+
+@pytest.mark.parametrize("shared", [(), ("features",), ("features", "thresholds")])
+@pytest.mark.parametrize("rows", [50, 7_000])
+def test_leaves_take_a_byte_and_are_those_of_a_walk_row_by_row(shared, rows):
+    rng = np.random.default_rng(1)
+    tree, level = random_tree(rng, 6), np.log2(np.arange(1, 64)).astype(int)
+    tree = tree._replace(**{name: getattr(tree, name)[level] for name in shared})
+    values = np.where(rng.random((rows, WIDTH)) < 0.1, np.nan, rng.integers(BINS, size=(rows, WIDTH)))
+
+    def walk(row: np.ndarray) -> int:
+        node = 0
+        while node < 63:
+            node = 2 * node + 1 + int(row[tree.features[node]] > tree.thresholds[node])
+        return node - 63
+
+    leaves = tree.leaf_of(values.T)
+    assert leaves.tolist() == list(map(walk, values)) and leaves.nbytes == rows

@@ -6,7 +6,7 @@ import pytest
 from quartercast.ml import gradients
 from quartercast.ml.binning import VALIDATION_FOLD, Block
 from quartercast.ml.gradients import GRADIENT_GRID, Step, StepSums
-from quartercast.ml.trees import GrowthRules, Tree
+from quartercast.ml.trees import GrowthRules, Tree, add_scores, swapped_margins
 
 WIDTH, BINS = 10, 32
 
@@ -55,3 +55,14 @@ def test_leaves_take_a_byte_and_are_those_of_a_walk_row_by_row(shared, rows):
 
     leaves = tree.leaf_of(values.T)
     assert leaves.tolist() == list(map(walk, values)) and leaves.nbytes == rows
+
+
+def test_a_swapped_feature_costs_only_the_trees_that_use_it(monkeypatch):
+    rng = np.random.default_rng(2)
+    trees, (own, lent) = [random_tree(rng, 2) for _ in range(8)], rng.uniform(0, BINS, (2, WIDTH, 200))
+    variants = [np.where(np.arange(WIDTH)[:, None] == feature, lent, own) for feature in range(WIDTH + 1)]
+    expected = np.stack([add_scores(np.zeros(200), trees, variant) for variant in variants], axis=1)
+    leaf_of, calls = Tree.leaf_of, []
+    monkeypatch.setattr(Tree, "leaf_of", lambda *arguments: calls.append(1) or leaf_of(*arguments))
+    assert swapped_margins(trees, own, lent) == pytest.approx(expected, abs=1e-12)
+    assert len(calls) <= 4 * len(trees)

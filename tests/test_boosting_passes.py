@@ -6,6 +6,7 @@ import pytest
 from quartercast.ml import gradients
 from quartercast.ml.binning import VALIDATION_FOLD, Block
 from quartercast.ml.gradients import GRADIENT_GRID, Step, StepSums
+from quartercast.ml.passes import Layout
 from quartercast.ml.trees import GrowthRules, Tree, add_scores, swapped_margins
 
 WIDTH, BINS = 10, 32
@@ -66,3 +67,8 @@ def test_a_swapped_feature_costs_only_the_trees_that_use_it(monkeypatch):
     monkeypatch.setattr(Tree, "leaf_of", lambda *arguments: calls.append(1) or leaf_of(*arguments))
     assert swapped_margins(trees, own, lent) == pytest.approx(expected, abs=1e-12)
     assert len(calls) <= 4 * len(trees)
+
+
+def test_ample_rows_fill_whole_waves_of_tasks_for_all_fits():
+    assert Layout().divide(rows=1_400_000, fits=10, cores=12) == (12, 1)
+    assert Layout().divide(rows=3_100_000, fits=1, cores=12) == (24, 1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,7 +19,7 @@ from quartercast.sources.feeds import FILE_QUARTER, KEY, ROW_ID
 from quartercast.sources.keyed_tables import KeyedTable
 from quartercast.sources.scratch import cached
 from quartercast.streaming.job import StreamJob
-from quartercast.streaming.revisions import AFTER, RevisableTotals, revisions
+from quartercast.streaming.revisions import AFTER, RevisableTotals, revisions, state_buckets
 
 
 class RunningKappa(StreamJob):
@@ -34,10 +34,9 @@ class RunningKappa(StreamJob):
         self._confusion = RevisableTotals(spark, folder, [STAGE, FAMILY, LABEL, PRED], self._cells, self._measures)
 
     @staticmethod
-    def _cells(customers: DataFrame) -> DataFrame:
+    def _cells(records: DataFrame) -> DataFrame:
         """A record is a score or, with no fold model, the label. Unusable ones stay as nulls, to mask older lines."""
-        scores = customers.select(F.array_max(f"records.{LABEL}").alias(LABEL), F.explode("records").alias("score"))
-        cells = scores.select(f"score.{STAGE}", f"score.{FAMILY}", LABEL, f"score.{PRED}")
+        cells = records.select(STAGE, FAMILY, F.max(LABEL).over(Window.partitionBy(KEY)).alias(LABEL), PRED)
         return cells.dropna().withColumn("n", F.lit(1))
 
     @staticmethod
@@ -54,7 +53,8 @@ class RunningKappa(StreamJob):
         predicted = with_pred(unpack_probabilities(scores)).select(KEY, *FOLD_MODEL, ROW_ID, PRED)
         of_quarter = labels.where(F.col(FILE_QUARTER) == self._quarter)
         true = of_quarter.select(KEY, ROW_ID, known_label(F.col(LABEL)).alias(LABEL))
-        return {"result": self._confusion.sink(revisions(keyed_lines(stack([predicted, true])), KEY, FOLD_MODEL))}
+        lines, buckets = keyed_lines(stack([predicted, true])), state_buckets(self.spark, self.folder)
+        return {"result": self._confusion.sink(revisions(lines, [KEY], FOLD_MODEL, buckets))}
 
     def result(self) -> DataFrame:
         return self._confusion.result.read()
@@ -73,13 +73,14 @@ class PatienceWatch(StreamJob):
         self._endings = KeyedTable(spark, f"{folder}/result", [RUN])
 
     def _add_batch(self, changes: DataFrame, _: int) -> None:
-        with cached(changes.select(F.inline(AFTER))) as logs:
+        with cached(changes.where(AFTER).drop(AFTER)) as logs:
             # The outer join also clears a run whose every score has been corrected to null.
             self._endings.upsert(logs.select(RUN).distinct().join(run_endings(logs, self._patience), RUN, "left"))
 
     def sinks(self, logs: DataFrame) -> Mapping[str, DataStreamWriter]:
         lines = nan_to_null(logs.select(RUN, ITERATION, ROW_ID, STOPPING_METRIC))
-        return {"result": revisions(lines, RUN, [ITERATION]).writeStream.foreachBatch(self._add_batch)}
+        changes = revisions(lines, [RUN], [ITERATION], state_buckets(self.spark, self.folder))
+        return {"result": changes.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
         return self._endings.read().where("stopped").drop("stopped")

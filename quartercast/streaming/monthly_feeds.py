@@ -16,7 +16,7 @@ from quartercast.sources.feeds import FILE_MONTH, KEY, RECEIVED_AT, ROW_ID
 from quartercast.sources.keyed_tables import KeyedTable
 from quartercast.sources.tables import StoredTable
 from quartercast.streaming.job import StreamJob, read_landing
-from quartercast.streaming.revisions import RevisableTotals, exact_parts, revisions, sum_of_parts
+from quartercast.streaming.revisions import RevisableTotals, exact_parts, revisions, state_buckets, sum_of_parts
 
 
 class DepositUpsert(StreamJob):
@@ -68,12 +68,12 @@ class BehaviourTotals(StreamJob):
         self._totals = RevisableTotals(spark, folder, groups, self._amounts, self._by_month)
 
     @staticmethod
-    def _amounts(customers: DataFrame) -> DataFrame:
+    def _amounts(lines: DataFrame) -> DataFrame:
         logins = F.zeroifnull("b1")
         amounts = {"customers": F.lit(1), "active_customers": (logins > 0).cast("int"), "logins": logins}
         for flow in flow_measures():
             amounts[f"{flow}_scale"], amounts[flow] = exact_parts(F.col(flow))
-        return customers.select(F.inline("records")).withColumns(amounts).select(MONTH, *amounts)
+        return lines.withColumns(amounts).select(MONTH, *amounts)
 
     @staticmethod
     def _by_month(totals: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class BehaviourTotals(StreamJob):
     def sinks(self, activity: DataFrame) -> Mapping[str, DataStreamWriter]:
         flows = flow_measures()
         lines = with_month(keyed_lines(activity)).withColumns(flows).select(*PANEL_KEY, ROW_ID, "b1", *flows)
-        return {"result": self._totals.sink(revisions(lines, KEY, [MONTH]))}
+        return {"result": self._totals.sink(revisions(lines, PANEL_KEY, [], state_buckets(self.spark, self.folder)))}
 
     def result(self) -> DataFrame:
         return self._totals.result.read()

@@ -1,11 +1,11 @@
 """Follow standing records in Spark's state store, and pass on what each batch changes.
 
 An updating aggregate tells a key's new value but not its old one, so totals built on it could not take a replaced
-value back. Here a *unit*, such as a customer, keeps its few standing records as state. A batch touches only the
-units that it mentions, whatever the history.
+value back. Here the few standing records of a *unit*, such as a customer, are kept as state. Spark calls Python once
+per state key, at a cost of hundreds of lines, so units share keys by hash and each such *bucket* is revised as one
+table. A batch touches only the buckets that it mentions, and passes on only the units that it changes.
 """
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,58 +13,99 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
 
 from quartercast.operators.records import stack
 from quartercast.sources.feeds import ROW_ID
+from quartercast.sources.files import FileSystem
 from quartercast.sources.scratch import cached
 from quartercast.sources.tables import StoredTable
 
-BEFORE, AFTER = "before", "after"
-
-
-def _newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ordered = pa.table(batch).sort_by(ROW_ID)
-        numbered = ordered.append_column("place", pa.array(np.arange(len(ordered))))
-        last = numbered.group_by(["unit", "record"], use_threads=False).aggregate([("place", "max")])
-        yield from ordered.take(last["place_max"]).to_batches()
-
-
-def _revise(unit: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = json.loads(state.get[0]) if state.exists else {}
-    after = dict(before)
-    for batch in batches:
-        for record, row_id, line in zip(batch["record"], batch[ROW_ID], batch["line"], strict=True):
-            if record not in after or row_id > after[record][0]:
-                after[record] = [row_id, line]
-    if after != before:
-        state.update((json.dumps(after),))
-        sides = (",".join(line for _, line in records.values()) for records in (before, after))
-        yield pd.DataFrame({"sides": ["[[{}],[{}]]".format(*sides)]})
+AFTER = "after"
+FEWEST_BUCKETS = 1024
+BUCKETS_PER_PARTITION = 16
+
+
+def state_buckets(spark: SparkSession, folder: str) -> int:
+    """The buckets of the job in ``folder``. Like Spark's state partitions, they are fixed at its first start."""
+    files, path = FileSystem(spark), f"{folder}/buckets"
+    if not files.exists(path):
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        draft = files.temporary_folder(folder, "_draft")
+        files.write_line(f"{draft.path}/buckets", str(max(FEWEST_BUCKETS, BUCKETS_PER_PARTITION * partitions)))
+        files.rename(f"{draft.path}/buckets", path)
+        draft.remove()
+    return int(files.first_line(path))
+
+
+def _numbered(lines: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """A number for each line that is the same where these columns are, null being equal to null."""
+    numbers = np.zeros(len(lines), np.int64)
+    for name in columns:
+        coded = lines[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers, _ = pd.factorize(numbers * len(coded.dictionary) + coded.indices.to_numpy())
+    return numbers
+
+
+def _standing(lines: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The place of each key's line with the greatest ``row_id``; of copies, the first."""
+    records = _numbered(lines, keys)
+    newest_first = np.lexsort((~lines[ROW_ID].to_numpy(), records))
+    return newest_first[np.diff(records[newest_first], prepend=-1) != 0]
+
+
+def _as_bytes(lines: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, lines.schema, options=options) as writer:
+        writer.write_table(lines)
+    return sink.getvalue().to_pybytes()
+
+
+def _revised_by_bucket(lines: DataFrame, unit: Sequence[str], record: Sequence[str], buckets: int) -> DataFrame:
+    layout, keys = to_arrow_schema(lines.schema), [*unit, *record]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(_standing(pa.table(batch), keys)) for batch in batches)
+
+    def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else layout.empty_table()
+        arrived = ([pa.array(batch[field.name], field.type) for field in layout] for batch in batches)
+        known = pa.concat_tables([before, *(pa.table(columns, schema=layout) for columns in arrived)])
+        standing = _standing(known, keys)
+        if len(new := standing[standing >= len(before)]):
+            state.update((_as_bytes(known.take(standing)),))
+            units = _numbered(known, unit)
+            changed = np.isin(units, units[new])
+            taken, given = np.flatnonzero(changed[: len(before)]), standing[changed[standing]]
+            sides = pa.array(np.repeat([False, True], [len(taken), len(given)]))
+            yield known.take(np.append(taken, given)).append_column(AFTER, sides).to_pandas(use_threads=False)
+
+    bucketed = lines.mapInArrow(thin_out, lines.schema).withColumn("_bucket", F.pmod(F.xxhash64(*unit), F.lit(buckets)))
+    changes = StructType([*lines.schema, StructField(AFTER, BooleanType())])
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        revise, changes, "records binary", "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def revisions(lines: DataFrame, unit: str, record: Sequence[str]) -> DataFrame:
-    """For each ``unit`` that a batch changes, its standing lines ``before`` and ``after``, as arrays.
+def revisions(lines: DataFrame, unit: Sequence[str], record: Sequence[str], buckets: int) -> DataFrame:
+    """For each ``unit`` that a batch changes, its standing lines before the batch and, marked ``after``, after it.
 
     The ``record`` columns tell a unit's records apart, and of a record's lines the greatest ``row_id`` stands.
     Stateful operators have no map-side step, so the lines of a pooled customer are thinned out before the shuffle.
+    NaN becomes null. A query must keep its number of ``buckets``, see :func:`state_buckets`.
     """
-    values = lines.drop(ROW_ID)
-    packed = lines.select(
-        F.col(unit).alias("unit"),
-        F.to_json(F.struct(*record)).alias("record"),
-        ROW_ID,
-        F.to_json(F.struct(*values.columns)).alias("line"),
-    )
-    by_unit = packed.mapInArrow(_newest_in_batch, packed.schema).groupBy("unit")
-    changed = by_unit.applyInPandasWithState(
-        _revise, "sides string", "records string", "append", GroupStateTimeout.NoTimeout
-    )
-    sides = changed.select(F.from_json("sides", ArrayType(ArrayType(values.schema))).alias("sides"))
-    return sides.select(F.col("sides")[0].alias(BEFORE), F.col("sides")[1].alias(AFTER))
+    # pandas would round integers that have nulls among them, so their nulls travel as flags.
+    whole = [field.name for field in lines.schema if isinstance(field.dataType, IntegralType)]
+    flags = {name: f"_no_{name}" for name in whole if name != ROW_ID}
+    filled = lines.withColumns({flag: F.col(name).isNull() for name, flag in flags.items()}).fillna(0, whole)
+    unit, record = ([*names, *(flags[name] for name in names if name in flags)] for names in (unit, record))
+    changes = _revised_by_bucket(filled, unit, record, buckets)
+    restored = changes.withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in flags.items()})
+    return restored.drop(ROW_ID, *flags.values())
 
 
 def exact_parts(amount: Column) -> tuple[Column, Column]:
@@ -88,8 +129,8 @@ def sum_of_parts(scale: str, count: str) -> Column:
 class RevisableTotals:
     """A stored summary of totals over standing records, in which a correction takes back what it replaces.
 
-    ``contributions`` turns a column ``records``, a unit's standing lines, into rows of ``groups`` and amounts. Those
-    must be integers or decimals, which can be taken back without a trace. ``summarise`` turns totals into the result.
+    ``contributions`` turns the standing lines of whole units into rows of ``groups`` and amounts. Those must be
+    integers or decimals, which can be taken back without a trace. ``summarise`` turns totals into the result.
     """
 
     def __init__(
@@ -116,7 +157,7 @@ class RevisableTotals:
         self.result.replace(self._summarise(self._totals.read()))
 
     def _revised(self, changes: DataFrame) -> DataFrame:
-        given, taken = (self._contributions(changes.select(F.col(side).alias("records"))) for side in (AFTER, BEFORE))
+        given, taken = (self._contributions(changes.where(side)) for side in (F.col(AFTER), ~F.col(AFTER)))
         amounts = [name for name in given.columns if name not in self._groups]
         parts = [given, taken.withColumns({name: -F.col(name) for name in amounts})]
         if self._totals.exists():

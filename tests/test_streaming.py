@@ -18,6 +18,7 @@ from quartercast.sources.tables import StoredTable
 from quartercast.sources.versions import VersionedFolder
 from quartercast.streaming import model_watch, monthly_feeds
 from quartercast.streaming.job import read_landing
+from quartercast.streaming.revisions import FEWEST_BUCKETS, state_buckets
 from tests.awkward_tables import arrow_table
 from tests.helpers import assert_matches_sql, assert_same_rows
 
@@ -201,3 +202,23 @@ def test_small_pieces_are_merged_and_large_ones_left_alone(spark, tmp_path, part
     assert_same_rows(table.read().where("key <= 2").collect(), expected)
     pieces = ["version=1/month=7", "version=1/month=8", "version=5/month=8"]
     assert table.stored.folders() == (pieces if partition_by else ["version=1", "version=5"])
+
+
+def state_keys_updated(job, landing, *landed) -> int:
+    with results_of(type(job), "start") as started:
+        landing.feed_into(job, *landed)
+    return max(state.numRowsUpdated for progress in started[0][0].recentProgress for state in progress.stateOperators)
+
+
+def test_totals_of_many_customers_share_few_state_keys_and_stay_exact(spark, landing, tmp_path):
+    job, columns = monthly_feeds.BehaviourTotals(spark, tmp_path / "job"), "row_id cust_no file_month b1 b3 b5"
+    count, large = 3 * FEWEST_BUCKETS, 2**60 + 1
+    landing.deliver(feeds.BEHAVIOUR, columns, *((n, large + n, 7, None if n else large, 2.0, 1.0) for n in range(count)))
+    assert state_keys_updated(job, landing, feeds.BEHAVIOUR) <= FEWEST_BUCKETS
+    assert job.result().collect() == [(7, count, 1, large, 3.0 * count, 1.0 * count)]
+
+
+def test_a_job_keeps_the_buckets_of_its_first_start(spark, tmp_path):
+    first = state_buckets(spark, f"{tmp_path}/job")
+    with patch("quartercast.streaming.revisions.FEWEST_BUCKETS", 2 * first):
+        assert (state_buckets(spark, f"{tmp_path}/job"), state_buckets(spark, f"{tmp_path}/new")) == (first, 2 * first)

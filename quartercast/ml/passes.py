@@ -76,6 +76,7 @@ class BoostingRows:
         self._spark = _without_replanning(examples.sparkSession)
         self._shards, teams = layout.divide(row_count, len(edges), self._spark.sparkContext.defaultParallelism)
         self._tasks, self._fan_in = self._shards * teams, layout.fan_in
+        self._spark.conf.set("spark.sql.shuffle.partitions", len(edges) * math.ceil(self._shards / self._fan_in))
         shared_edges, bin_of_code = shared_codes(edges)
         self._work = SharedWork(self._spark, _TaskWork(bin_of_code, classes))
 

@@ -5,9 +5,11 @@ import pytest
 
 from quartercast.ml import gradients
 from quartercast.ml.binning import VALIDATION_FOLD, Block
+from quartercast.ml.boosting import BoostedTreesClassifier
 from quartercast.ml.gradients import GRADIENT_GRID, Step, StepSums
-from quartercast.ml.passes import Layout
+from quartercast.ml.passes import BoostingRows, Layout
 from quartercast.ml.trees import GrowthRules, Tree, add_scores, swapped_margins
+from tests.planted import planted
 
 WIDTH, BINS = 10, 32
 
@@ -72,3 +74,21 @@ def test_a_swapped_feature_costs_only_the_trees_that_use_it(monkeypatch):
 def test_ample_rows_fill_whole_waves_of_tasks_for_all_fits():
     assert Layout().divide(rows=1_400_000, fits=10, cores=12) == (12, 1)
     assert Layout().divide(rows=3_100_000, fits=1, cores=12) == (24, 1)
+
+
+def test_adding_up_many_shards_takes_no_more_tasks_than_there_are_shards(spark, monkeypatch):
+    run_pass, context = BoostingRows.run_pass, spark.sparkContext
+
+    def in_group(rows, steps):
+        context.setLocalProperty("spark.jobGroup.id", "passes")
+        try:
+            return run_pass(rows, steps)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr(BoostingRows, "run_pass", in_group)
+    learner, layout = BoostedTreesClassifier(maxIter=1, maxDepth=1), Layout(most_rows_per_shard=100, fan_in=2)
+    learner.fit_together(planted(400).frame(spark), [(learner, None)], layout=layout)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("passes") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) == 4

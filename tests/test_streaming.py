@@ -222,3 +222,13 @@ def test_a_job_keeps_the_buckets_of_its_first_start(spark, tmp_path):
     first = state_buckets(spark, f"{tmp_path}/job")
     with patch("quartercast.streaming.revisions.FEWEST_BUCKETS", 2 * first):
         assert (state_buckets(spark, f"{tmp_path}/job"), state_buckets(spark, f"{tmp_path}/new")) == (first, 2 * first)
+
+
+def test_kappa_of_many_customers_shares_few_state_keys_without_mixing_their_labels(spark, landing, tmp_path):
+    job, keys = model_watch.RunningKappa(spark, tmp_path / "job"), range(3 * FEWEST_BUCKETS)
+    scores = ((key, key, "oof", "a", 0, [float(key % 3 == target) for target in range(3)]) for key in keys)
+    labels = ((key, key, 3, key % 3 - 1) for key in keys)
+    landing.deliver(feeds.FOLD_SCORES, "row_id cust_no stage family fold probs", *scores)
+    landing.deliver(feeds.QUARTER_LABELS, "row_id cust_no file_quarter label", *labels)
+    assert state_keys_updated(job, landing, feeds.FOLD_SCORES, feeds.QUARTER_LABELS) <= FEWEST_BUCKETS
+    assert_same_rows(job.result().collect(), [("oof", "a", len(keys), 1.0, 1.0)])

@@ -11,3 +11,12 @@ def test_the_input_report_gathers_customers_and_not_lines(spark, awkward_tables)
     shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", physical_plan(report))
     assert {re.sub(r"#\w+", "", keys) for keys in shuffled_by} == {"cust_no", "place"}
     assert_matches_sql(report, audits_sql.FEATURE_INPUT_REPORT, awkward_tables)
+
+
+def test_the_key_audit_takes_as_many_tasks_as_its_lines_need(spark, awkward_tables):
+    lines = sum(row.row_count for row in audits.key_audit(spark, awkward_tables).collect())
+    wanted = 2 * spark.sparkContext.defaultParallelism
+    audit = audits.key_audit(spark, awkward_tables, lines_per_task=lines // wanted)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*cust_no.*, (\d+)\)", physical_plan(audit))
+    assert len(tasks) == 2 and min(map(int, tasks)) >= wanted
+    assert_matches_sql(audit, audits_sql.KEY_AUDIT, awkward_tables)

@@ -3,6 +3,7 @@
 import re
 
 from quartercast.plans import audits, audits_sql
+from quartercast.quarters import SCORING
 from tests.helpers import assert_matches_sql, physical_plan
 
 
@@ -20,3 +21,13 @@ def test_the_key_audit_takes_as_many_tasks_as_its_lines_need(spark, awkward_tabl
     tasks = re.findall(r"Exchange hashpartitioning\(.*cust_no.*, (\d+)\)", physical_plan(audit))
     assert len(tasks) == 2 and min(map(int, tasks)) >= wanted
     assert_matches_sql(audit, audits_sql.KEY_AUDIT, awkward_tables)
+
+
+def test_the_report_of_a_build_across_new_year_reads_no_line_numbers(spark, awkward_tables):
+    report = audits.feature_input_report(spark, awkward_tables, SCORING)
+    assert "row_id" not in physical_plan(report)
+    expected = """
+        SELECT file_month AS file_no, count(cust_no) - count(DISTINCT cust_no) AS repeated_keys
+        FROM asset_months WHERE file_month IN (10, 11, 12, 1, 2, 3) GROUP BY file_month"""
+    balances = report.where("table_name = 'asset_months'").select("file_no", "repeated_keys")
+    assert_matches_sql(balances, expected, awkward_tables)

@@ -32,16 +32,25 @@ class Block(NamedTuple):
     hashes: np.ndarray
 
     @classmethod
-    def from_row(cls, row: pa.RecordBatch, bin_of_code: np.ndarray) -> "Block":
-        """A row of :func:`pack_blocks` as arrays, in the bins of one fit."""
+    def from_row(cls, row: Sequence[bytes], bin_of_code: np.ndarray, held_out: int | None) -> "Block":
+        """A row of :func:`pack_blocks` as arrays, in the bins of one fit and without the fold that it leaves out."""
         width, count = bin_of_code.shape
-        shared = np.frombuffer(row["codes"][0].as_buffer(), np.min_scalar_type(count)).reshape(width, -1)
-        codes = shared.astype(np.uint8)
-        # Features that only this fit has put edges in are in its bins already.
-        renumbered = (bin_of_code != np.arange(count)) & (np.arange(count) <= shared.max(axis=1)[:, None])
-        for feature in np.flatnonzero(renumbered.any(axis=1)):
-            codes[feature] = pick(bin_of_code[feature], shared[feature])
-        return cls(codes, *(np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in _ROW_TYPES.items()))
+        shared = np.frombuffer(row[0], np.min_scalar_type(count)).reshape(width, -1)
+        block = cls(shared, *map(np.frombuffer, row[1:], _ROW_TYPES.values()))
+        if held_out is not None:
+            first, last = (block.folds.searchsorted(held_out, side) for side in ("left", "right"))
+            block = cls(*(np.hstack([array[..., :first], array[..., last:]]) for array in block))
+        return block._replace(codes=np.array(list(map(_renumbered, block.codes, bin_of_code)), np.uint8))
+
+
+def _renumbered(codes: np.ndarray, bin_of_code: np.ndarray) -> np.ndarray:
+    """One feature's codes as bins. If only this fit has put edges in the feature, they are the same."""
+    used = int(codes.max(initial=0)) + 1
+    if np.array_equal(bin_of_code[:used], np.arange(used)):
+        return codes
+    if codes.itemsize > 1:
+        return pick(bin_of_code, codes)
+    return np.frombuffer(bytearray(codes.data).translate(bin_of_code.tobytes().ljust(256)), np.uint8)
 
 
 class EdgeSample(NamedTuple):

@@ -93,14 +93,16 @@ class BoostedTreesClassifier(Estimator, DefaultParamsReadable, DefaultParamsWrit
         edges_without = cache(EdgeSample.draw(examples, trained_on, sample_rows).edges)
         fits = [_Fit(learner, held_out, edges_without) for learner, held_out in requests]
 
-        edges = [fit.edges for fit in fits]
-        with closing(BoostingRows(examples, row_count, edges, class_count(examples, classes), layout)) as rows:
+        edges, folds = [fit.edges for fit in fits], [held_out for _, held_out in requests]
+        with closing(BoostingRows(examples, row_count, edges, folds, class_count(examples, classes), layout)) as rows:
             for passes in count():
                 running = {number: fit for number, fit in enumerate(fits) if fit.is_running}
                 if not running:
                     return [fit.model() for fit in fits]
-                if passes and passes % layout.passes_per_checkpoint == 0:
-                    rows.store_margins({number: fit.hand_over_recent() for number, fit in running.items()})
+                checkpoint = passes % layout.passes_per_checkpoint == 0
+                if passes and (checkpoint or passes % layout.passes_per_update == 0):
+                    recent = {number: fit.hand_over_recent() for number, fit in running.items()}
+                    rows.update_margins(recent, checkpoint)
                 outcomes = rows.run_pass({number: fit.next_step() for number, fit in running.items()})
                 for number, fit in running.items():
                     fit.take(outcomes[number])
@@ -155,6 +157,7 @@ class _Fit:
         self._finished: list[Tree] = []
         self._growing: list[Tree] = []
         self._curve: list[CurvePoint] = []
+        self._best: CurvePoint | None = None
         self._stored = 0
         self.is_running = True
 
@@ -182,6 +185,8 @@ class _Fit:
                 n, kappa = int(confusion.sum()), float(confusion_kappa(confusion))
                 if n:
                     self._curve.append(CurvePoint(split, last_round, n, None if math.isnan(kappa) else kappa, loss / n))
+                if split == VALIDATION and kappa > (self._best.kappa if self._best else -math.inf):
+                    self._best = self._curve[-1]
             self.is_running = bool(outcome.grown) and last_round - self._best_round() < self._setting("patience")
         self._growing = outcome.grown
         if self.is_running and self._growing[0].depth == self._setting("maxDepth"):
@@ -194,8 +199,7 @@ class _Fit:
 
     def _best_round(self) -> int:
         """The earliest round with the highest validation kappa, or the last if there is nothing to go by."""
-        validated = [point for point in self._curve if point.split == VALIDATION and point.kappa is not None]
-        return max(validated, key=lambda point: point.kappa).iter if validated else len(self._finished) - 1
+        return self._best.iter if self._best else len(self._finished) - 1
 
     def model(self) -> BoostedTreesModel:
         kept = self._finished[: self._best_round() + 1]

@@ -6,10 +6,11 @@ the rows are partitioned or ordered, or on which tasks had to be run again.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from quartercast.functions.matrices import pick
 from quartercast.functions.metrics import SMALLEST_PROBABILITY
@@ -17,8 +18,8 @@ from quartercast.ml.binning import VALIDATION_FOLD, Block
 from quartercast.ml.trees import GrowthRules, Tree, deepen
 
 GRADIENT_GRID = 2.0**16
+CURVATURE_BASE = 2.0**7
 MOST_JOINT_CELLS = 2**14
-ROWS_PER_JOINT_CELL = 3
 
 
 class Step(NamedTuple):
@@ -69,7 +70,7 @@ class StepSums:
         is_true = np.arange(len(probabilities))[:, None] == block.targets
         is_validation, takes_part = block.folds == VALIDATION_FOLD, block.folds != self._step.held_out
 
-        cell = (is_validation * len(probabilities) + block.targets) * len(probabilities) + probabilities.argmax(axis=0)
+        cell = (is_validation * len(probabilities) + block.targets) * len(probabilities) + _likeliest(probabilities)
         self.confusion += np.bincount(cell, takes_part, self.confusion.size).reshape(self.confusion.shape)
         row_loss = -np.log(np.maximum((probabilities * is_true).sum(axis=0), SMALLEST_PROBABILITY))
         self.loss += np.bincount(is_validation, row_loss * takes_part, 2)
@@ -79,43 +80,37 @@ class StepSums:
         sampled = np.flatnonzero(takes_part & ~is_validation & (draw <= self._step.row_fraction))
         curvature = (probabilities * (1 - probabilities)).sum(axis=0) / (len(probabilities) - 1)
         gradients = pick(np.vstack([curvature, (is_true - probabilities)[:-1]]), sampled)
-        self._add_gradients(_columns(block.codes, sampled), np.rint(gradients * GRADIENT_GRID) / GRADIENT_GRID)
+        if len(sampled):
+            self._add_gradients(_columns(block.codes, sampled), np.rint(gradients * GRADIENT_GRID))
 
     def _add_gradients(self, codes: np.ndarray, gradients: np.ndarray) -> None:
         """Trees that try the same feature share a sweep over it, by the combination of their leaves."""
-        growing, bins = self._step.growing, self._step.rules.maxBins
-        leaves, weights = [tree.leaf_of(codes) for tree in growing], _in_pairs(gradients)
-        for numbers, features in self._sweeps(codes.shape[1]).items():
-            cells = bins << sum(growing[number].depth for number in numbers)
-            first_cell, stride = np.zeros(codes.shape[1], np.min_scalar_type(cells)), cells
-            for number in numbers:
-                stride >>= growing[number].depth
-                first_cell += leaves[number] * first_cell.dtype.type(stride)
-            for feature, positions in features:
-                joint = _sums_by_cell((first_cell + codes[feature]).astype(np.intp), weights, cells)
-                for number, position in zip(numbers, positions, strict=True):
-                    totals = self.histograms[number][:, position]
-                    joint = joint.reshape(*totals.shape[:2], -1, bins)
-                    totals += joint.sum(axis=2)
-                    joint = joint.sum(axis=1)
-
-    def _sweeps(self, rows: int) -> dict[tuple[int, ...], list[tuple[int, tuple[int, ...]]]]:
-        """For each set of trees that share sweeps, the features and where each stands among those trees' candidates."""
-        depths, tried_by = [tree.depth for tree in self._step.growing], defaultdict(dict)
-        most_levels = (min(rows // ROWS_PER_JOINT_CELL, MOST_JOINT_CELLS) // self._step.rules.maxBins).bit_length() - 1
+        bins, leaves = self._step.rules.maxBins, _JointLeaves(self._step.growing, codes)
+        lanes, scale = _squeezed(gradients)
+        weights, cell = _in_pairs(lanes), np.empty(codes.shape[1], np.intp)
+        by_tree = [np.empty((*histogram.shape[1:3], bins * len(lanes))) for histogram in self.histograms]
+        for trees, features in self._features_by_trees().items():
+            for combination, combinations, members in leaves.bundles(trees, MOST_JOINT_CELLS // bins):
+                cells = combinations * bins
+                first_cell = leaves.by_row((combination * bins).astype(np.min_scalar_type(cells)))
+                for feature, positions in features:
+                    cell[:] = first_cell + codes[feature]
+                    joint = _sums_by_cell(cell, weights, cells).reshape(combinations, -1)
+                    for number, in_leaf in members.items():
+                        by_tree[number][positions[number]] = joint if in_leaf is None else in_leaf @ joint
+        for histogram, sums in zip(self.histograms, by_tree, strict=True):
+            for totals, statistic in zip(histogram, _unsqueezed(sums.reshape(-1, len(lanes)).T, scale), strict=True):
+                totals += statistic.reshape(totals.shape) * (1 / GRADIENT_GRID)
+
+    def _features_by_trees(self) -> dict[tuple[int, ...], list[tuple[int, dict[int, int]]]]:
+        """For each set of trees, the features that just those try, and where each stands among their candidates."""
+        tried_by, features = defaultdict(dict), defaultdict(list)
         for number, candidates in enumerate(self._step.candidates):
             for position, feature in enumerate(candidates.tolist()):
                 tried_by[feature][number] = position
-        sweeps = defaultdict(list)
-        for feature, waiting in tried_by.items():
-            while waiting:
-                numbers, levels = [], 0
-                for number in waiting:
-                    if not numbers or not depths[number] or levels + depths[number] <= most_levels:
-                        numbers.append(number)
-                        levels += depths[number]
-                sweeps[tuple(numbers)].append((feature, tuple(map(waiting.pop, numbers))))
-        return sweeps
+        for feature, positions in tried_by.items():
+            features[tuple(positions)].append((feature, positions))
+        return features
 
     def grown_trees(self) -> list[Tree]:
         """The growing trees, one level deeper. For the sums of all rows only."""
@@ -125,6 +120,56 @@ class StepSums:
         return zip(self._step.growing, self._step.candidates, self.histograms, strict=True)
 
 
+class _JointLeaves:
+    """The combinations of leaves that rows reach in several trees. Successive trees are alike, so few ever occur."""
+
+    def __init__(self, trees: Sequence[Tree], codes: np.ndarray):
+        self._leaf_counts = [2**tree.depth for tree in trees]
+        *self._shifts, levels = np.cumsum([0, *(tree.depth for tree in trees)]).tolist()
+        keys = np.zeros(codes.shape[1], np.min_scalar_type(2**levels))
+        for tree, shift in zip(trees, self._shifts, strict=True):
+            keys += tree.leaf_of(codes) * keys.dtype.type(2**shift)
+        coded = pa.array(keys).dictionary_encode()
+        self._keys, self._of_row = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+    def by_row(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each combination of all trees to one for each row."""
+        return pick(values, self._of_row)
+
+    def bundles(self, trees: Sequence[int], most: int) -> Iterator[tuple[np.ndarray, int, dict]]:
+        """Divide some of the trees into bundles with at most ``most`` combinations, or of one tree.
+
+        A bundle comes as its own combination for each one of all trees, their number, and by tree a matrix of
+        which leaf has which of them. A tree on its own needs no matrix.
+        """
+        if len(trees) == 1:
+            yield self._leaf(self._keys, trees[0]).astype(np.intp), self._leaf_counts[trees[0]], {trees[0]: None}
+            return
+        own = self._keys & sum((self._leaf_counts[number] - 1) << self._shifts[number] for number in trees)
+        keys, combination = np.unique(own, return_inverse=True)
+        if len(keys) > most:
+            yield from self.bundles(trees[:1], most)
+            yield from self.bundles(trees[1:], most)
+            return
+        yield combination, len(keys), {number: self._in_leaf(keys, number) for number in trees}
+
+    def _leaf(self, keys: np.ndarray, number: int) -> np.ndarray:
+        return (keys >> self._shifts[number]) & (self._leaf_counts[number] - 1)
+
+    def _in_leaf(self, keys: np.ndarray, number: int) -> np.ndarray:
+        return (np.arange(self._leaf_counts[number], dtype=keys.dtype)[:, None] == self._leaf(keys, number)) * 1.0
+
+
+def _likeliest(probabilities: np.ndarray) -> np.ndarray:
+    """The first class with the highest probability. ``argmax`` is slow along so short an axis."""
+    highest, best = probabilities.max(axis=0), np.zeros(probabilities.shape[1], np.min_scalar_type(len(probabilities)))
+    later = np.ones(len(best), bool)
+    for of_class in probabilities[:-1]:
+        later &= of_class < highest
+        best += later
+    return best
+
+
 def _columns(codes: np.ndarray, rising: np.ndarray) -> np.ndarray:
     """The codes of some rows. Blocks are ordered by fold, so whole folds are a run or two that can be copied as such."""
     gaps = np.flatnonzero(np.diff(rising) > 1) + 1
@@ -133,17 +178,44 @@ def _columns(codes: np.ndarray, rising: np.ndarray) -> np.ndarray:
     return np.hstack([codes[:, run[0] : run[-1] + 1] for run in np.split(rising, gaps)])
 
 
+def _squeezed(gradients: np.ndarray) -> tuple[np.ndarray, int]:
+    """An odd number of whole-number statistics as one fewer, which saves a sweep, and the scale that undoes it.
+
+    The curvature is cut into two digits, which become the fractions of two residuals. That is done only if no sum
+    can carry over or outgrow a double's 53 bits, so sums stay exact. Otherwise the scale is 0.
+    """
+    if len(gradients) % 2 == 0 or len(gradients) < 3:
+        return gradients, 0
+    high = np.floor(gradients[0] * (1 / CURVATURE_BASE))
+    digits = np.array([high, gradients[0] - high * CURVATURE_BASE])
+    scale = 2 ** int(digits.sum(axis=1).max()).bit_length()
+    largest_sum = (np.abs(gradients[1:3]).sum(axis=1) + np.abs(gradients[1:3].sum(axis=1))).max() / 2
+    if (largest_sum + 1) * scale > 2**53:
+        return gradients, 0
+    return np.vstack([gradients[1:3] + digits * (1 / scale), gradients[3:]]), scale
+
+
+def _unsqueezed(sums: np.ndarray, scale: int) -> Sequence[np.ndarray]:
+    """The sums of each statistic, from those of the result of :func:`_squeezed`."""
+    if not scale:
+        return sums
+    whole = np.floor(sums[:2])
+    high, low = sums[:2] - whole
+    return [(high * CURVATURE_BASE + low) * scale, *whole, *sums[2:]]
+
+
 def _in_pairs(gradients: np.ndarray) -> list[np.ndarray]:
     """The statistics two by two as complex numbers, which add up as quickly as one; an odd one stays real."""
     paired = len(gradients) // 2 * 2
-    return [*(gradients[:paired:2] + 1j * gradients[1:paired:2]), *gradients[paired:]]
+    pairs = [np.column_stack(gradients[first : first + 2]).view(complex).ravel() for first in range(0, paired, 2)]
+    return [*pairs, *gradients[paired:]]
 
 
 def _sums_by_cell(cell: np.ndarray, weights: Sequence[np.ndarray], cells: int) -> np.ndarray:
-    """A row of sums for each statistic in the result of :func:`_in_pairs`."""
-    rows = []
+    """A column of sums for each statistic in the result of :func:`_in_pairs`."""
+    columns = []
     for values in weights:
         sums = np.zeros(cells, values.dtype)
         np.add.at(sums, cell, values)
-        rows += [sums.real, sums.imag] if values.dtype.kind == "c" else [sums]
-    return np.array(rows)
+        columns.append(sums.view(float).reshape(cells, -1))
+    return np.hstack(columns) if len(columns) > 1 else columns[0]

@@ -3,19 +3,20 @@
 Map tasks sum the gradients of their rows per fit, tree leaf, feature and bin. The sums have a fixed size, about
 two megabytes per fit, and are added up in shuffles of bounded fan-in. The task that holds a fit's total picks
 the splits, and only the deepened trees come back.
+
+A fit runs this job a thousand times or more, on a few opaque blocks per task. It is written on RDDs, which need no
+planning per job and whose shuffle files can be released as soon as a pass is over.
 """
 
 import math
-import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
 
 from quartercast.functions.matrices import softmax
 from quartercast.ml.binning import Block, pack_blocks, shared_codes
@@ -23,13 +24,13 @@ from quartercast.ml.columns import ROW_HASH
 from quartercast.ml.gradients import Step, StepSums
 from quartercast.ml.shared_work import SharedWork
 from quartercast.ml.trees import Tree, add_scores
-from quartercast.ml.vector_sums import FAN_IN, SUMS_SCHEMA, narrow_down, sums_row, unpacked
-from quartercast.sources.files import TemporaryFolder
+from quartercast.ml.vector_sums import FAN_IN, packed, unpacked
 from quartercast.sources.scratch import scratch_folder
 
-Batches = Iterator[pa.RecordBatch]
+Rows = Iterator[tuple]
 
-_OUTCOMES = StructType().add("fit", LongType()).add("outcome", BinaryType())
+# Blocks are large and all different, and their margins do not shrink.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 class Layout(NamedTuple):
@@ -40,6 +41,7 @@ class Layout(NamedTuple):
     fan_in: int = FAN_IN
     passes_per_checkpoint: int = 40
     ample_rows_per_shard: int = 50_000
+    passes_per_update: int = 10
 
     def divide(self, rows: int, fits: int, cores: int) -> tuple[int, int]:
         """Into how many shards to cut the rows, and into how many teams the fits, to keep the cores busy.
@@ -69,57 +71,89 @@ class BoostingRows:
     """Binned examples, cached in even shards, with the margins that each fit has given them so far.
 
     Normally one task handles a shard for all fits. If there are fewer shards than cores, the fits are dealt
-    into teams that each get a copy of the shards. A block's ``margins`` has an entry for each fit of its team.
+    into teams that each get a copy of the shards. A row has a block, its shard, its task and its ``margins``, with
+    an entry for each fit of its team. ``held_out`` is the fold that each fit leaves out.
     """
 
-    def __init__(self, examples: DataFrame, row_count: int, edges: Sequence[np.ndarray], classes: int, layout: Layout):
-        self._spark = _without_replanning(examples.sparkSession)
+    def __init__(
+        self,
+        examples: DataFrame,
+        row_count: int,
+        edges: Sequence[np.ndarray],
+        held_out: Sequence[int | None],
+        classes: int,
+        layout: Layout,
+    ):
+        self._spark = examples.sparkSession
         self._shards, teams = layout.divide(row_count, len(edges), self._spark.sparkContext.defaultParallelism)
         self._tasks, self._fan_in = self._shards * teams, layout.fan_in
-        self._spark.conf.set("spark.sql.shuffle.partitions", len(edges) * math.ceil(self._shards / self._fan_in))
         shared_edges, bin_of_code = shared_codes(edges)
-        self._work = SharedWork(self._spark, _TaskWork(bin_of_code, classes))
+        self._work = SharedWork(self._spark, _TaskWork(bin_of_code, held_out, classes))
+        self._cached: list[RDD] = []
+        self._folder = None
 
         team_fits = F.sequence(F.col("team"), F.lit(len(edges) - 1), F.lit(teams))
         no_margins = F.map_from_arrays(team_fits, F.array_repeat(F.lit(None).cast("binary"), F.size(team_fits)))
-        self._blocks, self._folder = self._store(
+        blocks = (
             pack_blocks(examples.repartition(self._shards, ROW_HASH), shared_edges)
             .withColumn("shard", F.spark_partition_id())
             .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(teams - 1))))
             .withColumns({"task": F.col("shard") * teams + F.col("team"), "margins": no_margins})
+            .drop("team")
         )
+        self._schema = blocks.schema
+        self._store(blocks)
+
+    def _store(self, blocks: DataFrame) -> None:
+        folder = scratch_folder(self._spark, "margins")
+        blocks.write.options(**_AS_THEY_ARE).parquet(f"{folder.path}/blocks")
+        self._release_blocks()
+        self._folder = folder
+        stored = self._spark.read.schema(self._schema).parquet(f"{folder.path}/blocks")
+        self._cache(stored.repartitionById(self._tasks, "task").rdd.map(tuple))
 
-    def _store(self, blocks: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
-        folder = scratch_folder(blocks.sparkSession, "margins")
-        blocks.write.parquet(f"{folder.path}/blocks")
-        stored = self._spark.read.schema(blocks.schema).parquet(f"{folder.path}/blocks")
-        return stored.repartitionById(self._tasks, "task").persist(), folder
+    def _cache(self, blocks: RDD) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self._blocks)
 
     def run_pass(self, steps: Mapping[int, Step]) -> dict[int, Outcome]:
-        """Take one step for each of the fits, in one pass over all rows. A step holds a few dozen trees."""
+        """Take one step for each of the fits, in one pass over all rows. A step holds about a dozen trees."""
         whole = {fit: step.plain() for fit, step in steps.items()}
-        sums = self._blocks.mapInArrow(self._work.task(_TaskWork.sum_shard, whole), SUMS_SCHEMA)
-        reducers = min(len(steps), self._tasks)
-        reducer = F.expr(f"int(array_position(array({', '.join(map(str, steps))}), fit) % {reducers})")
-        by_fit = narrow_down(sums, self._shards, self._fan_in).repartitionById(reducers, reducer)
+        sums, shards = self._blocks.mapPartitions(self._work.task(_TaskWork.sum_shard, whole)), self._shards
+        while shards > self._fan_in:
+            shards = math.ceil(shards / self._fan_in)
+            sums = self._gathered(sums, steps, shards).mapPartitions(self._work.task(_TaskWork.add_up, self._fan_in))
         growing = {fit: step._replace(recent=()).plain() for fit, step in steps.items()}
-        chosen = by_fit.mapInArrow(self._work.task(_TaskWork.choose_splits, growing), _OUTCOMES)
-        outcomes = {fit: Outcome(*pickle.loads(outcome)) for fit, outcome in chosen.collect()}
-        return {fit: outcome._replace(grown=list(map(Tree._make, outcome.grown))) for fit, outcome in outcomes.items()}
-
-    def store_margins(self, recent: Mapping[int, Sequence[Tree]]) -> None:
-        """Add the running fits' recent trees to their margins, and write those to shared storage.
-
-        That bounds both the trees that a pass has to apply and what is redone when an executor is lost.
+        chosen = self._gathered(sums, steps, 1).mapPartitions(self._work.task(_TaskWork.choose_splits, growing))
+        outcomes = {fit: Outcome(*measures, list(map(Tree._make, grown))) for fit, *measures, grown in chosen.collect()}
+        chosen.cleanShuffleDependencies()
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        return outcomes
+
+    def _gathered(self, sums: RDD, steps: Mapping[int, Step], groups: int) -> RDD:
+        """Bring together each fit's sums of neighbouring shards, which fall into so many ``groups``."""
+        first, fan_in = {fit: place * groups for place, fit in enumerate(steps)}, self._fan_in
+        reducers = min(len(steps) * groups, self._tasks)
+        return sums.partitionBy(reducers, lambda owner: first[owner[0]] + owner[1] // fan_in)
+
+    def update_margins(self, recent: Mapping[int, Sequence[Tree]], checkpoint: bool) -> None:
+        """Add the running fits' recent trees to their margins, which bounds the trees that a pass has to apply.
+
+        A ``checkpoint`` also writes them to shared storage, which bounds what is redone when an executor is lost.
         """
         advance = self._work.task(_TaskWork.advance, {fit: list(map(tuple, trees)) for fit, trees in recent.items()})
-        advanced = self._store(self._blocks.mapInArrow(advance, self._blocks.schema))
-        self._release_blocks()
-        self._blocks, self._folder = advanced
+        advanced = self._blocks.mapPartitions(advance)
+        if checkpoint:
+            self._store(self._spark.createDataFrame(advanced, self._schema, verifySchema=False))
+        else:
+            self._cache(advanced)
 
     def _release_blocks(self) -> None:
-        self._blocks.unpersist()
-        self._folder.remove()
+        while self._cached:
+            self._cached.pop().unpersist()
+        if self._folder:
+            self._folder.remove()
 
     def close(self) -> None:
         """Release the cached rows, the stored margins and the task code."""
@@ -127,66 +161,56 @@ class BoostingRows:
         self._work.close()
 
 
-def _without_replanning(spark: SparkSession) -> SparkSession:
-    """A like session without adaptive execution. A pass is laid out already, and is then one job instead of two."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 class _TaskWork(NamedTuple):
-    """What the tasks do with blocks and with sums. Steps and trees arrive as plain tuples, by fit."""
+    """What the tasks do with blocks and with sums. Steps and trees arrive as plain tuples, by fit.
+
+    Sums travel as pairs of their owner, a fit and a shard, and their packed vector.
+    """
 
     bin_of_code: Sequence[np.ndarray]
+    held_out: Sequence[int | None]
     classes: int
 
-    def _running(
-        self, row: pa.RecordBatch, recent: Mapping[int, Sequence[Tree]]
-    ) -> Iterator[tuple[int, Block, np.ndarray]]:
-        """Each fit of a block's team that is still running, with the block in its bins and its current margins."""
-        same_bins = defaultdict(list)
-        for fit, stored in zip(*row["margins"][0].values.flatten(), strict=True):
-            if (fit := fit.as_py()) in recent:
-                same_bins[self.bin_of_code[fit].tobytes()].append((fit, stored.as_buffer()))
-        for fits in same_bins.values():
-            block = Block.from_row(row, self.bin_of_code[fits[0][0]])
-            for fit, stored in fits:
-                start = np.zeros(self.classes * len(block.targets)) if stored is None else np.frombuffer(stored)
-                yield fit, block, add_scores(start.reshape(self.classes, -1), recent[fit], block.codes)
-
-    def sum_shard(self, plain: Mapping[int, tuple], batches: Batches) -> Batches:
+    def _running(self, row: tuple, recent: Mapping[int, Sequence[Tree]]) -> Iterator[tuple[int, Block, np.ndarray]]:
+        """Each fit of a block's team that is still running, with the block as it sees it and its current margins."""
+        *columns, _, _, margins = row
+        alike = defaultdict(list)
+        for fit in sorted(margins.keys() & recent.keys()):
+            alike[self.held_out[fit], self.bin_of_code[fit].tobytes()].append(fit)
+        for (held_out, _), fits in alike.items():
+            block = Block.from_row(columns, self.bin_of_code[fits[0]], held_out)
+            shape = self.classes, len(block.targets)
+            for fit in fits:
+                start = np.frombuffer(margins[fit]).reshape(shape) if margins[fit] else np.zeros(shape)
+                yield fit, block, add_scores(start, recent[fit], block.codes)
+
+    def sum_shard(self, plain: Mapping[int, tuple], rows: Rows) -> Rows:
         steps = {fit: Step.from_plain(step) for fit, step in plain.items()}
         recent, sums = {fit: step.recent for fit, step in steps.items()}, {}
-        for row in _rows(batches):
+        for row in rows:
+            *_, shard, _, _ = row
             for fit, block, margins in self._running(row, recent):
-                owner = fit, row["shard"][0].as_py()
-                if owner not in sums:
-                    sums[owner] = StepSums(steps[fit], self.classes)
-                sums[owner].add(block, softmax(margins))
-        for owner, totals in sums.items():
-            yield sums_row(*owner, totals.vector)
-
-    def choose_splits(self, plain: Mapping[int, tuple], batches: Batches) -> Batches:
-        steps = {fit: Step.from_plain(step) for fit, step in plain.items()}
+                if (fit, shard) not in sums:
+                    sums[fit, shard] = StepSums(steps[fit], self.classes)
+                sums[fit, shard].add(block, softmax(margins))
+        return ((owner, packed(totals.vector)) for owner, totals in sums.items())
+
+    def add_up(self, fan_in: int, sums: Rows) -> Rows:
         vectors = defaultdict(float)
-        for batch in batches:
-            for fit, part in zip(batch["fit"].to_pylist(), batch["sums"], strict=True):
-                vectors[fit] += unpacked(part)
+        for (fit, shard), part in sums:
+            vectors[fit, shard // fan_in] += unpacked(part)
+        return ((owner, packed(vector)) for owner, vector in vectors.items())
+
+    def choose_splits(self, plain: Mapping[int, tuple], sums: Rows) -> Rows:
+        vectors = defaultdict(float)
+        for (fit, _), part in sums:
+            vectors[fit] += unpacked(part)
         for fit, vector in vectors.items():
-            totals = StepSums(steps[fit], self.classes, vector)
-            outcome = totals.confusion, totals.loss.tolist(), list(map(tuple, totals.grown_trees()))
-            yield pa.record_batch({"fit": [fit], "outcome": [pickle.dumps(outcome)]})
+            totals = StepSums(Step.from_plain(plain[fit]), self.classes, vector)
+            yield fit, totals.confusion, totals.loss.tolist(), list(map(tuple, totals.grown_trees()))
 
-    def advance(self, plain: Mapping[int, Sequence[tuple]], batches: Batches) -> Batches:
+    def advance(self, plain: Mapping[int, Sequence[tuple]], rows: Rows) -> Rows:
         recent = {fit: list(map(Tree._make, trees)) for fit, trees in plain.items()}
-        for row in _rows(batches):
-            if margins := [(fit, values.tobytes()) for fit, _, values in self._running(row, recent)]:
-                place, field = row.schema.get_field_index("margins"), row.field("margins")
-                yield row.set_column(place, field, pa.array([margins], field.type))
-
-
-def _rows(batches: Batches) -> Batches:
-    """One block at a time, without copying it."""
-    return (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))
+        for row in rows:
+            if margins := {fit: values.tobytes() for fit, _, values in self._running(row, recent)}:
+                yield *row[:-1], margins

@@ -13,21 +13,24 @@ FAN_IN = 32
 CODEC = "lz4"
 
 
-def sums_row(fit: int, shard: int, vector: np.ndarray) -> pa.RecordBatch:
-    """One shard's vector for one fit, after its size. Sums on a grid are mostly zero bytes, so they are compressed."""
-    packed = vector.nbytes.to_bytes(8) + pa.compress(vector, CODEC, asbytes=True)
-    return pa.record_batch({"fit": [fit], "shard": [shard], "sums": [packed]})
+def packed(vector: np.ndarray) -> bytes:
+    """A vector after its size. Sums on a grid are mostly zero bytes, so they are compressed."""
+    return vector.nbytes.to_bytes(8) + pa.compress(vector, CODEC, asbytes=True)
+
 
+def unpacked(sums: bytes) -> np.ndarray:
+    """The reverse of :func:`packed`."""
+    return np.frombuffer(pa.decompress(sums[8:], int.from_bytes(sums[:8]), CODEC))
 
-def unpacked(sums: pa.BinaryScalar) -> np.ndarray:
-    """The vector in a row of :func:`sums_row`."""
-    packed = sums.as_py()
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), CODEC))
+
+def sums_row(fit: int, shard: int, vector: np.ndarray) -> pa.RecordBatch:
+    """One shard's vector for one fit."""
+    return pa.record_batch({"fit": [fit], "shard": [shard], "sums": [packed(vector)]})
 
 
 def total_of(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The sum of the rows' vectors."""
-    return sum(map(unpacked, parts["sums"]))
+    return sum(unpacked(part.as_py()) for part in parts["sums"])
 
 
 def narrow_down(sums: DataFrame, shards: int, fan_in: int = FAN_IN) -> DataFrame:

@@ -92,3 +92,52 @@ def test_adding_up_many_shards_takes_no_more_tasks_than_there_are_shards(spark,
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup("passes") for stage in tracker.getJobInfo(job).stageIds]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) == 4
+
+
+@pytest.mark.parametrize("classes, rows, additions", [(3, 5_000, 1), (5, 5_000, 2), (3, 300_000, 2)])
+def test_like_trees_take_one_sweep_per_feature_in_as_few_additions_as_are_exact(monkeypatch, classes, rows, additions):
+    rng = np.random.default_rng(3)
+    deepest = random_tree(rng, 7)
+    trees = [Tree(*(array[: 2**depth - 1] for array in deepest)) for depth in range(7, -1, -1)]
+    codes, targets = rng.integers(BINS, size=(WIDTH, rows), dtype=np.uint8), rng.integers(classes, size=rows)
+    codes[0], p = targets, rng.dirichlet(np.ones(classes), rows).T
+    sweep, sweeps = gradients._sums_by_cell, []
+    monkeypatch.setattr(gradients, "_sums_by_cell", lambda *given: sweeps.append(len(given[1])) or sweep(*given))
+
+    rules = GrowthRules(BINS, 0, False, 0, 0, 1, 0.1)
+    sums = StepSums(Step(None, [], trees, [np.arange(WIDTH)] * len(trees), 1.0, 0, rules), classes)
+    sums.add(Block(codes, targets, np.zeros(rows, int), np.zeros(rows, np.uint64)), p)
+
+    assert sweeps == [additions] * WIDTH
+    statistics = np.vstack([(p * (1 - p)).sum(axis=0) / (classes - 1), (np.eye(classes)[:, targets] - p)[:-1]])
+    statistics = np.rint(statistics * GRADIENT_GRID) / GRADIENT_GRID
+    for tree, histogram in zip(trees, sums.histograms, strict=True):
+        cells = tree.leaf_of(codes).astype(int) * BINS + codes
+        expected = [[np.bincount(cell, weights, BINS << tree.depth) for cell in cells] for weights in statistics]
+        assert np.array_equal(histogram.ravel(), np.ravel(expected))
+
+
+def test_a_pass_applies_few_finished_trees_and_lost_margins_are_worked_out_again(spark, monkeypatch):
+    learner, examples = BoostedTreesClassifier(maxIter=14, maxDepth=2), planted(400).frame(spark)
+    requests, run_pass, applied = [(learner, 0), (learner, None)], BoostingRows.run_pass, []
+    never_updated = learner.fit_together(examples, requests, layout=Layout(passes_per_update=100))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def after_loss(rows, steps):
+        applied.append(max(len(step.recent) for step in steps.values()))
+        if len(applied) == 13:
+            rows._blocks.unpersist(blocking=True)
+        return run_pass(rows, steps)
+
+    monkeypatch.setattr(BoostingRows, "run_pass", after_loss)
+    for model, expected in zip(learner.fit_together(examples, requests), never_updated, strict=True):
+        assert model.getOrDefault("treeLists") == expected.getOrDefault("treeLists") and model.curve == expected.curve
+    assert max(applied) < 10 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_shard_may_hold_nothing_but_the_left_out_fold(spark):
+    data, learner = planted(12), BoostedTreesClassifier(maxIter=3, maxDepth=2, minLeafWeight=0.0)
+    examples = data._replace(folds=np.array([0] * 10 + [1, 1])).frame(spark)
+    layout = Layout(fewest_rows_per_shard=1, most_rows_per_shard=2, passes_per_checkpoint=3, passes_per_update=2)
+    (apart,), (whole,) = (learner.fit_together(examples, [(learner, 0)], 3, cut) for cut in (layout, Layout()))
+    assert apart.getOrDefault("treeLists") == whole.getOrDefault("treeLists")

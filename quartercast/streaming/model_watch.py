@@ -2,9 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from quartercast.functions import metrics
 from quartercast.functions.banking import LABELS, known_label
@@ -19,25 +22,34 @@ from quartercast.sources.feeds import FILE_QUARTER, KEY, ROW_ID
 from quartercast.sources.keyed_tables import KeyedTable
 from quartercast.sources.scratch import cached
 from quartercast.streaming.job import StreamJob
-from quartercast.streaming.revisions import AFTER, RevisableTotals, revisions, state_buckets
+from quartercast.streaming.revisions import AFTER, RevisableTotals, Tally, numbered, revisions, state_buckets
+
+_CELL = [STAGE, FAMILY, LABEL, PRED]
+
+
+def _count_cells(records: pa.Table) -> pa.Table:
+    """A record is a score or, with no fold model, the label. Unusable ones stay as nulls, to mask older lines."""
+    customers, labelled = numbered(records, [KEY]), np.flatnonzero(records[LABEL].is_valid())
+    label_place = np.full(len(records), -1)
+    label_place[customers[labelled]] = labelled
+    places = label_place[customers]
+    labels = records[LABEL].take(pa.array(places, mask=places < 0))
+    cells = records.drop_columns(LABEL).append_column(LABEL, labels).select(_CELL).drop_null()
+    _, first, counts = np.unique(numbered(cells, _CELL), return_index=True, return_counts=True)
+    return cells.take(first).append_column("n", pa.array(counts, pa.int64()))
 
 
 class RunningKappa(StreamJob):
     """Accuracy and kappa per stage and family, while scores and labels arrive, in any order, and get corrected.
 
-    The confusion matrices are kept as totals. A batch recounts only the customers whom it mentions.
+    The confusion matrices are kept as totals. A batch recounts only the customers whom it mentions, beside their
+    state, so that only counts leave it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quarter: int = SCORED_QUARTER):
         super().__init__(spark, folder)
         self._quarter = quarter
-        self._confusion = RevisableTotals(spark, folder, [STAGE, FAMILY, LABEL, PRED], self._cells, self._measures)
-
-    @staticmethod
-    def _cells(records: DataFrame) -> DataFrame:
-        """A record is a score or, with no fold model, the label. Unusable ones stay as nulls, to mask older lines."""
-        cells = records.select(STAGE, FAMILY, F.max(LABEL).over(Window.partitionBy(KEY)).alias(LABEL), PRED)
-        return cells.dropna().withColumn("n", F.lit(1))
+        self._confusion = RevisableTotals(spark, folder, _CELL, lambda cells: cells.drop(AFTER), self._measures)
 
     @staticmethod
     def _measures(cells: DataFrame) -> DataFrame:
@@ -54,7 +66,8 @@ class RunningKappa(StreamJob):
         of_quarter = labels.where(F.col(FILE_QUARTER) == self._quarter)
         true = of_quarter.select(KEY, ROW_ID, known_label(F.col(LABEL)).alias(LABEL))
         lines, buckets = keyed_lines(stack([predicted, true])), state_buckets(self.spark, self.folder)
-        return {"result": self._confusion.sink(revisions(lines, [KEY], FOLD_MODEL, buckets))}
+        cells = Tally(StructType([lines.schema[name] for name in _CELL]).add("n", "long"), _count_cells)
+        return {"result": self._confusion.sink(revisions(lines, [KEY], FOLD_MODEL, buckets, cells))}
 
     def result(self) -> DataFrame:
         return self._confusion.result.read()

@@ -7,10 +7,12 @@ table. A batch touches only the buckets that it mentions, and passes on only the
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,6 +31,13 @@ FEWEST_BUCKETS = 1024
 BUCKETS_PER_PARTITION = 16
 
 
+class Tally(NamedTuple):
+    """A summary ``of`` the standing lines of whole units, as rows of ``schema`` without null integers."""
+
+    schema: StructType
+    of: Callable[[pa.Table], pa.Table]
+
+
 def state_buckets(spark: SparkSession, folder: str) -> int:
     """The buckets of the job in ``folder``. Like Spark's state partitions, they are fixed at its first start."""
     files, path = FileSystem(spark), f"{folder}/buckets"
@@ -41,7 +50,7 @@ def state_buckets(spark: SparkSession, folder: str) -> int:
     return int(files.first_line(path))
 
 
-def _numbered(lines: pa.Table, columns: Sequence[str]) -> np.ndarray:
+def numbered(lines: pa.Table, columns: Sequence[str]) -> np.ndarray:
     """A number for each line that is the same where these columns are, null being equal to null."""
     numbers = np.zeros(len(lines), np.int64)
     for name in columns:
@@ -52,7 +61,7 @@ def _numbered(lines: pa.Table, columns: Sequence[str]) -> np.ndarray:
 
 def _standing(lines: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """The place of each key's line with the greatest ``row_id``; of copies, the first."""
-    records = _numbered(lines, keys)
+    records = numbered(lines, keys)
     newest_first = np.lexsort((~lines[ROW_ID].to_numpy(), records))
     return newest_first[np.diff(records[newest_first], prepend=-1) != 0]
 
@@ -65,7 +74,9 @@ def _as_bytes(lines: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _revised_by_bucket(lines: DataFrame, unit: Sequence[str], record: Sequence[str], buckets: int) -> DataFrame:
+def _revised_by_bucket(
+    lines: DataFrame, unit: Sequence[str], record: Sequence[str], buckets: int, tally: Tally
+) -> DataFrame:
     layout, keys = to_arrow_schema(lines.schema), [*unit, *record]
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,32 +89,44 @@ def _revised_by_bucket(lines: DataFrame, unit: Sequence[str], record: Sequence[s
         standing = _standing(known, keys)
         if len(new := standing[standing >= len(before)]):
             state.update((_as_bytes(known.take(standing)),))
-            units = _numbered(known, unit)
+            units = numbered(known, unit)
             changed = np.isin(units, units[new])
-            taken, given = np.flatnonzero(changed[: len(before)]), standing[changed[standing]]
+            places = np.flatnonzero(changed[: len(before)]), standing[changed[standing]]
+            taken, given = (tally.of(known.take(side)) for side in places)
             sides = pa.array(np.repeat([False, True], [len(taken), len(given)]))
-            yield known.take(np.append(taken, given)).append_column(AFTER, sides).to_pandas(use_threads=False)
+            yield pa.concat_tables([taken, given]).append_column(AFTER, sides).to_pandas(use_threads=False)
 
     bucketed = lines.mapInArrow(thin_out, lines.schema).withColumn("_bucket", F.pmod(F.xxhash64(*unit), F.lit(buckets)))
-    changes = StructType([*lines.schema, StructField(AFTER, BooleanType())])
+    changes = StructType([*tally.schema, StructField(AFTER, BooleanType())])
     return bucketed.groupBy("_bucket").applyInPandasWithState(
         revise, changes, "records binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
-def revisions(lines: DataFrame, unit: Sequence[str], record: Sequence[str], buckets: int) -> DataFrame:
+def revisions(
+    lines: DataFrame, unit: Sequence[str], record: Sequence[str], buckets: int, tally: Tally | None = None
+) -> DataFrame:
     """For each ``unit`` that a batch changes, its standing lines before the batch and, marked ``after``, after it.
 
     The ``record`` columns tell a unit's records apart, and of a record's lines the greatest ``row_id`` stands.
     Stateful operators have no map-side step, so the lines of a pooled customer are thinned out before the shuffle.
     NaN becomes null. A query must keep its number of ``buckets``, see :func:`state_buckets`.
+
+    Handing a line back to Spark costs more than revising it. With a ``tally``, a bucket passes on only its counts.
     """
     # pandas would round integers that have nulls among them, so their nulls travel as flags.
     whole = [field.name for field in lines.schema if isinstance(field.dataType, IntegralType)]
     flags = {name: f"_no_{name}" for name in whole if name != ROW_ID}
     filled = lines.withColumns({flag: F.col(name).isNull() for name, flag in flags.items()}).fillna(0, whole)
     unit, record = ([*names, *(flags[name] for name in names if name in flags)] for names in (unit, record))
-    changes = _revised_by_bucket(filled, unit, record, buckets)
+
+    def counted(records: pa.Table) -> pa.Table:
+        nullable = {name: pc.if_else(records[flag], None, records[name]) for name, flag in flags.items()}
+        return tally.of(pa.table({name: records[name] for name in records.column_names} | nullable))
+
+    if tally:
+        return _revised_by_bucket(filled, unit, record, buckets, Tally(tally.schema, counted))
+    changes = _revised_by_bucket(filled, unit, record, buckets, Tally(filled.schema, lambda records: records))
     restored = changes.withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in flags.items()})
     return restored.drop(ROW_ID, *flags.values())
 

@@ -18,7 +18,7 @@ from quartercast.sources.tables import StoredTable
 from quartercast.sources.versions import VersionedFolder
 from quartercast.streaming import model_watch, monthly_feeds
 from quartercast.streaming.job import read_landing
-from quartercast.streaming.revisions import FEWEST_BUCKETS, state_buckets
+from quartercast.streaming.revisions import FEWEST_BUCKETS, RevisableTotals, state_buckets
 from tests.awkward_tables import arrow_table
 from tests.helpers import assert_matches_sql, assert_same_rows
 
@@ -232,3 +232,22 @@ def test_kappa_of_many_customers_shares_few_state_keys_without_mixing_their_labe
     landing.deliver(feeds.QUARTER_LABELS, "row_id cust_no file_quarter label", *labels)
     assert state_keys_updated(job, landing, feeds.FOLD_SCORES, feeds.QUARTER_LABELS) <= FEWEST_BUCKETS
     assert_same_rows(job.result().collect(), [("oof", "a", len(keys), 1.0, 1.0)])
+
+
+def test_only_counts_leave_the_state_of_the_kappa_job(spark, landing, tmp_path):
+    job, keys = model_watch.RunningKappa(spark, tmp_path / "job"), range(600)
+    both, revised, passed_on = (feeds.FOLD_SCORES, feeds.QUARTER_LABELS), RevisableTotals._revised, []
+
+    def recorded(totals, changes):
+        passed_on.append(changes.count())
+        return revised(totals, changes)
+
+    scores = ((key, key, "oof", "a", 0, [float(key % 3 == target) for target in range(3)]) for key in keys)
+    landing.deliver(feeds.FOLD_SCORES, "row_id cust_no stage family fold probs", *scores)
+    columns = "row_id cust_no file_quarter label"
+    landing.deliver(feeds.QUARTER_LABELS, columns, *((key, key, 3, key % 3 - 1) for key in keys))
+    with patch.object(model_watch, "state_buckets", lambda *_: 2), patch.object(RevisableTotals, "_revised", recorded):
+        assert_same_rows(landing.feed_into(job, *both).collect(), [("oof", "a", 600, 1.0, 1.0)])
+        landing.deliver(feeds.QUARTER_LABELS, columns, *((600 + key, key, 3, 0 if key < 300 else None) for key in keys))
+        assert_same_rows(landing.feed_into(job, *both).collect(), [("oof", "a", 300, 1 / 3, 0.0)])
+    assert passed_on == [2 * 3, 2 * (3 + 3)]

@@ -63,6 +63,7 @@ def assemble_features(extracts: Extracts, window: QuarterWindow) -> DataFrame:
 
     Each feed is shuffled once, by customer, and the joins reuse that partitioning. The widest families come last.
     """
+    extracts = extracts.in_bounded_tasks(window)
     members = families.cohort_members(extracts, window)
     quarter = [window.file_quarter]
     monthly = {

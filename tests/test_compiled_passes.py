@@ -77,3 +77,7 @@ def test_lost_blocks_and_margins_are_worked_out_again(spark, monkeypatch, compar
     monkeypatch.setattr(BoostingRows, "run_pass", after_loss)
     learner = BoostedTreesClassifier(maxIter=7, maxDepth=2)
     compare(DATA.frame(spark), [(learner, 0), (learner, 1)], passes_per_checkpoint=5, passes_per_update=2)
+
+
+def test_a_lone_symmetric_fit_has_the_same_curve_without_python_tasks(spark, compare):
+    compare(DATA.frame(spark), [(family_b(6), None)], fewest_rows_per_shard=500)

@@ -81,3 +81,9 @@ def test_lost_blocks_and_margins_are_worked_out_again(spark, monkeypatch, compar
 
 def test_a_lone_symmetric_fit_has_the_same_curve_without_python_tasks(spark, compare):
     compare(DATA.frame(spark), [(family_b(6), None)], fewest_rows_per_shard=500)
+
+
+@pytest.mark.parametrize("classes", [2, 4, 5])
+def test_any_number_of_classes_is_fitted_without_python_tasks(spark, compare, classes):
+    data = DATA._replace(targets=(DATA.targets + 3 * (DATA.values[:, 1] > 0)) % classes)
+    compare(data.frame(spark), [(family_a(2), 0), (family_b(2), 1)], classes)

@@ -4,12 +4,13 @@ from weakref import WeakKeyDictionary
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from quartercast.ml import boosting, jvm
 from quartercast.ml.boosting import BoostedTreesClassifier
 from quartercast.ml.passes import BoostingRows, Layout
 from quartercast.ml.shared_work import SharedWork
-from quartercast.plans.models import family_a, family_b
+from quartercast.plans.models import family_a, family_b, stack_of
 from tests.planted import planted
 
 DATA = planted(1500)
@@ -87,3 +88,9 @@ def test_a_lone_symmetric_fit_has_the_same_curve_without_python_tasks(spark, com
 def test_any_number_of_classes_is_fitted_without_python_tasks(spark, compare, classes):
     data = DATA._replace(targets=(DATA.targets + 3 * (DATA.values[:, 1] > 0)) % classes)
     compare(data.frame(spark), [(family_a(2), 0), (family_b(2), 1)], classes)
+
+
+def test_boosting_beside_an_mllib_learner_needs_no_python_task_per_round(spark, python_tasks):
+    stack = stack_of({"tree": DecisionTreeClassifier(maxDepth=1), "boosted": family_a(3)})
+    families = stack.fit_families(DATA.frame(spark))
+    assert [len(models) for models in families.values()] == [3, 3] and len(python_tasks) == 1

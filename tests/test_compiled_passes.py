@@ -1,7 +1,9 @@
 """Boosting passes stay in the JVM, and give the models that the NumPy passes give."""
 
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -94,3 +96,17 @@ def test_boosting_beside_an_mllib_learner_needs_no_python_task_per_round(spark,
     stack = stack_of({"tree": DecisionTreeClassifier(maxDepth=1), "boosted": family_a(3)})
     families = stack.fit_families(DATA.frame(spark))
     assert [len(models) for models in families.values()] == [3, 3] and len(python_tasks) == 1
+
+
+def test_a_checkpoint_holds_the_margins_and_not_the_features_again(spark, monkeypatch):
+    wide, run_pass, sizes = DATA._replace(values=np.tile(DATA.values, 20)), BoostingRows.run_pass, []
+
+    def measured(rows, steps):
+        if rows._folder:
+            files = Path(rows._folder.path.removeprefix("file:")).rglob("part-*")
+            sizes.append(sum(file.stat().st_size for file in files))
+        return run_pass(rows, steps)
+
+    monkeypatch.setattr(BoostingRows, "run_pass", measured)
+    BoostedTreesClassifier.fit_together(wide.frame(spark), [(family_a(3), None)], 3, Layout(passes_per_checkpoint=6))
+    assert 24 <= sizes[-1] / len(wide.targets) < 30

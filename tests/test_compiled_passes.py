@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from quartercast.ml import boosting, jvm
 from quartercast.ml.boosting import BoostedTreesClassifier
@@ -110,3 +111,9 @@ def test_a_checkpoint_holds_the_margins_and_not_the_features_again(spark, monkey
     monkeypatch.setattr(BoostingRows, "run_pass", measured)
     BoostedTreesClassifier.fit_together(wide.frame(spark), [(family_a(3), None)], 3, Layout(passes_per_checkpoint=6))
     assert 24 <= sizes[-1] / len(wide.targets) < 30
+
+
+def test_sums_stay_exact_when_full_blocks_fall_in_one_bin(spark, compare):
+    columns = {"features": F.array(F.lit(1.0)), "target": (F.col("id") < 5).cast("int"), "row_hash": F.xxhash64("id")}
+    learner = BoostedTreesClassifier(maxIter=2, maxDepth=1)
+    compare(spark.range(200_000).withColumns(columns), [(learner, None)], fewest_rows_per_shard=200_000)

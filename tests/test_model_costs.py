@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from quartercast.functions.matrices import softmax
 from quartercast.ml import boosting
 from quartercast.ml.boosting import BoostedTreesClassifier, BoostedTreesModel
 from quartercast.ml.compiled import CompiledRows
 from quartercast.ml.passes import Layout
+from quartercast.ml.trees import Tree, add_scores
 from quartercast.plans.models import family_a, family_b
 from tests.planted import planted
 
@@ -50,3 +52,28 @@ def bytes_of_blocks(rows: CompiledRows) -> int:
 def test_a_pass_does_not_read_the_commonest_bin_of_any_feature(spark, observed):
     sizes = observed(bytes_of_blocks, SPARSE.frame(spark), [(family_a(3), None)])
     assert 0 < max(sizes) < SPARSE.values.size / 3
+
+
+def random_model(rng: np.random.Generator, depth: int, trees: int = 20) -> BoostedTreesModel:
+    """A model that uses every second feature of ten."""
+    nodes = 2**depth - 1
+    features, thresholds = 2 * rng.integers(5, size=(trees, nodes)) + 1, rng.integers(-4, 5, size=(trees, nodes)) / 2
+    made = map(Tree, features, thresholds, rng.normal(size=(trees, nodes + 1, 3)))
+    return BoostedTreesModel()._set(treeLists=list(map(Tree.as_lists, made)))
+
+
+def awkward_values(rng: np.random.Generator, rows: int) -> np.ndarray:
+    return rng.choice([np.nan, -np.inf, np.inf, -0.0, *np.arange(-10, 11) / 4], (10, rows))
+
+
+def tree_by_tree(model: BoostedTreesModel, values: np.ndarray) -> np.ndarray:
+    return softmax(add_scores(np.zeros(values.shape[1]), model.trees, values))
+
+
+@pytest.mark.parametrize("depth, rows", [(1, 0), (2, 1), (6, 11_003), (10, 77)])
+def test_a_batch_of_any_size_is_scored_without_walking_tree_after_tree(monkeypatch, depth, rows):
+    rng = np.random.default_rng(depth)
+    model, values = random_model(rng, depth), awkward_values(rng, rows)
+    expected = tree_by_tree(model, values)
+    monkeypatch.delattr(Tree, "leaf_of")
+    assert np.array_equal(model.predictor()(values), expected)

@@ -54,6 +54,16 @@ def test_a_pass_does_not_read_the_commonest_bin_of_any_feature(spark, observed):
     assert 0 < max(sizes) < SPARSE.values.size / 3
 
 
+def count_blocks(rows: CompiledRows) -> int:
+    return rows._blocks._jrdd.count()
+
+
+def test_a_task_serves_few_folds_and_so_sends_few_sums(spark, monkeypatch, observed):
+    monkeypatch.setattr(Layout, "divide", lambda *arguments: (4, 1))
+    requests = [(family(2), fold) for family in (family_a, family_b) for fold in range(3)]
+    assert set(observed(count_blocks, DATA.frame(spark), requests, fan_in=2)) == {6}
+
+
 def random_model(rng: np.random.Generator, depth: int, trees: int = 20) -> BoostedTreesModel:
     """A model that uses every second feature of ten."""
     nodes = 2**depth - 1

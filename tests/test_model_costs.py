@@ -7,7 +7,9 @@ from quartercast.functions.matrices import softmax
 from quartercast.ml import boosting
 from quartercast.ml.boosting import BoostedTreesClassifier, BoostedTreesModel
 from quartercast.ml.compiled import CompiledRows
+from quartercast.ml.logistic import SoftmaxModel
 from quartercast.ml.passes import Layout
+from quartercast.ml.stacking import StackedModel
 from quartercast.ml.trees import Tree, add_scores
 from quartercast.plans.models import family_a, family_b
 from tests.planted import planted
@@ -87,3 +89,14 @@ def test_a_batch_of_any_size_is_scored_without_walking_tree_after_tree(monkeypat
     expected = tree_by_tree(model, values)
     monkeypatch.delattr(Tree, "leaf_of")
     assert np.array_equal(model.predictor()(values), expected)
+
+
+def test_a_stack_scores_both_families_without_walking_tree_after_tree(monkeypatch):
+    rng = np.random.default_rng(0)
+    families = {name: {fold: random_model(rng, depth) for fold in range(2)} for name, depth in (("a", 5), ("b", 6))}
+    meta = SoftmaxModel()._set(coefficients=rng.normal(size=(3, 6)).tolist(), intercepts=[0.0, 0.5, 1.0])
+    values = awkward_values(rng, 300)
+    means = [np.mean([tree_by_tree(model, values) for model in own.values()], axis=0) for own in families.values()]
+    monkeypatch.delattr(Tree, "leaf_of")
+    stack = StackedModel(families, meta, {}, None, 3)
+    assert np.array_equal(stack.predictor()(values), meta.predictor()(np.vstack(means)))

@@ -100,3 +100,11 @@ def test_a_stack_scores_both_families_without_walking_tree_after_tree(monkeypatc
     monkeypatch.delattr(Tree, "leaf_of")
     stack = StackedModel(families, meta, {}, None, 3)
     assert np.array_equal(stack.predictor()(values), meta.predictor()(np.vstack(means)))
+
+
+def test_a_reloaded_model_scores_the_same_without_walking_tree_after_tree(spark, monkeypatch, tmp_path):
+    model = family_b(3).fit(DATA.frame(spark))
+    model.save(str(tmp_path / "model"))
+    expected = tree_by_tree(model, DATA.values.T)
+    monkeypatch.delattr(Tree, "leaf_of")
+    assert np.array_equal(BoostedTreesModel.load(str(tmp_path / "model")).predictor()(DATA.values.T), expected)

@@ -108,3 +108,14 @@ def test_a_reloaded_model_scores_the_same_without_walking_tree_after_tree(spark,
     expected = tree_by_tree(model, DATA.values.T)
     monkeypatch.delattr(Tree, "leaf_of")
     assert np.array_equal(BoostedTreesModel.load(str(tmp_path / "model")).predictor()(DATA.values.T), expected)
+
+
+def test_joined_blocks_that_are_lost_come_back_in_line_with_their_margins(spark, monkeypatch, observed):
+    def lose_blocks(rows: CompiledRows) -> int:
+        count, level = count_blocks(rows), rows._blocks.getStorageLevel()
+        rows._blocks.unpersist(blocking=True).persist(level)
+        return count
+
+    monkeypatch.setattr(Layout, "divide", lambda *arguments: (3, 1))
+    requests = [(BoostedTreesClassifier(maxIter=5, maxDepth=2), fold) for fold in range(3)]
+    assert set(observed(lose_blocks, DATA.frame(spark), requests, passes_per_checkpoint=4, passes_per_update=2)) == {3}

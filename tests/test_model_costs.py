@@ -119,3 +119,10 @@ def test_joined_blocks_that_are_lost_come_back_in_line_with_their_margins(spark,
     monkeypatch.setattr(Layout, "divide", lambda *arguments: (3, 1))
     requests = [(BoostedTreesClassifier(maxIter=5, maxDepth=2), fold) for fold in range(3)]
     assert set(observed(lose_blocks, DATA.frame(spark), requests, passes_per_checkpoint=4, passes_per_update=2)) == {3}
+
+
+@pytest.mark.parametrize("classes", [4, 9])
+def test_any_number_of_classes_is_summed_without_the_commonest_bins(spark, observed, classes):
+    data = SPARSE._replace(targets=(DATA.targets + 3 * np.digitize(DATA.values[:, 1], [-0.5, 0.5])) % classes)
+    sizes = observed(bytes_of_blocks, data.frame(spark), [(family_a(2), 0)], classes)
+    assert 0 < max(sizes) < SPARSE.values.size / 3

@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from quartercast.functions.matrices import softmax
 from quartercast.ml import boosting
 from quartercast.ml.boosting import BoostedTreesClassifier, BoostedTreesModel
 from quartercast.ml.compiled import CompiledRows
 from quartercast.ml.logistic import SoftmaxModel
+from quartercast.ml.mllib_adapter import ToVector, fit_side_by_side
 from quartercast.ml.passes import Layout
 from quartercast.ml.stacking import StackedModel
 from quartercast.ml.trees import Tree, add_scores
@@ -126,3 +129,24 @@ def test_any_number_of_classes_is_summed_without_the_commonest_bins(spark, obser
     data = SPARSE._replace(targets=(DATA.targets + 3 * np.digitize(DATA.values[:, 1], [-0.5, 0.5])) % classes)
     sizes = observed(bytes_of_blocks, data.frame(spark), [(family_a(2), 0)], classes)
     assert 0 < max(sizes) < SPARSE.values.size / 3
+
+
+def test_mllib_learners_share_the_vectors_of_a_fold(spark, monkeypatch):
+    converted, transform = spark.sparkContext.accumulator(0), ToVector._transform
+
+    @F.udf("array<double>")
+    def counted(features: list) -> list:
+        converted.add(1)
+        return features
+
+    def counting(stage: ToVector, rows):
+        return transform(stage, rows.withColumn("features", counted("features")))
+
+    monkeypatch.setattr(ToVector, "_transform", counting)
+    requests = [(DecisionTreeClassifier(maxDepth=depth), fold) for depth in (1, 2) for fold in (1, None)]
+    models = fit_side_by_side(DATA.frame(spark), requests, 3)
+    assert converted.value == np.isin(DATA.folds, [0, 2]).sum() + (DATA.folds >= 0).sum()
+    for model, (classifier, fold) in zip(models, requests, strict=True):
+        assert model.stages[1].depth == classifier.getMaxDepth()
+        own = DATA.values[(DATA.folds >= 0) & (DATA.folds != fold), :5]
+        assert model.stages[0].getOrDefault("fills") == [*(np.nanmin(own, axis=0) - 1), 0]

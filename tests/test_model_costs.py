@@ -150,3 +150,10 @@ def test_mllib_learners_share_the_vectors_of_a_fold(spark, monkeypatch):
         assert model.stages[1].depth == classifier.getMaxDepth()
         own = DATA.values[(DATA.folds >= 0) & (DATA.folds != fold), :5]
         assert model.stages[0].getOrDefault("fills") == [*(np.nanmin(own, axis=0) - 1), 0]
+
+
+@pytest.mark.parametrize("depth", [6, 10])
+def test_the_curve_of_deep_symmetric_trees_needs_no_commonest_bins(spark, observed, depth):
+    learner = BoostedTreesClassifier(maxIter=4, maxDepth=depth, maxBins=8, symmetric=True, featureFraction=0.3)
+    sizes = observed(bytes_of_blocks, SPARSE.frame(spark), [(learner, None)])
+    assert 0 < max(sizes) < SPARSE.values.size / 3

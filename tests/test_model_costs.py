@@ -157,3 +157,12 @@ def test_the_curve_of_deep_symmetric_trees_needs_no_commonest_bins(spark, observ
     learner = BoostedTreesClassifier(maxIter=4, maxDepth=depth, maxBins=8, symmetric=True, featureFraction=0.3)
     sizes = observed(bytes_of_blocks, SPARSE.frame(spark), [(learner, None)])
     assert 0 < max(sizes) < SPARSE.values.size / 3
+
+
+def test_margins_come_back_from_a_checkpoint_without_a_shuffle(spark, observed):
+    def lineage(rows: CompiledRows) -> str | None:
+        return rows._folder and rows._margins.toDebugString()
+
+    layout = {"most_rows_per_shard": 2000, "passes_per_checkpoint": 6}
+    after_checkpoint = observed(lineage, DATA.frame(spark), [(family_a(4), None)], **layout)[6]
+    assert after_checkpoint and "ShuffledRDD" not in after_checkpoint
